@@ -209,23 +209,27 @@ def anomaly_rows(raw: DataFrame) -> DataFrame:
                       "ScheduledDay", "AppointmentDay")
 
 
-def histogram(values: DataFrame, column: str, bins: int, count_name: str = "rows") -> DataFrame:
+def histogram(values: DataFrame, column: str, bins: int, count_name: str = "rows",
+              weight: str | None = None) -> DataFrame:
     """Equal-width bins from the minimum to the maximum, the maximum in the last bin.
 
     Empty bins are kept (0). When all values are equal, everything is in bin 1.
+    ``weight`` names a column counting how many times each value occurs.
     Bounds come from a scalar subquery, so nothing is joined to every row.
     """
     spark = values.sparkSession
     x = F.col(column).cast("double")
-    vals = values.select(x.alias("x")).where(F.col("x").isNotNull())
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    vals = values.select(x.alias("x"), w.alias("w")).where(F.col("x").isNotNull() & (F.col("w") > 0))
     bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     width = hi - lo
     raw_bin = F.floor(F.try_divide(F.col("x") - lo, width) * F.lit(float(bins))) + F.lit(1)
     b = F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
+    counts = vals.groupBy(b.alias("bin")).agg(F.sum("w").alias(count_name))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     step = width / F.lit(float(bins))
+    # At most ``bins`` rows of counts: a bounded broadcast.
     out = grid.join(F.broadcast(counts), "bin", "left").select(
         "bin",
         (lo + (F.col("bin") - 1) * step).alias("bin_start"),
