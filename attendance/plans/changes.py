@@ -1 +1,186 @@
-"""Change-feed jobs (filled in below)."""
+"""Change-feed jobs: landing, incremental merge, refresh, replay and feed monitoring."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from attendance.operators import changes as ch
+from attendance.plans.incremental import (IncrementalAppointments, PatientSummaryRefresher)
+from attendance.plans.sql import MART_CTE
+from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
+from attendance.sources.storage import table_path, write_table
+from attendance.sources.tables import read_changes, read_extract, read_load_log
+
+# The incremental target in the examples holds events landed up to this day.
+TARGET_UNTIL = "2016-07-31"
+# Freshness is judged at this instant in the examples.
+FRESHNESS_NOW = "2016-09-01T12:00:00Z"
+# Load dates merged per batch by the incremental jobs.
+DATES_PER_BATCH = 30
+
+
+def land_raw(batch: DataFrame, zone: str) -> DataFrame:
+    """Append a delivered batch to the raw zone, partitioned by load date.
+
+    Only the load dates present in the batch are replaced (dynamic partition
+    overwrite), so landing the same batch again leaves the zone as it was and
+    other load dates are never touched.
+    """
+    (batch.select(*CHANGE_COLUMNS).repartition("load_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(zone))
+    return read_zone(batch.sparkSession, zone)
+
+
+def read_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """The raw zone read back with the feed's declared schema and column order."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(zone).select(*CHANGE_COLUMNS)
+
+
+def land_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the change feed in the raw zone and return the zone's rows."""
+    return land_raw(read_changes(spark, data_dir), table_path(spark, data_dir, "raw_zone/appointment_changes"))
+
+
+LAND_RAW_CHANGES_SQL = "SELECT * FROM appointment_changes"
+
+
+def changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events newer than the high-water mark of a target holding events up to 2016-07-31."""
+    return ch.changes_since(read_changes(spark, data_dir), TARGET_UNTIL)
+
+
+EVENTS_CTE = "ev AS (SELECT DISTINCT ON (event_id) * FROM appointment_changes)"
+
+CHANGES_SINCE_SQL = f"""WITH {EVENTS_CTE}
+SELECT * FROM ev WHERE load_date > DATE '{TARGET_UNTIL}'
+  AND updated_at > (SELECT max(updated_at) FROM ev WHERE load_date <= DATE '{TARGET_UNTIL}')"""
+
+
+def apply_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments whose newest version in the feed is a cancellation."""
+    return ch.apply_soft_deletes(read_changes(spark, data_dir))
+
+
+APPLY_SOFT_DELETES_SQL = f"""WITH {EVENTS_CTE}
+SELECT AppointmentID, event_id, updated_at FROM ev
+QUALIFY row_number() OVER (PARTITION BY AppointmentID ORDER BY updated_at DESC, event_id DESC) = 1 AND is_deleted"""
+
+
+def incremental_appointments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current appointments after merging every change batch, in load-date order, into the extract."""
+    target = IncrementalAppointments(spark, table_path(spark, data_dir, "appointments_state"))
+    return target.run(read_extract(spark, data_dir), read_changes(spark, data_dir), DATES_PER_BATCH)
+
+
+CURRENT_STATE_CTE = f"""{EVENTS_CTE},
+v AS (SELECT AppointmentID, PatientId, Clinic, Gender, Age, LowIncome, Hypertension, Diabetes, SubstanceUseDisorder,
+             Disability, SMSReminder, ScheduledDay, AppointmentDay, NoShow, created_at, updated_at, event_id, is_deleted
+      FROM ev
+      UNION ALL
+      SELECT *, NULL::TIMESTAMPTZ, NULL::TIMESTAMPTZ, NULL::BIGINT, FALSE FROM appointment_extract),
+cur AS (SELECT * EXCLUDE (event_id, is_deleted) FROM v
+        QUALIFY row_number() OVER (PARTITION BY AppointmentID
+                                   ORDER BY updated_at DESC NULLS LAST, event_id DESC NULLS LAST) = 1
+            AND NOT is_deleted)"""
+
+INCREMENTAL_APPOINTMENTS_MERGE_SQL = f"WITH {CURRENT_STATE_CTE} SELECT * FROM cur"
+
+
+def rebuild_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the whole raw zone over the extract and replace the current state table whole."""
+    zone = land_raw(read_changes(spark, data_dir), table_path(spark, data_dir, "raw_zone/appointment_changes"))
+    current = ch.current_appointments(ch.rebuild_state(read_extract(spark, data_dir), zone))
+    return write_table(current, table_path(spark, data_dir, "current_appointments"))
+
+
+REBUILD_FROM_RAW_ZONE_SQL = INCREMENTAL_APPOINTMENTS_MERGE_SQL
+
+
+def refresh_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient mart kept current by recomputing only the patients each change batch touches."""
+    root = table_path(spark, data_dir, "patient_refresh")
+    target = IncrementalAppointments(spark, f"{root}/appointments_state")
+    summary = PatientSummaryRefresher(spark, f"{root}/patient_summary")
+    changes = read_changes(spark, data_dir)
+    summary.build(target.load(read_extract(spark, data_dir)))
+    done = target.applied()
+    pending = sorted(str(r[0]) for r in changes.select("load_date").distinct().collect() if str(r[0]) not in done)
+    for i in range(0, len(pending), DATES_PER_BATCH):
+        group = pending[i:i + DATES_PER_BATCH]
+        batch = changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in group]))
+        before, after, versions = target.apply(batch, group)
+        summary.refresh(before, after, versions)
+    return summary.table.read()
+
+
+REFRESH_PATIENT_SUMMARY_SQL = ("WITH " + CURRENT_STATE_CTE + ",\n" + MART_CTE.replace(
+    "FROM appointment_extract", "FROM cur") + """,
+latest AS (
+  SELECT patient_id, gender, age, low_income, hypertension, diabetes, substance_use_disorder, disability FROM mart
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY patient_id ORDER BY appointment_at DESC, appointment_id DESC) = 1),
+stats AS (
+  SELECT patient_id, COUNT(*) AS total_appointments, CAST(SUM(CAST(no_show AS INTEGER)) AS BIGINT) AS no_show_count,
+         ROUND(SUM(CAST(no_show AS INTEGER)) * 100.0 / COUNT(*), 1) AS no_show_rate_pct,
+         CAST(SUM(CAST(sms_sent AS INTEGER)) AS BIGINT) AS sms_count, COUNT(DISTINCT clinic_name) AS clinics_visited,
+         CAST(MIN(appointment_at) AS DATE) AS first_appointment_at, CAST(MAX(appointment_at) AS DATE) AS last_appointment_at
+  FROM mart GROUP BY patient_id)
+SELECT s.patient_id, l.gender, l.age, l.low_income, l.hypertension, l.diabetes, l.substance_use_disorder, l.disability,
+       s.total_appointments, s.no_show_count, s.no_show_rate_pct, s.sms_count, s.clinics_visited,
+       s.first_appointment_at, s.last_appointment_at
+FROM stats s JOIN latest l USING (patient_id)""")
+
+
+def change_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date: new appointments, changes and cancellations."""
+    return ch.change_mix(read_changes(spark, data_dir))
+
+
+CHANGE_MIX_SQL = f"""WITH {EVENTS_CTE}
+SELECT load_date, count_if(created_at = updated_at) AS new_rows, count_if(created_at != updated_at) AS changed_rows,
+       count_if(is_deleted) AS deleted_rows, count(*) AS total_rows FROM ev GROUP BY load_date ORDER BY load_date"""
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of the newest updated_at at 2016-09-01 12:00 UTC, against 12 and 25 hours."""
+    return ch.source_freshness(read_changes(spark, data_dir), FRESHNESS_NOW)
+
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (SELECT max(updated_at) AS max_updated_at FROM appointment_changes)
+SELECT max_updated_at, (epoch_us(TIMESTAMPTZ '2016-09-01 12:00:00+00') - epoch_us(max_updated_at)) / 3600e6 AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMPTZ '2016-09-01 12:00:00+00') - epoch_us(max_updated_at)) / 3600e6 > 25 THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2016-09-01 12:00:00+00') - epoch_us(max_updated_at)) / 3600e6 > 12 THEN 'warn'
+            ELSE 'pass' END AS status FROM m"""
+
+
+def load_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads per feed far below their trailing seven-day mean."""
+    return ch.load_volume_anomaly(read_changes(spark, data_dir))
+
+
+LOAD_VOLUME_ANOMALY_SQL = f"""WITH {EVENTS_CTE},
+d AS (SELECT source_feed, load_date, count(*) AS rows FROM ev GROUP BY ALL),
+s AS (SELECT source_feed, min(load_date) AS lo, max(load_date) AS hi FROM d GROUP BY ALL),
+g AS (SELECT source_feed, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS load_date FROM s),
+x AS (SELECT g.source_feed, g.load_date, coalesce(d.rows, 0) AS rows FROM g LEFT JOIN d USING (source_feed, load_date)),
+y AS (SELECT *, CASE WHEN count(*) OVER w = 7 THEN avg(rows) OVER w END AS trailing_mean FROM x
+      WINDOW w AS (PARTITION BY source_feed ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT *, coalesce(rows < 0.5 * trailing_mean, FALSE) AS is_anomaly FROM y ORDER BY source_feed, load_date"""
+
+
+def failed_or_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-days whose extractor run never succeeded."""
+    return ch.failed_or_missing_loads(read_load_log(spark, data_dir))
+
+
+FAILED_OR_MISSING_LOADS_SQL = """
+WITH f AS (SELECT DISTINCT source_feed FROM load_log),
+g AS (SELECT f.source_feed, CAST(unnest(generate_series((SELECT min(load_date) FROM load_log),
+                                                        (SELECT max(load_date) FROM load_log), INTERVAL 1 DAY)) AS DATE) AS load_date FROM f),
+r AS (SELECT source_feed, load_date, count(*) AS runs, bool_or(status = 'succeeded') AS ok, bool_or(status = 'partial') AS partial
+      FROM load_log GROUP BY ALL)
+SELECT g.source_feed, g.load_date,
+       CASE WHEN r.runs IS NULL THEN 'missing' WHEN r.partial THEN 'partial' ELSE 'failed' END AS outcome,
+       coalesce(r.runs, 0) AS runs
+FROM g LEFT JOIN r USING (source_feed, load_date) WHERE NOT coalesce(r.ok, FALSE) ORDER BY 1, 2"""
