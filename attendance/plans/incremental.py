@@ -51,21 +51,27 @@ class IncrementalAppointments:
             return self.state()
         return self.table.commit(ch.extract_versions(extract), {"applied": []})
 
-    def apply(self, batch: DataFrame, tags: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def apply(self, batch: DataFrame, tags: list[str], on_merged=None
+              ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Merge one batch of change events recorded under ``tags``.
 
         Returns (state before, state after, batch versions). A batch whose tags
         were all applied already is skipped: before and after are the same.
+        ``on_merged(before, after, versions)`` runs after the new state is
+        written but before it is published, so marts refreshed there are
+        never behind a published state; a stop in between replays the batch.
         """
         before = self.state()
         done = self.applied()
         if all(t in done for t in tags):
-            empty = before.limit(0)
-            return before, before, empty
+            return before, before, before.limit(0)
         versions = ch.change_versions(batch)
         n_keys = versions.select("AppointmentID").distinct().count()
-        merged = ch.merge_versions(before, versions, n_keys)
-        after = self.table.commit(merged, {"applied": sorted(done | set(tags))})
+        version = self.table.stage(ch.merge_versions(before, versions, n_keys))
+        after = self.table.spark.read.parquet(f"{self.table.root}/v={version}")
+        if on_merged is not None:
+            on_merged(before, after, versions)
+        after = self.table.publish(version, {"applied": sorted(done | set(tags))})
         return before, after, versions
 
     def run(self, extract: DataFrame, changes: DataFrame, dates_per_batch: int | None = None) -> DataFrame:
@@ -111,6 +117,26 @@ class PatientSummaryRefresher:
         return self.table.commit(kept.unionByName(fresh), {})
 
 
+class MartRefresher:
+    """The appointment mart under ``root``, refreshed for the appointments each batch touches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = SnapshotTable(spark, root)
+
+    def build(self, state: DataFrame) -> DataFrame:
+        if self.table.latest() is not None:
+            return self.table.read()
+        return self.table.commit(mart_from_state(state), {})
+
+    def refresh(self, before: DataFrame, after: DataFrame, versions: DataFrame) -> DataFrame:
+        current = self.table.read()
+        keys = versions.select(F.col("AppointmentID").alias("appointment_id")).distinct()
+        touched = after.join(versions.select("AppointmentID").distinct(), "AppointmentID", "left_semi")
+        fresh = mart_from_state(touched)
+        kept = current.join(keys, "appointment_id", "left_anti")
+        return self.table.commit(kept.unionByName(fresh), {})
+
+
 class ClinicSummaryRefresher:
     """The clinic mart under ``root``, refreshed for the clinics each batch touches."""
 

@@ -1 +1,38 @@
-"""Extract-file ingestion jobs (filled in below)."""
+"""Extract-file ingestion: header checks, parsing and the quarantine of bad lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from attendance.sources.csv_extract import header_problems, parse_extract_lines
+from attendance.sources.storage import table_path, write_table
+from attendance.sources.tables import read_extract_lines
+
+
+def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every extract file into the raw table, replacing it whole.
+
+    Lines that do not parse go to the ``extract_quarantine`` table with their
+    file, line number and reason; the parsed rows are returned as stored.
+    """
+    good, bad = parse_extract_lines(read_extract_lines(spark, data_dir))
+    write_table(bad, table_path(spark, data_dir, "extract_quarantine"))
+    return write_table(good, table_path(spark, data_dir, "extract_raw"))
+
+
+def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose header misses, renames or adds source columns."""
+    return header_problems(read_extract_lines(spark, data_dir))
+
+
+CHECK_SOURCE_SCHEMA_SQL = r"""
+WITH h AS (SELECT DISTINCT file_name,
+                  list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: trim(x)) AS names
+           FROM extract_lines WHERE line_no = 1),
+src AS (SELECT unnest(['AppointmentID', 'PatientId', 'Clinic', 'Gender', 'Age', 'LowIncome', 'Hypertension',
+                       'Diabetes', 'SubstanceUseDisorder', 'Disability', 'SMSReminder', 'ScheduledDay',
+                       'AppointmentDay', 'NoShow']) AS c)
+SELECT DISTINCT file_name, 'missing' AS problem, c AS column_name FROM h, src WHERE NOT list_contains(names, c)
+UNION
+SELECT DISTINCT file_name, 'unexpected', n FROM (SELECT file_name, unnest(names) AS n FROM h)
+WHERE n NOT IN (SELECT c FROM src)"""

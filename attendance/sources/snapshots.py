@@ -50,8 +50,8 @@ class SnapshotTable:
             version = latest[0]
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
-    def commit(self, df: DataFrame, record: dict) -> DataFrame:
-        """Write ``df`` as the next version, then its commit record; return it read back.
+    def stage(self, df: DataFrame) -> int:
+        """Write ``df`` as a new, not yet visible version and return its number.
 
         Version numbers above the last commit that already hold files are
         leftovers of a stopped run and are skipped, never overwritten.
@@ -61,7 +61,14 @@ class SnapshotTable:
         taken = {int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("v=")}
         while version in taken:
             version += 1
-        path = f"{self.root}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
+        return version
+
+    def publish(self, version: int, record: dict) -> DataFrame:
+        """Make a staged version the current one by writing its commit record."""
         write_text(self.spark, f"{self._commit_dir()}/{version}.json", json.dumps(record))
-        return self.spark.read.parquet(path)
+        return self.read(version)
+
+    def commit(self, df: DataFrame, record: dict) -> DataFrame:
+        """Write ``df`` as the next version and publish it; return it read back."""
+        return self.publish(self.stage(df), record)
