@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.sources.csv_extract import header_problems, parse_extract_lines
+from attendance.sources.csv_extract import (header_problems, parse_extract_lines, parsed_rows,
+                                            quarantined_rows)
 from attendance.sources.storage import table_path, write_table
 from attendance.sources.tables import read_extract_lines
 
@@ -15,9 +16,10 @@ def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines that do not parse go to the ``extract_quarantine`` table with their
     file, line number and reason; the parsed rows are returned as stored.
     """
-    good, bad = parse_extract_lines(read_extract_lines(spark, data_dir))
-    write_table(bad, table_path(spark, data_dir, "extract_quarantine"))
-    return write_table(good, table_path(spark, data_dir, "extract_raw"))
+    staged = write_table(parse_extract_lines(read_extract_lines(spark, data_dir)),
+                         table_path(spark, data_dir, "extract_parse"), partition_by=["outcome"])
+    write_table(quarantined_rows(staged), table_path(spark, data_dir, "extract_quarantine"))
+    return write_table(parsed_rows(staged), table_path(spark, data_dir, "extract_raw"))
 
 
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,13 @@ def _typed(text: F.Column, data_type) -> tuple[F.Column, F.Column]:
     return F.when(~blank, value), ok
 
 
-def parse_extract_lines(lines: DataFrame, expected: list[str] = SOURCE_COLUMNS
-                        ) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines) of every extract file.
+def parse_extract_lines(lines: DataFrame, expected: list[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Every data line of every extract file with its outcome, reason and parsed values.
+
+    ``outcome`` is 'parsed' or 'quarantined'; store the result once (for
+    example partitioned by outcome) and split it with ``parsed_rows`` and
+    ``quarantined_rows``. Filtering the unstored result would make Spark
+    push the verdict into the scan and evaluate the parse expressions twice.
 
     A file is accepted when its header holds exactly the source columns in any
     order; every line of another file is quarantined. A data line is read by
@@ -119,9 +123,17 @@ def parse_extract_lines(lines: DataFrame, expected: list[str] = SOURCE_COLUMNS
               .when(~F.col("_whole"), "unbalanced_quotes")
               .when(F.col("_nf") != n, "field_count")
               .when(~all_ok, "unparsable_value"))
-    staged = values.select("file_name", "line_no", "_text", reason.alias("reason"),
-                           *[F.col(f"v_{c}").alias(c) for c in SOURCE_COLUMNS])
-    good = staged.where(F.col("reason").isNull()).select(*SOURCE_COLUMNS)
-    bad = staged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", F.col("_text").alias("line"))
-    return good, bad
+    return values.select(
+        "file_name", "line_no", F.col("_text").alias("line"), reason.alias("reason"),
+        *[F.col(f"v_{c}").alias(c) for c in SOURCE_COLUMNS],
+        F.when(reason.isNull(), "parsed").otherwise("quarantined").alias("outcome"))
+
+
+def parsed_rows(staged: DataFrame) -> DataFrame:
+    """The raw appointment rows of the lines that parsed."""
+    return staged.where(F.col("outcome") == "parsed").select(*SOURCE_COLUMNS)
+
+
+def quarantined_rows(staged: DataFrame) -> DataFrame:
+    """File, line number, reason and text of the lines that did not parse."""
+    return staged.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")

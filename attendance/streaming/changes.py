@@ -27,7 +27,7 @@ def deliver(changes: DataFrame, inbox: str) -> str:
     return inbox
 
 
-def change_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 20) -> DataFrame:
+def change_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 40) -> DataFrame:
     """The delivered feed as a stream of micro-batches."""
     return (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(inbox).select(*CHANGE_COLUMNS))
