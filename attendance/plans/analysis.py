@@ -34,8 +34,8 @@ def no_show_rate_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NO_SHOW_RATE_BY_CLINIC_SQL = """
-SELECT Clinic AS clinic_name, count(*) AS visits, count_if(NoShow = 'Yes') AS no_shows,
-       100.0 * count_if(NoShow = 'Yes') / count(*) AS rate_pct,
+SELECT Clinic AS clinic_name, count(*) AS visits, coalesce(count_if(NoShow = 'Yes'), 0) AS no_shows,
+       100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) AS rate_pct,
        100.0 * count(*) / (SELECT count(*) FROM appointment_extract) AS volume_pct
 FROM appointment_extract GROUP BY Clinic"""
 
@@ -48,8 +48,8 @@ def no_show_rate_by_sms(spark: SparkSession, data_dir: str) -> DataFrame:
 NO_SHOW_RATE_BY_SMS_SQL = """
 WITH g AS (SELECT CASE SMSReminder WHEN 1 THEN 'sms' WHEN 0 THEN 'no_sms' END AS group_name, NoShow FROM appointment_extract
            UNION ALL SELECT 'all', NoShow FROM appointment_extract)
-SELECT group_name, count(*) AS visits, count_if(NoShow = 'Yes') AS no_shows,
-       100.0 * count_if(NoShow = 'Yes') / count(*) AS rate_pct,
+SELECT group_name, count(*) AS visits, coalesce(count_if(NoShow = 'Yes'), 0) AS no_shows,
+       100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) AS rate_pct,
        100.0 * count(*) / (SELECT count(*) FROM appointment_extract) AS volume_pct
 FROM g WHERE group_name IS NOT NULL GROUP BY group_name"""
 
@@ -60,10 +60,10 @@ def flag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flag_effect_part(name: str, cond: str, column: str) -> str:
-    return f"""SELECT '{name}' AS flag, count_if({cond}) AS flagged_rows,
-       100.0 * count_if({cond} AND NoShow = 'Yes') / count_if({cond}) AS rate_with_pct,
-       100.0 * count_if({column} IS NOT NULL AND NOT ({cond}) AND NoShow = 'Yes')
-             / count_if({column} IS NOT NULL AND NOT ({cond})) AS rate_without_pct
+    return f"""SELECT '{name}' AS flag, coalesce(count_if({cond}), 0) AS flagged_rows,
+       100.0 * coalesce(count_if({cond} AND NoShow = 'Yes'), 0) / coalesce(count_if({cond}), 0) AS rate_with_pct,
+       100.0 * coalesce(count_if({column} IS NOT NULL AND NOT ({cond}) AND NoShow = 'Yes'), 0)
+             / coalesce(count_if({column} IS NOT NULL AND NOT ({cond})), 0) AS rate_without_pct
 FROM appointment_extract"""
 
 
@@ -86,9 +86,9 @@ SEGMENT_VS_OVERALL_SQL = """
 WITH s AS (SELECT 'negative_lead' AS segment, NoShow FROM appointment_extract WHERE AppointmentDay < ScheduledDay
            UNION ALL SELECT 'age0_low_income', NoShow FROM appointment_extract WHERE Age = 0 AND LowIncome = 1),
 seg AS (SELECT * FROM (VALUES ('negative_lead'), ('age0_low_income')) t(segment))
-SELECT seg.segment, count(s.NoShow) AS rows, count_if(s.NoShow = 'Yes') AS no_shows, count_if(s.NoShow = 'No') AS shows,
-       CASE WHEN count(s.NoShow) > 0 THEN 100.0 * count_if(s.NoShow = 'Yes') / count(s.NoShow) END AS rate_pct,
-       (SELECT 100.0 * count_if(NoShow = 'Yes') / count(*) FROM appointment_extract) AS overall_rate_pct
+SELECT seg.segment, count(s.NoShow) AS rows, coalesce(count_if(s.NoShow = 'Yes'), 0) AS no_shows, coalesce(count_if(s.NoShow = 'No'), 0) AS shows,
+       CASE WHEN count(s.NoShow) > 0 THEN 100.0 * coalesce(count_if(s.NoShow = 'Yes'), 0) / count(s.NoShow) END AS rate_pct,
+       (SELECT 100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) FROM appointment_extract) AS overall_rate_pct
 FROM seg LEFT JOIN s USING (segment) GROUP BY seg.segment"""
 
 
@@ -105,8 +105,8 @@ b AS (SELECT CASE WHEN d > -0.001 AND d <= 0 THEN 'Same-day' WHEN d > 0 AND d <=
                   WHEN d > 30 AND d <= 60 THEN '31–60d' WHEN d > 60 AND d <= 90 THEN '61–90d'
                   WHEN d > 90 AND d <= 180 THEN '91–180d' WHEN d > 180 AND d <= 9999 THEN '180d+' END AS bucket, NoShow
       FROM v WHERE d >= 0)
-SELECT bucket, count(*) AS rows, 100.0 * count_if(NoShow = 'Yes') / count(*) AS rate_pct,
-       (SELECT count_if(d IS NULL OR d < 0) FROM v) AS excluded_negative
+SELECT bucket, count(*) AS rows, 100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) AS rate_pct,
+       (SELECT coalesce(count_if(d IS NULL OR d < 0), 0) FROM v) AS excluded_negative
 FROM b WHERE bucket IS NOT NULL GROUP BY bucket"""
 
 
@@ -122,7 +122,7 @@ b AS (SELECT CASE WHEN h / 24 > 1 AND h / 24 <= 3 THEN '1–3d' WHEN h / 24 > 3
                   WHEN h / 24 > 7 AND h / 24 <= 14 THEN '7–14d' WHEN h / 24 > 14 AND h / 24 <= 30 THEN '14–30d'
                   WHEN h / 24 > 30 AND h / 24 <= 60 THEN '30–60d' WHEN h / 24 > 60 AND h / 24 <= 90 THEN '60–90d'
                   WHEN h / 24 > 90 THEN '90d+' END AS bucket, sms_sent, NoShow FROM v WHERE h > 24),
-g AS (SELECT bucket, sms_sent, count(*) AS visits, count_if(NoShow = 'Yes') AS no_shows FROM b GROUP BY ALL)
+g AS (SELECT bucket, sms_sent, count(*) AS visits, coalesce(count_if(NoShow = 'Yes'), 0) AS no_shows FROM b GROUP BY ALL)
 SELECT bucket, sms_sent, visits, no_shows, 100.0 * no_shows / visits AS rate_pct,
        100.0 * sum(no_shows) OVER (PARTITION BY bucket) / sum(visits) OVER (PARTITION BY bucket) AS pooled_rate_pct
 FROM g"""
@@ -137,8 +137,8 @@ SMS_BY_OUTCOME_CROSSTAB_SQL = """
 WITH n AS (SELECT CASE SMSReminder WHEN 0 THEN 'No SMS' WHEN 1 THEN 'SMS' END AS sms_label, NoShow
            FROM appointment_extract WHERE AppointmentDay < ScheduledDay
            UNION ALL SELECT 'Total', NoShow FROM appointment_extract WHERE AppointmentDay < ScheduledDay)
-SELECT sms_label, count(*) AS rows, 100.0 * count_if(NoShow = 'No') / count(*) AS pct_show,
-       100.0 * count_if(NoShow = 'Yes') / count(*) AS pct_no_show
+SELECT sms_label, count(*) AS rows, 100.0 * coalesce(count_if(NoShow = 'No'), 0) / count(*) AS pct_show,
+       100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) AS pct_no_show
 FROM n GROUP BY sms_label"""
 
 
@@ -148,8 +148,8 @@ def negative_lead_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEGATIVE_LEAD_BY_CLINIC_SQL = """
-WITH c AS (SELECT Clinic AS clinic_name, count(*) AS rows, count_if(AppointmentDay < ScheduledDay) AS negative_rows,
-                  100.0 * count_if(AppointmentDay < ScheduledDay) / count(*) AS negative_pct
+WITH c AS (SELECT Clinic AS clinic_name, count(*) AS rows, coalesce(count_if(AppointmentDay < ScheduledDay), 0) AS negative_rows,
+                  100.0 * coalesce(count_if(AppointmentDay < ScheduledDay), 0) / count(*) AS negative_pct
            FROM appointment_extract GROUP BY Clinic)
 SELECT *, avg(negative_pct) OVER () AS mean_clinic_pct FROM c"""
 
@@ -173,10 +173,10 @@ def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLAG_PREVALENCE_SQL = f"""WITH {FIRST_ATTRIBUTES_CTE}
 SELECT flag, patients, 100.0 * patients / (SELECT count(*) FROM fa) AS pct FROM (
-  SELECT 'LowIncome' AS flag, count_if(LowIncome = 1) AS patients FROM fa
-  UNION ALL SELECT 'Hypertension', count_if(Hypertension = 1) FROM fa
-  UNION ALL SELECT 'Diabetes', count_if(Diabetes = 1) FROM fa
-  UNION ALL SELECT 'SubstanceUseDisorder', count_if(SubstanceUseDisorder = 1) FROM fa)"""
+  SELECT 'LowIncome' AS flag, coalesce(count_if(LowIncome = 1), 0) AS patients FROM fa
+  UNION ALL SELECT 'Hypertension', coalesce(count_if(Hypertension = 1), 0) FROM fa
+  UNION ALL SELECT 'Diabetes', coalesce(count_if(Diabetes = 1), 0) FROM fa
+  UNION ALL SELECT 'SubstanceUseDisorder', coalesce(count_if(SubstanceUseDisorder = 1), 0) FROM fa)"""
 
 
 def flag_prevalence_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ FLAG_PREVALENCE_BY_CLINIC_SQL = f"""WITH {FIRST_ATTRIBUTES_CTE},
 u AS (UNPIVOT (SELECT Clinic, LowIncome, Hypertension, Diabetes, SubstanceUseDisorder FROM fa)
       ON LowIncome, Hypertension, Diabetes, SubstanceUseDisorder INTO NAME flag VALUE v)
 SELECT c.Clinic AS clinic_name, f.flag, c.patients,
-       100.0 * count_if(u.v = 1) / c.patients AS pct
+       100.0 * coalesce(count_if(u.v = 1), 0) / c.patients AS pct
 FROM (SELECT Clinic, count(*) AS patients FROM fa GROUP BY Clinic) c
 CROSS JOIN (VALUES ('LowIncome'), ('Hypertension'), ('Diabetes'), ('SubstanceUseDisorder')) f(flag)
 LEFT JOIN u ON u.Clinic IS NOT DISTINCT FROM c.Clinic AND u.flag = f.flag
@@ -231,8 +231,8 @@ def no_show_by_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NO_SHOW_BY_BURDEN_SQL = f"""WITH {FIRST_ATTRIBUTES_CTE}
 SELECT {BURDEN_SQL.replace('LowIncome', 'fa.LowIncome').replace('Hypertension', 'fa.Hypertension').replace('Diabetes', 'fa.Diabetes').replace('SubstanceUseDisorder', 'fa.SubstanceUseDisorder')} AS burden,
-       count(*) AS visits, count_if(e.NoShow = 'Yes') AS no_shows, 100.0 * count_if(e.NoShow = 'Yes') / count(*) AS rate_pct,
-       (SELECT 100.0 * count_if(NoShow = 'Yes') / count(*) FROM appointment_extract) AS overall_rate_pct
+       count(*) AS visits, coalesce(count_if(e.NoShow = 'Yes'), 0) AS no_shows, 100.0 * coalesce(count_if(e.NoShow = 'Yes'), 0) / count(*) AS rate_pct,
+       (SELECT 100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) FROM appointment_extract) AS overall_rate_pct
 FROM appointment_extract e JOIN fa USING (PatientId) GROUP BY 1 ORDER BY 1"""
 
 
@@ -252,8 +252,8 @@ def comorbidity_by_disability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMORBIDITY_BY_DISABILITY_SQL = f"""WITH {FIRST_ATTRIBUTES_CTE}
-SELECT Disability AS disability, count(*) AS patients, 100.0 * count_if(Hypertension = 1) / count(*) AS pct_hypertension,
-       100.0 * count_if(Diabetes = 1) / count(*) AS pct_diabetes
+SELECT Disability AS disability, count(*) AS patients, 100.0 * coalesce(count_if(Hypertension = 1), 0) / count(*) AS pct_hypertension,
+       100.0 * coalesce(count_if(Diabetes = 1), 0) / count(*) AS pct_diabetes
 FROM fa WHERE Disability IS NOT NULL GROUP BY 1"""
 
 
@@ -302,7 +302,7 @@ p AS (SELECT a.PatientId,
       FROM o a JOIN o b ON a.PatientId = b.PatientId AND a.k = 1 AND b.k = 2 WHERE a.n = 2),
 q AS (SELECT *, Age OR LowIncome OR Hypertension OR Diabetes OR SubstanceUseDisorder OR Disability AS anyc FROM p WHERE pattern IS NOT NULL),
 u AS (UNPIVOT q ON Age, LowIncome, Hypertension, Diabetes, SubstanceUseDisorder, Disability INTO NAME attribute VALUE changed)
-SELECT pattern, attribute, count(*) AS patients, count_if(changed) AS changed, count_if(anyc) AS any_changed
+SELECT pattern, attribute, count(*) AS patients, coalesce(count_if(changed), 0) AS changed, coalesce(count_if(anyc), 0) AS any_changed
 FROM u GROUP BY pattern, attribute"""
 
 
@@ -345,8 +345,8 @@ def clinic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLINIC_RANKING_SQL = f"""WITH {MART_CTE},
-c AS (SELECT clinic_name, count(*) AS visits, count_if(no_show) AS no_shows,
-             100.0 * count_if(no_show) / count(*) AS no_show_rate_pct FROM mart GROUP BY clinic_name HAVING count(*) >= 50)
+c AS (SELECT clinic_name, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
+             100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct FROM mart GROUP BY clinic_name HAVING count(*) >= 50)
 SELECT *, CAST(rank() OVER (ORDER BY no_show_rate_pct DESC) AS INTEGER) AS rank FROM c"""
 
 
@@ -356,8 +356,8 @@ def clinic_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLINIC_QUARTERLY_TREND_SQL = f"""WITH {MART_CTE}
-SELECT clinic_name, year, quarter, count(*) AS visits, count_if(no_show) AS no_shows,
-       100.0 * count_if(no_show) / count(*) AS no_show_rate_pct
+SELECT clinic_name, year, quarter, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
+       100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct
 FROM mart WHERE clinic_name IN (SELECT clinic_name FROM mart GROUP BY clinic_name HAVING count(*) >= 50)
 GROUP BY ALL"""
 
@@ -372,8 +372,8 @@ s AS (SELECT 'low_income' AS segment, CAST(low_income AS VARCHAR) AS level, sms_
       UNION ALL SELECT 'age_band', CASE WHEN age IS NULL OR age < 0 THEN NULL WHEN age <= 17 THEN '0-17' WHEN age <= 39 THEN '18-39'
                                         WHEN age <= 64 THEN '40-64' ELSE '65+' END, sms_sent, no_show FROM mart WHERE NOT same_day_appointment
       UNION ALL SELECT 'lead_time_bucket', {MART_BUCKET_SQL}, sms_sent, no_show FROM mart WHERE NOT same_day_appointment)
-SELECT segment, level, sms_sent, count(*) AS visits, count_if(no_show) AS no_shows,
-       100.0 * count_if(no_show) / count(*) AS no_show_rate_pct FROM s GROUP BY ALL"""
+SELECT segment, level, sms_sent, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
+       100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct FROM s GROUP BY ALL"""
 
 
 def clinic_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,10 +385,10 @@ CLINIC_RISK_PROFILE_SQL = f"""WITH {MART_CTE},
 l AS (SELECT * FROM mart QUALIFY row_number() OVER (PARTITION BY clinic_name, patient_id
                                                    ORDER BY appointment_at DESC, appointment_id DESC) = 1),
 c AS (SELECT clinic_name, count(*) AS patients,
-             100.0 * count_if(low_income = 1) / count(*) AS pct_low_income,
-             100.0 * count_if(hypertension = 1) / count(*) AS pct_hypertension,
-             100.0 * count_if(diabetes = 1) / count(*) AS pct_diabetes,
-             100.0 * count_if(substance_use_disorder = 1) / count(*) AS pct_substance_use,
+             100.0 * coalesce(count_if(low_income = 1), 0) / count(*) AS pct_low_income,
+             100.0 * coalesce(count_if(hypertension = 1), 0) / count(*) AS pct_hypertension,
+             100.0 * coalesce(count_if(diabetes = 1), 0) / count(*) AS pct_diabetes,
+             100.0 * coalesce(count_if(substance_use_disorder = 1), 0) / count(*) AS pct_substance_use,
              avg(coalesce(low_income, 0) + coalesce(hypertension, 0) + coalesce(diabetes, 0)
                  + coalesce(substance_use_disorder, 0)) AS mean_burden
       FROM l GROUP BY clinic_name)
@@ -401,12 +401,12 @@ def named_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAMED_MEASURES_SQL = f"""WITH {MART_CTE}
-SELECT clinic_name, year, month, count(*) AS visits, 100.0 * count_if(no_show) / count(*) AS no_show_rate_all_pct,
-       count_if(NOT same_day_appointment) AS scheduled_visits,
-       CASE WHEN count_if(NOT same_day_appointment) > 0
-            THEN 100.0 * count_if(no_show AND NOT same_day_appointment) / count_if(NOT same_day_appointment) END
+SELECT clinic_name, year, month, count(*) AS visits, 100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_all_pct,
+       coalesce(count_if(NOT same_day_appointment), 0) AS scheduled_visits,
+       CASE WHEN coalesce(count_if(NOT same_day_appointment), 0) > 0
+            THEN 100.0 * coalesce(count_if(no_show AND NOT same_day_appointment), 0) / coalesce(count_if(NOT same_day_appointment), 0) END
          AS no_show_rate_scheduled_pct,
-       100.0 * count_if(is_utilized) / count(*) AS utilization_pct
+       100.0 * coalesce(count_if(is_utilized), 0) / count(*) AS utilization_pct
 FROM mart GROUP BY ALL"""
 
 
@@ -417,7 +417,7 @@ def weekly_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_RATE_DRIFT_SQL = f"""WITH {MART_CTE},
 w AS (SELECT CAST(date_trunc('week', CAST(appointment_at AS DATE)) AS DATE) AS week_start, count(*) AS visits,
-             count_if(no_show) AS no_shows, 100.0 * count_if(no_show) / count(*) AS rate_pct FROM mart GROUP BY 1)
+             coalesce(count_if(no_show), 0) AS no_shows, 100.0 * coalesce(count_if(no_show), 0) / count(*) AS rate_pct FROM mart GROUP BY 1)
 SELECT w.*, p.rate_pct AS prev_rate_pct, w.rate_pct - p.rate_pct AS change_pp,
        coalesce(abs(w.rate_pct - p.rate_pct) > 3, FALSE) AS drift
 FROM w LEFT JOIN w p ON p.week_start = w.week_start - INTERVAL 7 DAY ORDER BY 1"""

@@ -137,8 +137,8 @@ def change_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGE_MIX_SQL = f"""WITH {EVENTS_CTE}
-SELECT load_date, count_if(created_at = updated_at) AS new_rows, count_if(created_at != updated_at) AS changed_rows,
-       count_if(is_deleted) AS deleted_rows, count(*) AS total_rows FROM ev GROUP BY load_date ORDER BY load_date"""
+SELECT load_date, coalesce(count_if(created_at = updated_at), 0) AS new_rows, coalesce(count_if(created_at != updated_at), 0) AS changed_rows,
+       coalesce(count_if(is_deleted), 0) AS deleted_rows, count(*) AS total_rows FROM ev GROUP BY load_date ORDER BY load_date"""
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,15 @@ def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANGE_CHECKS_SQL = """
 SELECT column_name, violations, nulls, CASE WHEN violations > 0 THEN 'fail' ELSE 'pass' END AS status FROM (
-  SELECT 'Age' AS column_name, count_if(Age NOT BETWEEN 0 AND 115) AS violations, count_if(Age IS NULL) AS nulls FROM appointment_extract
-  UNION ALL SELECT 'LowIncome', count_if(LowIncome NOT IN (0, 1)), count_if(LowIncome IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'Hypertension', count_if(Hypertension NOT IN (0, 1)), count_if(Hypertension IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'Diabetes', count_if(Diabetes NOT IN (0, 1)), count_if(Diabetes IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'SubstanceUseDisorder', count_if(SubstanceUseDisorder NOT IN (0, 1)), count_if(SubstanceUseDisorder IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'SMSReminder', count_if(SMSReminder NOT IN (0, 1)), count_if(SMSReminder IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'Disability', count_if(Disability NOT BETWEEN 0 AND 4), count_if(Disability IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'Gender', count_if(Gender NOT IN ('F', 'M')), count_if(Gender IS NULL) FROM appointment_extract
-  UNION ALL SELECT 'NoShow', count_if(NoShow NOT IN ('Yes', 'No')), count_if(NoShow IS NULL) FROM appointment_extract
+  SELECT 'Age' AS column_name, coalesce(count_if(Age NOT BETWEEN 0 AND 115), 0) AS violations, coalesce(count_if(Age IS NULL), 0) AS nulls FROM appointment_extract
+  UNION ALL SELECT 'LowIncome', coalesce(count_if(LowIncome NOT IN (0, 1)), 0), coalesce(count_if(LowIncome IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'Hypertension', coalesce(count_if(Hypertension NOT IN (0, 1)), 0), coalesce(count_if(Hypertension IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'Diabetes', coalesce(count_if(Diabetes NOT IN (0, 1)), 0), coalesce(count_if(Diabetes IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'SubstanceUseDisorder', coalesce(count_if(SubstanceUseDisorder NOT IN (0, 1)), 0), coalesce(count_if(SubstanceUseDisorder IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'SMSReminder', coalesce(count_if(SMSReminder NOT IN (0, 1)), 0), coalesce(count_if(SMSReminder IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'Disability', coalesce(count_if(Disability NOT BETWEEN 0 AND 4), 0), coalesce(count_if(Disability IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'Gender', coalesce(count_if(Gender NOT IN ('F', 'M')), 0), coalesce(count_if(Gender IS NULL), 0) FROM appointment_extract
+  UNION ALL SELECT 'NoShow', coalesce(count_if(NoShow NOT IN ('Yes', 'No')), 0), coalesce(count_if(NoShow IS NULL), 0) FROM appointment_extract
 )"""
 
 
@@ -53,10 +53,10 @@ def eda_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDA_QUALITY_SCORECARD_SQL = f"""
 WITH c AS (
-  SELECT count_if(round_even({LEAD_DAYS_SQL}, 2) < 0) AS negative_lead_time,
-         count_if(Age = 0) AS age_zero, count_if(Age < 0) AS age_negative, count_if(Age > 110) AS age_over_110,
+  SELECT coalesce(count_if(round_even({LEAD_DAYS_SQL}, 2) < 0), 0) AS negative_lead_time,
+         coalesce(count_if(Age = 0), 0) AS age_zero, coalesce(count_if(Age < 0), 0) AS age_negative, coalesce(count_if(Age > 110), 0) AS age_over_110,
          count(*) - count(DISTINCT AppointmentID) AS duplicate_appointment_ids,
-         count_if(Disability > 1) AS disability_over_1
+         coalesce(count_if(Disability > 1), 0) AS disability_over_1
   FROM appointment_extract)
 SELECT check_name, count, CASE WHEN count > 0 THEN 'FLAG' ELSE 'OK' END AS status
 FROM (UNPIVOT c ON COLUMNS(*) INTO NAME check_name VALUE count)"""
@@ -72,7 +72,7 @@ WITH p AS (SELECT PatientId, count(*) AS n FROM appointment_extract GROUP BY Pat
 SELECT count(*) AS total_rows, count(DISTINCT AppointmentID) AS distinct_appointments,
        count(*) - count(DISTINCT AppointmentID) AS duplicate_rows,
        (SELECT count(*) FROM p) AS distinct_patients,
-       (SELECT count_if(n > 1) / count(*) FROM p) AS repeat_patient_share
+       (SELECT coalesce(count_if(n > 1), 0) / count(*) FROM p) AS repeat_patient_share
 FROM appointment_extract"""
 
 
@@ -93,9 +93,9 @@ def fractional_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRACTIONAL_ID_AUDIT_SQL = """
-SELECT count_if(PatientId % 1 != 0) AS fractional_rows,
-       count_if(PatientId % 1 != 0) / count(*) AS fractional_share,
-       count_if(PatientId % 1 != 0) = 0 AS integer_cast_safe,
+SELECT coalesce(count_if(PatientId % 1 != 0), 0) AS fractional_rows,
+       coalesce(count_if(PatientId % 1 != 0), 0) / count(*) AS fractional_share,
+       coalesce(count_if(PatientId % 1 != 0), 0) = 0 AS integer_cast_safe,
        count(DISTINCT PatientId) AS distinct_ids,
        count(DISTINCT CASE WHEN PatientId % 1 != 0 THEN PatientId END) AS distinct_fractional_ids
 FROM appointment_extract"""
@@ -156,8 +156,8 @@ def repeat_visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEAT_VISIT_STATS_SQL = """
 WITH p AS (SELECT PatientId, count(*) AS n FROM appointment_extract GROUP BY PatientId)
 SELECT count(*) AS patients, avg(n) AS mean_visits, stddev_samp(n) AS stddev_visits, min(n) AS min_visits,
-       quantile_cont(n, 0.5) AS median_visits, max(n) AS max_visits, count_if(n > 1) AS repeat_patients,
-       count_if(n > 1) / count(*) AS repeat_share, count_if(n > 1) / count(*) > 0.3 AS warn
+       quantile_cont(n, 0.5) AS median_visits, max(n) AS max_visits, coalesce(count_if(n > 1), 0) AS repeat_patients,
+       coalesce(count_if(n > 1), 0) / count(*) AS repeat_share, coalesce(count_if(n > 1), 0) / count(*) > 0.3 AS warn
 FROM p"""
 
 
@@ -184,7 +184,7 @@ def lead_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEAD_TIME_QUALITY_SQL = f"""
 WITH v AS (SELECT round_even({LEAD_DAYS_SQL}, 2) AS d FROM appointment_extract)
-SELECT count_if(d < 0) AS negative, count_if(d >= 0 AND d < 1) AS within_first_day, count_if(d > 180) AS over_180
+SELECT coalesce(count_if(d < 0), 0) AS negative, coalesce(count_if(d >= 0 AND d < 1), 0) AS within_first_day, coalesce(count_if(d > 180), 0) AS over_180
 FROM v"""
 
 
@@ -195,7 +195,7 @@ def lead_time_signs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEAD_TIME_SIGNS_SQL = """
 WITH v AS (SELECT epoch_us(AppointmentDay) - epoch_us(ScheduledDay) AS m FROM appointment_extract WHERE m IS NOT NULL),
-c AS (SELECT count_if(m < 0) AS negative, count_if(m = 0) AS zero, count_if(m > 0) AS positive, count(*) AS n FROM v)
+c AS (SELECT coalesce(count_if(m < 0), 0) AS negative, coalesce(count_if(m = 0), 0) AS zero, coalesce(count_if(m > 0), 0) AS positive, count(*) AS n FROM v)
 SELECT 'negative' AS sign, negative AS rows, negative / n AS share FROM c
 UNION ALL SELECT 'zero', zero, zero / n FROM c
 UNION ALL SELECT 'positive', positive, positive / n FROM c"""
@@ -210,9 +210,9 @@ NEGATIVE_LEAD_BREAKDOWN_SQL = """
 WITH n AS (SELECT *, CAST(AppointmentDay AS DATE) = CAST(ScheduledDay AS DATE) AS same,
                   epoch_us(ScheduledDay) % 86400000000 = 0 AS midnight
            FROM appointment_extract WHERE AppointmentDay < ScheduledDay)
-SELECT count(*) AS negative_rows, count_if(same) AS same_date,
-       count_if(CAST(AppointmentDay AS DATE) < CAST(ScheduledDay AS DATE)) AS backdated,
-       count_if(same AND midnight) AS same_date_at_midnight, count_if(same AND NOT midnight) AS same_date_off_midnight
+SELECT count(*) AS negative_rows, coalesce(count_if(same), 0) AS same_date,
+       coalesce(count_if(CAST(AppointmentDay AS DATE) < CAST(ScheduledDay AS DATE)), 0) AS backdated,
+       coalesce(count_if(same AND midnight), 0) AS same_date_at_midnight, coalesce(count_if(same AND NOT midnight), 0) AS same_date_off_midnight
 FROM n"""
 
 
@@ -222,8 +222,8 @@ def age_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGE_QUALITY_SQL = """
-SELECT count_if(Age < 0) AS age_negative, count_if(Age = 0) AS age_zero, count_if(Age > 110) AS age_over_110,
-       count_if(Age IS NULL) AS age_null FROM appointment_extract"""
+SELECT coalesce(count_if(Age < 0), 0) AS age_negative, coalesce(count_if(Age = 0), 0) AS age_zero, coalesce(count_if(Age > 110), 0) AS age_over_110,
+       coalesce(count_if(Age IS NULL), 0) AS age_null FROM appointment_extract"""
 
 
 def age_zero_patient_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def lead_time_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEAD_TIME_TAIL_SQL = """
 WITH v AS (SELECT (epoch_us(AppointmentDay) - epoch_us(ScheduledDay)) / 1e6 / 3600.0 AS h FROM appointment_extract)
-SELECT count(*) AS rows, count_if(h / 24 > 90) AS beyond_90_days, count_if(h / 24 > 90) / count(*) AS share,
+SELECT count(*) AS rows, coalesce(count_if(h / 24 > 90), 0) AS beyond_90_days, coalesce(count_if(h / 24 > 90), 0) / count(*) AS share,
        max(h / 24) AS max_lead_days FROM v WHERE h > 24"""
 
 
@@ -345,7 +345,7 @@ def top_bottom_clinics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_BOTTOM_CLINICS_SQL = """
-WITH c AS (SELECT Clinic AS clinic_name, count(*) AS visits, 100.0 * count_if(NoShow = 'Yes') / count(*) AS rate_pct
+WITH c AS (SELECT Clinic AS clinic_name, count(*) AS visits, 100.0 * coalesce(count_if(NoShow = 'Yes'), 0) / count(*) AS rate_pct
            FROM appointment_extract GROUP BY Clinic),
 r AS (SELECT *, row_number() OVER (ORDER BY visits DESC, clinic_name) AS tv,
              row_number() OVER (ORDER BY visits ASC, clinic_name) AS bv,
