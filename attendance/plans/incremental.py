@@ -103,16 +103,27 @@ class PatientSummaryRefresher:
     def __init__(self, spark: SparkSession, root: str):
         self.table = SnapshotTable(spark, root)
 
-    def build(self, state: DataFrame) -> DataFrame:
+    def build(self, state: DataFrame, mart: DataFrame | None = None) -> DataFrame:
         if self.table.latest() is not None:
             return self.table.read()
-        return self.table.commit(marts.patient_summary(mart_from_state(state)), {})
+        source = mart if mart is not None else mart_from_state(state)
+        return self.table.commit(marts.patient_summary(source), {})
 
-    def refresh(self, before: DataFrame, after: DataFrame, versions: DataFrame) -> DataFrame:
-        """Replace the rows of touched patients with ones recomputed from the new state."""
+    def refresh(self, before: DataFrame, after: DataFrame, versions: DataFrame,
+                mart: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of touched patients with ones recomputed from the new state.
+
+        ``mart`` is the already refreshed appointment mart, when there is one;
+        otherwise only the touched appointments' state rows are re-modelled.
+        """
         current = self.table.read()
         touched = touched_patients(before, after, versions)
-        fresh = marts.patient_summary(mart_from_state(after).join(touched, "patient_id", "left_semi"))
+        if mart is None:
+            # Every visit of a touched patient is needed, not only the touched visits.
+            pts = after.withColumn("patient_id", repair_patient_id(F.col("PatientId"))).join(
+                touched, "patient_id", "left_semi").drop("patient_id")
+            mart = mart_from_state(pts)
+        fresh = marts.patient_summary(mart.join(touched, "patient_id", "left_semi"))
         kept = current.join(touched, "patient_id", "left_anti")
         return self.table.commit(kept.unionByName(fresh), {})
 
@@ -143,17 +154,25 @@ class ClinicSummaryRefresher:
     def __init__(self, spark: SparkSession, root: str):
         self.table = SnapshotTable(spark, root)
 
-    def build(self, state: DataFrame) -> DataFrame:
+    def build(self, state: DataFrame, mart: DataFrame | None = None) -> DataFrame:
         if self.table.latest() is not None:
             return self.table.read()
-        return self.table.commit(marts.clinic_summary(mart_from_state(state)), {})
+        source = mart if mart is not None else mart_from_state(state)
+        return self.table.commit(marts.clinic_summary(source), {})
 
-    def refresh(self, before: DataFrame, after: DataFrame, versions: DataFrame) -> DataFrame:
+    def refresh(self, before: DataFrame, after: DataFrame, versions: DataFrame,
+                mart: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of touched clinics with ones recomputed from the new state."""
         current = self.table.read()
         keys = versions.select("AppointmentID").distinct()
         clinics = (before.join(keys, "AppointmentID", "left_semi").select("Clinic")
                    .unionByName(after.join(keys, "AppointmentID", "left_semi").select("Clinic"))
                    .distinct().withColumnRenamed("Clinic", "clinic_name"))
-        fresh = marts.clinic_summary(mart_from_state(after).join(clinics, "clinic_name", "left_semi"))
+        if mart is None:
+            rows = after.join(clinics.withColumnRenamed("clinic_name", "Clinic"), "Clinic", "left_semi")
+            source = mart_from_state(rows)
+        else:
+            source = mart
+        fresh = marts.clinic_summary(source.join(clinics, "clinic_name", "left_semi"))
         kept = current.join(clinics, "clinic_name", "left_anti")
         return self.table.commit(kept.unionByName(fresh), {})

@@ -64,10 +64,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small marker file, or None when absent."""
+    """Contents of a small marker file, or None when absent (read directly, without a job)."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(jpath)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
 
 
 def join_path(*parts: str) -> str:

@@ -105,12 +105,14 @@ def refresh_marts(extract: DataFrame, stream: DataFrame, root: str) -> DataFrame
     mart = MartRefresher(spark, f"{root}/appointments_mart")
     patients = PatientSummaryRefresher(spark, f"{root}/patient_summary")
     clinics = ClinicSummaryRefresher(spark, f"{root}/clinic_summary")
-    for table in (mart, patients, clinics):
-        table.build(state)
+    built = mart.build(state)
+    patients.build(state, built)
+    clinics.build(state, built)
 
     def refresh(before: DataFrame, after: DataFrame, versions: DataFrame) -> None:
-        for table in (mart, patients, clinics):
-            table.refresh(before, after, versions)
+        fresh = mart.refresh(before, after, versions)
+        patients.refresh(before, after, versions, fresh)
+        clinics.refresh(before, after, versions, fresh)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         target.apply(df, [f"stream-{batch_id}"], on_merged=refresh)
