@@ -17,7 +17,7 @@ TARGET_UNTIL = "2016-07-31"
 # Freshness is judged at this instant in the examples.
 FRESHNESS_NOW = "2016-09-01T12:00:00Z"
 # Load dates merged per batch by the incremental jobs.
-DATES_PER_BATCH = 30
+DATES_PER_BATCH = 35
 
 
 def land_raw(batch: DataFrame, zone: str) -> DataFrame:
@@ -109,8 +109,9 @@ def refresh_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for i in range(0, len(pending), DATES_PER_BATCH):
         group = pending[i:i + DATES_PER_BATCH]
         batch = changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in group]))
-        before, after, versions = target.apply(batch, group)
-        summary.refresh(before, after, versions)
+        # The patient mart is refreshed before the state is published, so a stop
+        # in between replays the batch instead of leaving the mart behind.
+        target.apply(batch, group, on_merged=summary.refresh)
     return summary.table.read()
 
 

@@ -65,13 +65,17 @@ class IncrementalAppointments:
         done = self.applied()
         if all(t in done for t in tags):
             return before, before, before.limit(0)
-        versions = ch.change_versions(batch)
-        n_keys = versions.select("AppointmentID").distinct().count()
-        version = self.table.stage(ch.merge_versions(before, versions, n_keys))
-        after = self.table.spark.read.parquet(f"{self.table.root}/v={version}")
-        if on_merged is not None:
-            on_merged(before, after, versions)
-        after = self.table.publish(version, {"applied": sorted(done | set(tags))})
+        # The batch is read several times below; keep it while this merge runs.
+        versions = ch.change_versions(batch).persist()
+        try:
+            n_keys = versions.select("AppointmentID").distinct().count()
+            version = self.table.stage(ch.merge_versions(before, versions, n_keys))
+            after = self.table.spark.read.parquet(f"{self.table.root}/v={version}")
+            if on_merged is not None:
+                on_merged(before, after, versions)
+            after = self.table.publish(version, {"applied": sorted(done | set(tags))})
+        finally:
+            versions.unpersist()
         return before, after, versions
 
     def run(self, extract: DataFrame, changes: DataFrame, dates_per_batch: int | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def deliver(changes: DataFrame, inbox: str) -> str:
     return inbox
 
 
-def change_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 40) -> DataFrame:
+def change_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 60) -> DataFrame:
     """The delivered feed as a stream of micro-batches."""
     return (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(inbox).select(*CHANGE_COLUMNS))
@@ -115,7 +115,11 @@ def refresh_marts(extract: DataFrame, stream: DataFrame, root: str) -> DataFrame
         clinics.refresh(before, after, versions, fresh)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        target.apply(df, [f"stream-{batch_id}"], on_merged=refresh)
+        df.persist()
+        try:
+            target.apply(df, [f"stream-{batch_id}"], on_merged=refresh)
+        finally:
+            df.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
     return mart.table.read()
