@@ -164,3 +164,31 @@ __all__ = [
     "clinic_summary", "date_spine", "latest_patient_attributes", "latest_per_key",
     "lead_time_effect", "no_show_by_lead_time", "patient_summary",
 ]
+
+
+def no_show_by_weekday(appts: DataFrame) -> DataFrame:
+    """No-show rate per ISO weekday and reminder status, walk-ins excluded."""
+    rows = appts.where(~F.col("same_day_appointment"))
+    agg = rows.groupBy("day_of_week", "day_name", "sms_sent").agg(
+        F.count(F.lit(1)).alias("visits"), count_if(F.col("no_show")).alias("no_shows"))
+    return agg.withColumn("no_show_rate_pct", pct_rounded(F.col("no_shows"), F.col("visits"))).orderBy(
+        "day_of_week", "sms_sent")
+
+
+def reminder_effect_by_lead_time(appts: DataFrame) -> DataFrame:
+    """Per flagship bucket: no-show rate with and without a reminder and the difference in points.
+
+    This is the flagship's question in one row per bucket: a negative
+    difference means reminded appointments were missed less often.
+    """
+    rows = appts.where(~F.col("same_day_appointment")).withColumn(
+        "lead_time_bucket", mart_lead_bucket(F.col("lead_time_days")))
+    sms, no_sms = F.col("sms_sent"), ~F.col("sms_sent")
+    agg = rows.groupBy("lead_time_bucket").agg(
+        count_if(sms).alias("sms_visits"), count_if(sms & F.col("no_show")).alias("_sms_ns"),
+        count_if(no_sms).alias("no_sms_visits"), count_if(no_sms & F.col("no_show")).alias("_no_sms_ns"))
+    with_rate = F.try_divide(F.lit(100.0) * F.col("_sms_ns"), F.col("sms_visits").cast("double"))
+    without_rate = F.try_divide(F.lit(100.0) * F.col("_no_sms_ns"), F.col("no_sms_visits").cast("double"))
+    return agg.select("lead_time_bucket", "sms_visits", with_rate.alias("sms_rate_pct"), "no_sms_visits",
+                      without_rate.alias("no_sms_rate_pct"),
+                      (with_rate - without_rate).alias("difference_pp")).orderBy("lead_time_bucket")

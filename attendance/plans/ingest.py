@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attendance.sources.csv_extract import (header_problems, parse_extract_lines, parsed_rows,
                                             quarantined_rows)
+from attendance.sources.csv_extract import quarantine_report as _quarantine_report
 from attendance.sources.storage import table_path, write_table
 from attendance.sources.tables import read_extract_lines
 
@@ -38,3 +39,10 @@ SELECT DISTINCT file_name, 'missing' AS problem, c AS column_name FROM h, src WH
 UNION
 SELECT DISTINCT file_name, 'unexpected', n FROM (SELECT file_name, unnest(names) AS n FROM h)
 WHERE n NOT IN (SELECT c FROM src)"""
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file and reason, the lines ingestion quarantined."""
+    staged = parse_extract_lines(read_extract_lines(spark, data_dir))
+    stored = write_table(staged, table_path(spark, data_dir, "extract_parse"), partition_by=["outcome"])
+    return _quarantine_report(quarantined_rows(stored))

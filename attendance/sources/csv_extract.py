@@ -137,3 +137,10 @@ def parsed_rows(staged: DataFrame) -> DataFrame:
 def quarantined_rows(staged: DataFrame) -> DataFrame:
     """File, line number, reason and text of the lines that did not parse."""
     return staged.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
+
+
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    """Per file and reason: quarantined lines and the first and last line numbers affected."""
+    return quarantined.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no")).orderBy("file_name", "reason")

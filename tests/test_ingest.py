@@ -134,3 +134,12 @@ def test_matches_brute_force_parser(spark, folder):
     staged = parse_extract_lines(spark.read.parquet(f"{root}/extract_lines.parquet")).cache()
     got = [tuple(r) for r in parsed_rows(staged).collect()]
     assert sorted(got, key=_key) == sorted(_brute_force(f"{root}/extract_lines.parquet"), key=_key)
+
+
+def test_quarantine_report_counts_lines_per_file_and_reason(staged):
+    from attendance.sources.csv_extract import quarantine_report
+    got = {(r.file_name, r.reason): r.lines for r in quarantine_report(quarantined_rows(staged)).collect()}
+    assert got[("a.csv", "field_count")] == 2
+    assert got[("a.csv", "unparsable_value")] == 2
+    assert got[("b.csv", "rejected_header")] == 1
+    assert sum(got.values()) == quarantined_rows(staged).count()
