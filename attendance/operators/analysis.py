@@ -196,12 +196,19 @@ def flag_prevalence_by_clinic(patients: DataFrame) -> DataFrame:
 def flag_correlation(patients: DataFrame,
                      cols=("LowIncome", "Hypertension", "Diabetes", "SubstanceUseDisorder",
                            "Disability")) -> DataFrame:
-    """Pearson correlation of every ordered pair of flags, in one aggregation."""
-    pairs = [(a, b) for a in cols for b in cols]
+    """Pearson correlation of every ordered pair of flags, in one aggregation.
+
+    The correlation is symmetric, so each unordered pair is computed once and
+    reported in both orders.
+    """
+    cols = list(cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     agg = patients.agg(*[pearson(F.col(a), F.col(b)).alias(f"{a}__{b}") for a, b in pairs])
+    ordered = [(a, b, f"{a}__{b}" if cols.index(a) <= cols.index(b) else f"{b}__{a}")
+               for a in cols for b in cols]
     return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"{a}__{b}").alias("r"))
-        for a, b in pairs])))
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(name).alias("r"))
+        for a, b, name in ordered])))
 
 
 def burden_distribution(patients: DataFrame) -> DataFrame:

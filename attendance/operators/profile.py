@@ -221,8 +221,9 @@ def histogram(values: DataFrame, column: str, bins: int, count_name: str = "rows
     x = F.col(column).cast("double")
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     vals = values.select(x.alias("x"), w.alias("w")).where(F.col("x").isNotNull() & (F.col("w") > 0))
-    bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    # One scalar subquery returns both bounds, so the values are scanned once for them.
+    bounds = vals.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = hi - lo
     raw_bin = F.floor(F.try_divide(F.col("x") - lo, width) * F.lit(float(bins))) + F.lit(1)
     b = F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
