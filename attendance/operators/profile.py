@@ -14,37 +14,45 @@ from pyspark.sql import functions as F
 from attendance.functions import (clip, count_if, is_fractional, is_midnight, lead_days,
                                   lead_days_round_even, lead_hours, lead_micros, pct, share,
                                   strip_decimal_point)
+from attendance.operators.quantiles import exact_quantiles
 
 
 def _lead_days() -> F.Column:
     return lead_days(F.col("ScheduledDay"), F.col("AppointmentDay"))
 
 
-def describe_numeric(raw: DataFrame, exact: bool = True, accuracy: int = 100_000) -> DataFrame:
+def describe_numeric(raw: DataFrame, distributed: tuple[str, ...] = ("lead_days",)) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of Age, Disability and lead days.
 
-    Exact quartiles interpolate between order statistics; their memory grows
-    with the number of distinct values of a column (not with rows). Pass
-    ``exact=False`` for approximate quartiles on unbounded domains.
+    Quartiles interpolate between order statistics. Columns with small
+    domains use Spark's ``percentile``; those named in ``distributed`` (lead
+    time, whose distinct values grow with the data) use ``exact_quantiles``,
+    which never gathers a column in one task.
     """
     cols = {"Age": F.col("Age").cast("double"), "Disability": F.col("Disability").cast("double"),
             "lead_days": _lead_days()}
     parts = []
+    quartiles = {}
     for name, c in cols.items():
-        q = (F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy))
+        if name in distributed:
+            q = exact_quantiles(raw.select(c.alias("x")), "x", [0.25, 0.5, 0.75])
+            quartiles[name] = q.select(F.array("q0", "q1", "q2")).scalar()
+        else:
+            parts.append(F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{name}_q"))
         parts += [F.count(c).alias(f"{name}_count"), F.avg(c).alias(f"{name}_mean"),
                   F.stddev_samp(c).alias(f"{name}_stddev"), F.min(c).alias(f"{name}_min"),
-                  q.alias(f"{name}_q"), F.max(c).alias(f"{name}_max")]
+                  F.max(c).alias(f"{name}_max")]
     stats = raw.agg(*parts)
+
+    def q(name: str, i: int) -> F.Column:
+        arr = quartiles[name] if name in quartiles else F.col(f"{name}_q")
+        return arr[i].cast("double")
+
     return stats.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col(f"{n}_count").alias("count"),
                  F.col(f"{n}_mean").alias("mean"), F.col(f"{n}_stddev").alias("stddev"),
-                 F.col(f"{n}_min").alias("min"),
-                 F.col(f"{n}_q")[0].cast("double").alias("q25"),
-                 F.col(f"{n}_q")[1].cast("double").alias("q50"),
-                 F.col(f"{n}_q")[2].cast("double").alias("q75"),
-                 F.col(f"{n}_max").alias("max")) for n in cols])))
+                 F.col(f"{n}_min").alias("min"), q(n, 0).alias("q25"), q(n, 1).alias("q50"),
+                 q(n, 2).alias("q75"), F.col(f"{n}_max").alias("max")) for n in cols])))
 
 
 def _stack(raw: DataFrame, columns: list[str]) -> DataFrame:
