@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from attendance.functions import any_changed, count_if, pct
 from attendance.functions.buckets import GAP_EDGES
 from attendance.operators.profile import histogram
+from attendance.operators.ranking import number_rows
 
 DRIFT_ATTRIBUTES = ["Age", "LowIncome", "Hypertension", "Diabetes", "SubstanceUseDisorder", "Disability"]
 TRANSITION_ATTRIBUTES = ["LowIncome", "Hypertension", "Diabetes", "SubstanceUseDisorder", "Disability",
@@ -148,20 +149,15 @@ def transition_gap_summary(pairs: DataFrame) -> DataFrame:
 def busiest_patient_history(raw: DataFrame) -> DataFrame:
     """Every visit of the patient with the most visits (ties: smallest ID), in date order.
 
-    Positions come from per-day offsets (a running count over visit days) plus
-    the rank within the day, so no single window spans all of the patient's visits.
+    Positions come from range-partitioned numbering, so no single window has
+    to hold all of the patient's visits.
     """
     counts = raw.groupBy("PatientId").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("PatientId")).limit(1).select("PatientId")
+    # A one-row broadcast.
     rows = raw.join(F.broadcast(top), "PatientId", "left_semi").select(
-        "PatientId", "AppointmentID", "AppointmentDay", "Clinic", "NoShow",
-        F.to_date("AppointmentDay").alias("_day"))
-    per_day = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per visit day of one patient.
-    w_days = Window.orderBy(F.asc_nulls_last("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("_day", F.coalesce(F.sum("_n").over(w_days), F.lit(0)).alias("_offset"))
-    w_in_day = Window.partitionBy("_day").orderBy("AppointmentDay", "AppointmentID")
-    ranked = rows.withColumn("_rank", F.row_number().over(w_in_day))
-    joined = ranked.join(F.broadcast(offsets), ranked["_day"].eqNullSafe(offsets["_day"]))
-    return joined.select((F.col("_offset") + F.col("_rank")).cast("int").alias("position"), "PatientId",
-                         "AppointmentID", "AppointmentDay", "Clinic", "NoShow").orderBy("position")
+        "PatientId", "AppointmentID", "AppointmentDay", "Clinic", "NoShow")
+    order = [F.col("AppointmentDay").asc_nulls_last(), F.col("AppointmentID").asc()]
+    numbered = number_rows(rows, order)
+    return numbered.select("position", "PatientId", "AppointmentID", "AppointmentDay", "Clinic",
+                           "NoShow").orderBy("position")

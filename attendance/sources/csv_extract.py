@@ -20,6 +20,8 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
+# Up to this many files, the one-row-per-file headers (about 200 bytes each) are broadcast.
+HEADER_BROADCAST_FILES = 100_000
 
 
 def without_cr(line: F.Column) -> F.Column:
@@ -97,7 +99,7 @@ def parse_extract_lines(lines: DataFrame, expected: list[str] = SOURCE_COLUMNS)
     """
     heads = header_names(lines).withColumn("accepted", _accepted(F.col("names"), expected))
     n_files = heads.count()
-    heads_side = F.broadcast(heads) if n_files <= 1_000_000 else heads
+    heads_side = F.broadcast(heads) if n_files <= HEADER_BROADCAST_FILES else heads
     body = lines.where(F.col("line_no") > 1).join(heads_side, "file_name", "left")
     text = without_cr(F.col("line"))
     tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)

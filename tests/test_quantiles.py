@@ -26,3 +26,12 @@ def test_matches_numpy(spark, values):
 def test_empty_gives_null(spark):
     df = spark.createDataFrame([], "x double")
     assert exact_quantiles(df, "x", [0.5]).first()[0] is None
+
+
+def test_number_rows_is_a_dense_global_order(spark):
+    from pyspark.sql import functions as F
+
+    from attendance.operators.ranking import number_rows
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"))
+    got = [tuple(r) for r in number_rows(df, [F.col("k").asc()], partitions=6).orderBy("position").collect()]
+    assert got == [(k, k + 1) for k in range(5000)]
