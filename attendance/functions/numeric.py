@@ -22,7 +22,7 @@ def round_half_away(x: Column, places: int) -> Column:
 
 
 def round_half_even(x: Column, places: int) -> Column:
-    """Round a double to ``places`` decimals, halves to even (pandas ``round``)."""
+    """Round a double to ``places`` decimals, halves to even (as NumPy's ``rint`` does)."""
     scale = float(10 ** places)
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
