@@ -49,17 +49,6 @@ def edge_bucket(x: Column, edges: list[float], labels: list[str]) -> Column:
     return expr
 
 
-def edge_bucket_position(x: Column, edges: list[float]) -> Column:
-    """1-based position of the right-closed bucket holding ``x``."""
-    expr = None
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        cond = x > F.lit(lo)
-        if hi != float("inf"):
-            cond = cond & (x <= F.lit(hi))
-        expr = F.when(cond, i) if expr is None else expr.when(cond, i)
-    return expr
-
-
 def age_band(age: Column) -> Column:
     """Age bands 0-17, 18-39, 40-64, 65+ (negative ages get none)."""
     expr = F.when(age < 0, F.lit(None).cast("string"))

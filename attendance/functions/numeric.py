@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def idiv(a: Column, b: Column | int) -> Column:
-    """Integral division of longs, truncating toward zero (SQL ``div``)."""
-    return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
-
-
 def round_half_away(x: Column, places: int) -> Column:
     """Round a double to ``places`` decimals, halves away from zero (SQL ``ROUND``).
 

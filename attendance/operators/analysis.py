@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendance.functions import (count_if, edge_bucket, lead_days, lead_days_round_even,
-                                  lead_hours, pct, pearson, round_half_even)
+                                  lead_hours, pct, pearson, recode, round_half_even)
 from attendance.functions.buckets import (PROFILE_EDGES, PROFILE_LABELS, REMINDER_EDGES,
                                           REMINDER_LABELS)
 
@@ -131,14 +131,17 @@ def sms_effect_by_lead_bucket(raw: DataFrame) -> DataFrame:
                       pct(F.sum("no_shows").over(w), F.sum("visits").over(w)).alias("pooled_rate_pct"))
 
 
+# Display labels of the reminder code.
+SMS_LABELS = {0: "No SMS", 1: "SMS"}
+
+
 def sms_by_outcome_crosstab(raw: DataFrame) -> DataFrame:
     """Among negative-lead rows: outcome percentages per SMS status, plus a total row."""
     neg = raw.where(F.col("AppointmentDay") < F.col("ScheduledDay"))
     agg = neg.rollup("SMSReminder").agg(
         F.count(F.lit(1)).alias("rows"), count_if(F.col("NoShow") == "No").alias("_show"),
         count_if(no_show()).alias("_ns"), F.grouping("SMSReminder").alias("_total"))
-    label = (F.when(F.col("_total") == 1, "Total").when(F.col("SMSReminder") == 0, "No SMS")
-             .when(F.col("SMSReminder") == 1, "SMS"))
+    label = F.when(F.col("_total") == 1, "Total").otherwise(recode(F.col("SMSReminder"), SMS_LABELS))
     return agg.select(label.alias("sms_label"), "rows",
                       pct(F.col("_show"), F.col("rows")).alias("pct_show"),
                       pct(F.col("_ns"), F.col("rows")).alias("pct_no_show"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from attendance.session import warehouse_dir
@@ -76,7 +74,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
