@@ -112,6 +112,8 @@ def refresh_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         # The patient mart is refreshed before the state is published, so a stop
         # in between replays the batch instead of leaving the mart behind.
         target.apply(batch, group, on_merged=summary.refresh)
+    target.table.drop_superseded()
+    summary.table.drop_superseded()
     return summary.table.read()
 
 

@@ -89,6 +89,7 @@ class IncrementalAppointments:
             group = pending[i:i + step]
             batch = changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in group]))
             self.apply(batch, group)
+        self.table.drop_superseded()
         return ch.current_appointments(self.state())
 
 

@@ -21,6 +21,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: list[int] = []
 
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
@@ -61,6 +62,7 @@ class SnapshotTable:
         taken = {int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("v=")}
         while version in taken:
             version += 1
+        self.made.append(version)
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
         return version
 
@@ -69,6 +71,25 @@ class SnapshotTable:
         write_text(self.spark, f"{self._commit_dir()}/{version}.json", json.dumps(record))
         return self.read(version)
 
+    def drop_superseded(self) -> None:
+        """Remove the versions this object wrote that a newer published version replaced.
+
+        Only versions staged by this object in this run are removed, so a copy
+        made by an earlier run, or by another writer, is never touched.
+        """
+        latest = self.latest()
+        if latest is None:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for version in [v for v in self.made if v < latest[0]]:
+            for path in (f"{self._commit_dir()}/{version}.json", f"{self.root}/v={version}"):
+                jpath = jvm.org.apache.hadoop.fs.Path(path)
+                fs = jpath.getFileSystem(conf)
+                if fs.exists(jpath):
+                    fs.delete(jpath, True)
+            self.made.remove(version)
+
     def commit(self, df: DataFrame, record: dict) -> DataFrame:
         """Write ``df`` as the next version and publish it; return it read back."""
         return self.publish(self.stage(df), record)

@@ -122,4 +122,6 @@ def refresh_marts(extract: DataFrame, stream: DataFrame, root: str) -> DataFrame
             df.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
+    for table in (target.table, mart.table, patients.table, clinics.table):
+        table.drop_superseded()
     return mart.table.read()

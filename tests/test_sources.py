@@ -61,3 +61,16 @@ def test_repartitioning_changes_nothing(spark, sf_small):
     b = marts.patient_summary(marts.appointments(flagged_appointments(stage(raw.coalesce(1))), spine,
                                                  marts.calendar_days()))
     assert _rows(a, "patient_id") == _rows(b, "patient_id")
+
+
+def test_superseded_versions_of_this_run_are_removed(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="attendance-expire-"), "t")
+    earlier = SnapshotTable(spark, root)
+    earlier.commit(spark.range(1), {})
+    table = SnapshotTable(spark, root)
+    for n in (2, 3, 4):
+        table.commit(spark.range(n), {})
+    table.drop_superseded()
+    # The version an earlier run wrote stays; of this run's, only the newest stays.
+    assert table.versions() == [1, 4]
+    assert table.read().count() == 4 and table.read(1).count() == 1
