@@ -25,9 +25,11 @@ def land_raw(batch: DataFrame, zone: str) -> DataFrame:
 
     Only the load dates present in the batch are replaced (dynamic partition
     overwrite), so landing the same batch again leaves the zone as it was and
-    other load dates are never touched.
+    other load dates are never touched. The rebalance hint groups rows by load
+    date for few files per folder, while adaptive execution splits a load date
+    that holds a large share of the rows across several writers.
     """
-    (batch.select(*CHANGE_COLUMNS).repartition("load_date").write.mode("overwrite")
+    (batch.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(zone))
     return read_zone(batch.sparkSession, zone)
 

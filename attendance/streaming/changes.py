@@ -22,7 +22,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def deliver(changes: DataFrame, inbox: str) -> str:
     """Deliver the feed as files, one folder per load date, unless already delivered."""
     if not path_exists(changes.sparkSession, inbox):
-        (changes.select(*CHANGE_COLUMNS).repartition("load_date").write
+        (changes.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write
          .partitionBy("load_date").parquet(inbox))
     return inbox
 
