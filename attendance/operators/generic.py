@@ -1,0 +1,47 @@
+"""Small reusable DataFrame steps shared by the analyses."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def cohort_split(df: DataFrame, key: str, predicate: Column) -> tuple[DataFrame, DataFrame]:
+    """(rows of keys that ever match ``predicate``, rows of all other keys).
+
+    The matching keys are found by an aggregation and applied with semi and
+    anti joins, so every row of a key lands on the same side.
+    """
+    ever = df.where(predicate).select(key).distinct()
+    return df.join(ever, key, "left_semi"), df.join(ever, key, "left_anti")
+
+
+def filter_by_group_size(df: DataFrame, key: str, lo: int, hi: int | None = None) -> DataFrame:
+    """Rows of keys with between ``lo`` and ``hi`` rows (no upper bound when ``hi`` is None).
+
+    Group sizes come from a map-side-combined count, not a window, so a key
+    with very many rows is never held in one task.
+    """
+    n = F.col("_n")
+    keep = n >= lo if hi is None else n.between(lo, hi)
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(keep).select(key)
+    return df.join(sizes, key, "left_semi")
+
+
+def align_to_labels(df: DataFrame, column: str, labels: list[str], fill: dict | None = None) -> DataFrame:
+    """One row per label in the given order (``position`` 1…n); labels absent from ``df`` get NULLs.
+
+    ``df`` holds at most one row per label (an aggregate), and the label list
+    is a fixed parameter, so the label side is a bounded broadcast.
+    """
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(i + 1, label) for i, label in enumerate(labels)],
+                                 f"position int, {column} string")
+    out = grid.join(F.broadcast(df), column, "left").orderBy("position")
+    return out.fillna(fill) if fill else out
+
+
+def share_of_total(df: DataFrame, measure: str, name: str = "pct") -> DataFrame:
+    """Each row's percentage of the column total, the total coming from a scalar subquery."""
+    total = df.agg(F.sum(measure)).scalar()
+    return df.withColumn(name, F.try_divide(F.lit(100.0) * F.col(measure), total.cast("double")))

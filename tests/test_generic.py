@@ -1,0 +1,34 @@
+"""Generic steps on small built inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from attendance.operators.generic import align_to_labels, cohort_split, filter_by_group_size, share_of_total
+
+
+def _frame(spark):
+    rows = [(1, 0), (1, 5), (2, 7), (3, 0), (3, 1), (3, 2), (4, None)]
+    return spark.createDataFrame(rows, "pid int, age int")
+
+
+def test_cohort_split_keeps_whole_patients(spark):
+    cohort, rest = cohort_split(_frame(spark), "pid", F.col("age") == 0)
+    assert sorted(r.pid for r in cohort.collect()) == [1, 1, 3, 3, 3]
+    assert sorted(r.pid for r in rest.collect()) == [2, 4]
+
+
+def test_filter_by_group_size(spark):
+    assert sorted(r.pid for r in filter_by_group_size(_frame(spark), "pid", 2, 2).collect()) == [1, 1]
+    assert sorted({r.pid for r in filter_by_group_size(_frame(spark), "pid", 3).collect()}) == [3]
+
+
+def test_align_to_labels_fills_missing(spark):
+    counts = spark.createDataFrame([("b", 4), ("c", 1)], "label string, n bigint")
+    got = [tuple(r) for r in align_to_labels(counts, "label", ["a", "b", "c"], {"n": 0}).collect()]
+    assert got == [("a", 1, 0), ("b", 2, 4), ("c", 3, 1)]
+
+
+def test_share_of_total(spark):
+    df = spark.createDataFrame([("x", 1), ("y", 3)], "k string, n bigint")
+    assert {r.k: r.pct for r in share_of_total(df, "n").collect()} == {"x": 25.0, "y": 75.0}
