@@ -94,11 +94,16 @@ class IncrementalAppointments:
 
 
 def touched_patients(before: DataFrame, after: DataFrame, versions: DataFrame) -> DataFrame:
-    """Repaired patient IDs of every touched appointment, before and after the batch."""
+    """Repaired patient IDs a batch may have changed: those of the touched appointments'
+    old rows and those named by the batch's own versions.
+
+    A late version that lost to a newer one adds a patient whose rows did not
+    change; recomputing such a patient gives the same row, so the superset is
+    harmless and spares a scan of the new state.
+    """
     keys = versions.select("AppointmentID").distinct()
-    old = before.join(keys, "AppointmentID", "left_semi")
-    new = after.join(keys, "AppointmentID", "left_semi")
-    ids = old.select("PatientId").unionByName(new.select("PatientId"))
+    old = before.join(keys, "AppointmentID", "left_semi").select("PatientId")
+    ids = old.unionByName(versions.select("PatientId"))
     return ids.select(repair_patient_id(F.col("PatientId")).alias("patient_id")).distinct()
 
 
