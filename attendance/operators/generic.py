@@ -31,13 +31,13 @@ def filter_by_group_size(df: DataFrame, key: str, lo: int, hi: int | None = None
 def align_to_labels(df: DataFrame, column: str, labels: list[str], fill: dict | None = None) -> DataFrame:
     """One row per label in the given order (``position`` 1…n); labels absent from ``df`` get NULLs.
 
-    ``df`` holds at most one row per label (an aggregate), and the label list
-    is a fixed parameter, so the label side is a bounded broadcast.
+    ``df`` is expected to be an aggregate with one row per label. No broadcast
+    is forced: adaptive execution chooses the join from the sizes it sees.
     """
     spark = df.sparkSession
     grid = spark.createDataFrame([(i + 1, label) for i, label in enumerate(labels)],
                                  f"position int, {column} string")
-    out = grid.join(F.broadcast(df), column, "left").orderBy("position")
+    out = grid.join(df, column, "left").orderBy("position")
     return out.fillna(fill) if fill else out
 
 
