@@ -63,3 +63,23 @@ def test_rerunning_the_build_gives_the_same_tables(spark, sf_small):
     second = sorted(tuple(r) for r in pipeline.full_refresh_build(spark, sf_small).collect())
     mart_b = sorted(tuple(r) for r in pipeline.patient_summary(spark, sf_small).collect())
     assert first == second and mart_a == mart_b
+
+
+def test_build_stops_before_downstream_models_when_staging_fails(spark, sf_small):
+    import os
+    import tempfile
+
+    from attendance.sources.storage import path_exists, table_path
+    folder = tempfile.mkdtemp(prefix="attendance-badinput-")
+    raw = read_extract(spark, sf_small)
+    # One outcome value that cannot be cast, made up for this test.
+    bad = raw.withColumn("NoShow", F.when(F.col("AppointmentID") == raw.agg(F.min("AppointmentID")).first()[0],
+                                          F.lit("Maybe")).otherwise(F.col("NoShow")))
+    bad.write.parquet(os.path.join(folder, "appointment_extract.parquet"))
+    try:
+        pipeline.full_refresh_build(spark, folder)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert not path_exists(spark, table_path(spark, folder, "appointments_mart"))
