@@ -192,3 +192,17 @@ def reminder_effect_by_lead_time(appts: DataFrame) -> DataFrame:
     return agg.select("lead_time_bucket", "sms_visits", with_rate.alias("sms_rate_pct"), "no_sms_visits",
                       without_rate.alias("no_sms_rate_pct"),
                       (with_rate - without_rate).alias("difference_pp")).orderBy("lead_time_bucket")
+
+
+def repeat_no_show_patients(appts: DataFrame, min_no_shows: int = 2) -> DataFrame:
+    """Patients with at least ``min_no_shows`` missed visits, for reminder outreach.
+
+    Per patient: visits, no-shows, rate, whether the latest visit (latest
+    appointment, then greatest ID) was missed, and its date; one aggregation.
+    """
+    latest = F.max_by(F.struct("no_show", "appointment_at"), F.struct("appointment_at", "appointment_id"))
+    agg = appts.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("visits"), count_if(F.col("no_show")).alias("no_shows"), latest.alias("_l"))
+    return agg.where(F.col("no_shows") >= min_no_shows).select(
+        "patient_id", "visits", "no_shows", pct_rounded(F.col("no_shows"), F.col("visits")).alias("no_show_rate_pct"),
+        F.col("_l.no_show").alias("last_visit_missed"), F.to_date("_l.appointment_at").alias("last_visit_date"))
