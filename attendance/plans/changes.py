@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
-from attendance.plans.incremental import (IncrementalAppointments, PatientSummaryRefresher)
+from attendance.plans.incremental import (IncrementalAppointments, PatientSummaryRefresher, batches_of,
+                                          load_dates)
 from attendance.plans.sql import MART_CTE
 from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
 from attendance.sources.storage import table_path, write_table
@@ -105,15 +105,17 @@ def refresh_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     target = IncrementalAppointments(spark, f"{root}/appointments_state")
     summary = PatientSummaryRefresher(spark, f"{root}/patient_summary")
     changes = read_changes(spark, data_dir)
-    summary.build(target.load(read_extract(spark, data_dir)))
-    done = target.applied()
-    pending = sorted(str(r[0]) for r in changes.select("load_date").distinct().collect() if str(r[0]) not in done)
-    for i in range(0, len(pending), DATES_PER_BATCH):
-        group = pending[i:i + DATES_PER_BATCH]
-        batch = changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in group]))
+    groups = batches_of(target.pending(changes), DATES_PER_BATCH)
+    if target.table.latest() is None and groups:
+        first = groups.pop(0)
+        state = target.load(read_extract(spark, data_dir), load_dates(changes, first), first)
+    else:
+        state = target.load(read_extract(spark, data_dir))
+    summary.build(state)
+    for group in groups:
         # The patient mart is refreshed before the state is published, so a stop
         # in between replays the batch instead of leaving the mart behind.
-        target.apply(batch, group, on_merged=summary.refresh)
+        target.apply(load_dates(changes, group), group, on_merged=summary.refresh)
     target.table.drop_superseded()
     summary.table.drop_superseded()
     return summary.table.read()

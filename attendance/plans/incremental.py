@@ -45,11 +45,19 @@ class IncrementalAppointments:
         latest = self.table.latest()
         return set(latest[1].get("applied", [])) if latest else set()
 
-    def load(self, extract: DataFrame) -> DataFrame:
-        """Full load of an empty target from the extract."""
+    def load(self, extract: DataFrame, batch: DataFrame | None = None, tags: list[str] | None = None
+             ) -> DataFrame:
+        """Full load of an empty target from the extract, folding in a first batch if given."""
         if self.table.latest() is not None:
             return self.state()
-        return self.table.commit(ch.extract_versions(extract), {"applied": []})
+        if batch is None:
+            return self.table.commit(ch.extract_versions(extract), {"applied": []})
+        return self.table.commit(ch.rebuild_state(extract, batch), {"applied": sorted(tags or [])})
+
+    def pending(self, changes: DataFrame) -> list[str]:
+        """Load dates of ``changes`` not merged yet, in order (one row per day reaches the driver)."""
+        done = self.applied()
+        return sorted(str(r[0]) for r in changes.select("load_date").distinct().collect() if str(r[0]) not in done)
 
     def apply(self, batch: DataFrame, tags: list[str], on_merged=None
               ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -79,20 +87,33 @@ class IncrementalAppointments:
         return before, after, versions
 
     def run(self, extract: DataFrame, changes: DataFrame, dates_per_batch: int | None = None) -> DataFrame:
-        """Full load when empty, then every pending load date in order; returns the current table."""
-        self.load(extract)
-        done = self.applied()
-        pending = sorted(str(r[0]) for r in changes.select("load_date").distinct().collect()
-                         if str(r[0]) not in done)
-        step = dates_per_batch or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            group = pending[i:i + step]
-            batch = changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in group]))
-            self.apply(batch, group)
+        """Full load when empty, then every pending load date in order; returns the current table.
+
+        The full load of an empty target takes in the first batch of load dates.
+        """
+        groups = batches_of(self.pending(changes), dates_per_batch)
+        if self.table.latest() is None and groups:
+            first = groups.pop(0)
+            self.load(extract, load_dates(changes, first), first)
+        else:
+            self.load(extract)
+        for group in groups:
+            self.apply(load_dates(changes, group), group)
         self.table.drop_superseded()
         return ch.current_appointments(self.state())
 
 
+def batches_of(dates: list[str], size: int | None) -> list[list[str]]:
+    """Consecutive groups of at most ``size`` load dates (all in one group when None)."""
+    step = size or max(len(dates), 1)
+    return [dates[i:i + step] for i in range(0, len(dates), step)]
+
+
+def load_dates(changes: DataFrame, dates: list[str]) -> DataFrame:
+    """The events landed on the given load dates."""
+    return changes.where(F.col("load_date").isin([F.lit(d).cast("date") for d in dates]))
+
+
 def touched_patients(before: DataFrame, after: DataFrame, versions: DataFrame) -> DataFrame:
     """Repaired patient IDs a batch may have changed: those of the touched appointments'
     old rows and those named by the batch's own versions.
