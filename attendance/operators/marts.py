@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attendance.functions import (calendar_columns, count_if, mart_lead_bucket, pct_rounded,
                                   round_half_away)
-from attendance.schemas import CALENDAR_COLUMNS, CONDITIONS, MART_COLUMNS, PATIENT_ATTRIBUTES
+from attendance.schemas import CALENDAR_COLUMNS, MART_COLUMNS, PATIENT_ATTRIBUTES
 
 CALENDAR_START = "2015-01-01"
 CALENDAR_END = "2030-01-01"
@@ -159,13 +159,6 @@ def lead_time_effect(appts: DataFrame) -> DataFrame:
     ).orderBy("lead_time_bucket")
 
 
-__all__ = [
-    "CALENDAR_END", "CALENDAR_START", "CONDITIONS", "appointments", "calendar_days", "clean_rows",
-    "clinic_summary", "date_spine", "latest_patient_attributes", "latest_per_key",
-    "lead_time_effect", "no_show_by_lead_time", "patient_summary",
-]
-
-
 def no_show_by_weekday(appts: DataFrame) -> DataFrame:
     """No-show rate per ISO weekday and reminder status, walk-ins excluded."""
     rows = appts.where(~F.col("same_day_appointment"))
