@@ -1,4 +1,4 @@
-"""The modelled pipeline: staging, audit layer, calendar, marts and the flagship.
+"""The models: staging, audit layer, calendar, marts and the flagship analysis.
 
 Each job takes a session and the folder holding the input tables and
 returns a DataFrame. Stored models are written whole under the session's

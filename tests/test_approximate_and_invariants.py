@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from attendance.plans import analysis, common, pipeline, profiling
+from attendance.plans import analysis, common, models, profiling
 from attendance.sources.tables import read_extract
 
 
@@ -44,24 +44,24 @@ def test_approx_quartiles_within_one_percent_of_rank(spark, sf_mid):
 
 
 def test_full_build_counts_reconcile(spark, odd_dir):
-    counts = {r.model: r.row_count for r in pipeline.full_refresh_build(spark, odd_dir).collect()}
+    counts = {r.model: r.row_count for r in models.full_refresh_build(spark, odd_dir).collect()}
     raw = read_extract(spark, odd_dir).count()
     assert counts["stage_appointments"] == counts["flagged_appointments"] == raw
     reasons = {r.reason: r.rows for r in profiling.reconcile_layer_counts(spark, odd_dir).collect()}
     assert sum(reasons.values()) == raw
     assert reasons["kept"] == counts["appointments_mart"]
     assert counts["date_spine"] == 5480
-    summary = pipeline.clinic_summary(spark, odd_dir).agg(F.sum("total_appointments")).first()[0]
+    summary = models.clinic_summary(spark, odd_dir).agg(F.sum("total_appointments")).first()[0]
     assert summary == counts["appointments_mart"]
-    tests = pipeline.model_data_tests(spark, odd_dir).collect()
+    tests = models.model_data_tests(spark, odd_dir).collect()
     assert len(tests) == 20
 
 
 def test_rerunning_the_build_gives_the_same_tables(spark, sf_small):
-    first = sorted(tuple(r) for r in pipeline.full_refresh_build(spark, sf_small).collect())
-    mart_a = sorted(tuple(r) for r in pipeline.patient_summary(spark, sf_small).collect())
-    second = sorted(tuple(r) for r in pipeline.full_refresh_build(spark, sf_small).collect())
-    mart_b = sorted(tuple(r) for r in pipeline.patient_summary(spark, sf_small).collect())
+    first = sorted(tuple(r) for r in models.full_refresh_build(spark, sf_small).collect())
+    mart_a = sorted(tuple(r) for r in models.patient_summary(spark, sf_small).collect())
+    second = sorted(tuple(r) for r in models.full_refresh_build(spark, sf_small).collect())
+    mart_b = sorted(tuple(r) for r in models.patient_summary(spark, sf_small).collect())
     assert first == second and mart_a == mart_b
 
 
@@ -77,7 +77,7 @@ def test_build_stops_before_downstream_models_when_staging_fails(spark, sf_small
                                           F.lit("Maybe")).otherwise(F.col("NoShow")))
     bad.write.parquet(os.path.join(folder, "appointment_extract.parquet"))
     try:
-        pipeline.full_refresh_build(spark, folder)
+        models.full_refresh_build(spark, folder)
         raised = False
     except Exception:
         raised = True

@@ -1,4 +1,4 @@
-"""The pipeline on ten hand-worked appointments."""
+"""The models on ten hand-worked appointments."""
 
 from __future__ import annotations
 

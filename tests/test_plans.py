@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from attendance.plans import analysis, common, pipeline, profiling
+from attendance.plans import analysis, common, models, profiling
 
 
 def _plan(df) -> str:
@@ -36,7 +36,7 @@ def test_no_python_evaluation_in_plans(spark, sf_small, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "CartesianProduct" not in plan
 
 
-def test_pipeline_jobs_stay_in_the_jvm(spark, sf_small):
-    for job in (pipeline.flagged_appointments, pipeline.lead_time_effect, pipeline.latest_patient_attributes):
+def test_model_jobs_stay_in_the_jvm(spark, sf_small):
+    for job in (models.flagged_appointments, models.lead_time_effect, models.latest_patient_attributes):
         plan = _plan(job(spark, sf_small))
         assert "EvalPython" not in plan

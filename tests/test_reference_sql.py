@@ -11,10 +11,10 @@ import inspect
 
 import pytest
 
-from attendance.plans import analysis, changes, ingest, pipeline, profiling, streams
+from attendance.plans import analysis, changes, ingest, models, profiling, streams
 from tests.compare import assert_same, duck
 
-MODULES = [pipeline, profiling, analysis, changes, ingest, streams]
+MODULES = [models, profiling, analysis, changes, ingest, streams]
 
 
 def _pairs():
