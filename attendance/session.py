@@ -51,9 +51,9 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="attendance-")
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="attendance-"))
+    # Spark adds a sub-folder of its own; report that one on every call.
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def dataset_tag(data_dir: str) -> str:
