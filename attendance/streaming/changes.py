@@ -20,9 +20,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def deliver(changes: DataFrame, inbox: str) -> str:
-    """Deliver the feed as files, one folder per load date, unless already delivered."""
-    if not path_exists(changes.sparkSession, inbox):
-        (changes.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write
+    """Deliver the feed as files, one folder per load date, unless a delivery already completed.
+
+    A delivery counts as complete once Spark's ``_SUCCESS`` marker exists; an
+    interrupted one is written again.
+    """
+    if not path_exists(changes.sparkSession, f"{inbox}/_SUCCESS"):
+        (changes.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write.mode("overwrite")
          .partitionBy("load_date").parquet(inbox))
     return inbox
 
@@ -47,9 +51,9 @@ def _read_others(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
 def ingest(stream: DataFrame, root: str) -> DataFrame:
     """Archive every delivered event and keep a table with one row per event_id.
 
-    Per micro-batch: all rows go to ``archive/batch=<id>``; rows whose
-    event_id is new (absent from earlier batches and repeated in none) go to
-    ``events/batch=<id>``. Late events are always kept.
+    Per micro-batch: all rows go to ``archive/batch=<id>``; one row for each
+    event_id that no earlier batch holds goes to ``events/batch=<id>``. Late
+    events are always kept.
     """
     spark = stream.sparkSession
 
