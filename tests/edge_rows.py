@@ -11,8 +11,9 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# Ten appointments covering walk-ins, bucket edges, fractional IDs, ties,
-# a backdated booking, invalid and missing ages and a date past the calendar.
+# Ten appointments, made up for the tests, covering walk-ins, bucket edges,
+# fractional IDs, ties, a backdated booking, invalid and missing ages and a
+# date past the calendar.
 EDGE_ROWS = [
     (1, 1001.0, "North", "F", 30, 0, 0, 0, 0, 0, 0, ts("2016-05-02 09:00"), ts("2016-05-02 00:00"), "No"),
     (2, 1001.0, "North", "F", 30, 0, 0, 0, 0, 0, 1, ts("2016-05-02 12:00"), ts("2016-05-09 00:00"), "Yes"),

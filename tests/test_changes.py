@@ -57,6 +57,7 @@ def test_stopped_run_resumes(spark, sf_small):
 
 
 def _event(event_id, appt, updated, deleted=False, no_show="No", etype="update"):
+    """A change event made up for the test."""
     t = dt.datetime.fromisoformat(updated)
     return (event_id, etype, appt, 1001.0, "North", "F", 30, 0, 0, 0, 0, 0, 1,
             dt.datetime(2016, 5, 1), dt.datetime(2016, 6, 1), no_show,

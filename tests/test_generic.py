@@ -8,6 +8,7 @@ from attendance.operators.generic import align_to_labels, cohort_split, filter_b
 
 
 def _frame(spark):
+    """Patients and ages made up for the test."""
     rows = [(1, 0), (1, 5), (2, 7), (3, 0), (3, 1), (3, 2), (4, None)]
     return spark.createDataFrame(rows, "pid int, age int")
 
