@@ -17,6 +17,7 @@ from attendance.operators.cleanse import flagged_appointments as flag_rows
 from attendance.operators.cleanse import stage
 from attendance.plans import common
 from attendance.plans.sql import FLAGGED_CTE, MART_BUCKET_SQL, MART_CTE, STAGED_CTE
+from attendance.schemas import MART_COLUMNS
 from attendance.sources.storage import publish_view, table_path, write_table
 from attendance.sources.tables import read_extract
 
@@ -37,9 +38,20 @@ def flagged_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAGGED_APPOINTMENTS_SQL = f"WITH {FLAGGED_CTE} SELECT * FROM flg"
 
 
+def store_mart(mart: DataFrame, path: str) -> DataFrame:
+    """Write the mart whole, partitioned by year and month, and return it in column order.
+
+    Dashboards filter by month, so reads prune partitions. The rebalance hint
+    groups rows by month for few files per folder while adaptive execution
+    splits a month that holds a large share of the rows.
+    """
+    stored = write_table(mart.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
+    return stored.select(*MART_COLUMNS)
+
+
 def appointments_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide appointment mart, written whole."""
-    return write_table(common.mart(spark, data_dir), table_path(spark, data_dir, "appointments_mart"))
+    return store_mart(common.mart(spark, data_dir), table_path(spark, data_dir, "appointments_mart"))
 
 
 APPOINTMENTS_MART_SQL = f"WITH {MART_CTE} SELECT * FROM mart"
@@ -154,8 +166,8 @@ def build_all(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame],
     flg = publish_view(flag_rows(stg), "flagged_appointments")
     counts["flagged_appointments"] = counts["stage_appointments"]  # the audit layer drops no row
     spine = write_table(marts.date_spine(spark), table_path(spark, data_dir, "date_spine"))
-    mart = write_table(marts.appointments(flg, spine, marts.calendar_days()),
-                       table_path(spark, data_dir, "appointments_mart"))
+    mart = store_mart(marts.appointments(flg, spine, marts.calendar_days()),
+                      table_path(spark, data_dir, "appointments_mart"))
     built = {"stage_appointments": stg, "flagged_appointments": flg, "date_spine": spine,
              "appointments_mart": mart}
     built["patient_summary"] = write_table(marts.patient_summary(mart),
