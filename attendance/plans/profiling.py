@@ -17,11 +17,30 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_audit(read_extract(spark, data_dir))
 
 
+# The loaded table's columns in order, with their Spark type names.
+LOADED_COLUMNS = [
+    ("AppointmentID", "bigint"), ("PatientId", "double"), ("Clinic", "string"), ("Gender", "string"),
+    ("Age", "int"), ("LowIncome", "int"), ("Hypertension", "int"), ("Diabetes", "int"),
+    ("SubstanceUseDisorder", "int"), ("Disability", "int"), ("SMSReminder", "int"),
+    ("ScheduledDay", "timestamp"), ("AppointmentDay", "timestamp"), ("NoShow", "string"),
+]
+
+LOAD_AUDIT_SQL = "SELECT position, column_name, data_type, (SELECT count(*) FROM appointment_extract) AS row_count " \
+    "FROM (VALUES " + ", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(LOADED_COLUMNS)) + \
+    ") t(position, column_name, data_type)"
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per raw column."""
     return checks.null_counts(read_extract(spark, data_dir))
 
 
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) "
+    + (f"+ coalesce(count_if(isnan({c})), 0) " if t == "double" else "")
+    + "AS null_count FROM appointment_extract" for c, t in LOADED_COLUMNS)
+
+
 def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted-range and accepted-set tests on key raw columns."""
     return checks.range_checks(read_extract(spark, data_dir))
