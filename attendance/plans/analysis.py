@@ -333,6 +333,24 @@ def transition_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.transition_gap_summary(sequences.visit_transitions(read_extract(spark, data_dir)))
 
 
+TRANSITION_GAP_SUMMARY_SQL = f"""WITH t AS ({VISIT_TRANSITIONS_SQL}),
+m AS (SELECT pattern, max(gap_days) AS max_gap FROM t GROUP BY pattern),
+e AS (SELECT t.pattern, t.gap_days, t.any_change, m.max_gap, [30, 60, 90, 120, 180, 365, m.max_gap + 1] AS edges
+      FROM t JOIN m USING (pattern)),
+b AS (SELECT *, list_max(list_filter(edges, lambda x: x < gap_days)) AS lo,
+             list_min(list_filter(edges, lambda x: x >= gap_days)) AS hi FROM e),
+l AS (SELECT pattern, max_gap, any_change,
+             CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN CAST(lo + 1 AS VARCHAR) || '–' || CAST(hi AS VARCHAR) || 'd' END
+               AS bucket FROM b)
+SELECT pattern, bucket, count(*) AS pairs, count(*) FILTER (WHERE any_change) AS changed_pairs,
+       100.0 * count(*) FILTER (WHERE any_change) / count(*) AS pct_changed, CAST(max_gap AS INTEGER) AS max_gap
+FROM l GROUP BY pattern, bucket, max_gap
+UNION ALL
+SELECT pattern, 'all', count(*), count(*) FILTER (WHERE any_change), 100.0 * count(*) FILTER (WHERE any_change) / count(*),
+       CAST(max_gap AS INTEGER)
+FROM l GROUP BY pattern, max_gap"""
+
+
 def lead_time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-show rate per flagship bucket without the reminder split."""
     from attendance.operators import marts
