@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendance.operators import marts
-from attendance.operators.checks import data_tests
+from attendance.operators.checks import DECLARED_TESTS, data_tests
 from attendance.operators.cleanse import flagged_appointments as flag_rows
 from attendance.operators.cleanse import stage
 from attendance.plans import common
@@ -193,6 +193,37 @@ def full_refresh_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Each model as a relation over the common table expressions of the reference SQL.
+MODEL_RELATIONS_SQL = {
+    "stage_appointments": "stg",
+    "flagged_appointments": "flg",
+    "date_spine": "spine",
+    "appointments_mart": "mart",
+    "patient_summary": "(SELECT patient_id FROM mart GROUP BY patient_id)",
+    "clinic_summary": "(SELECT clinic_name FROM mart GROUP BY clinic_name)",
+    "no_show_by_lead_time": f"(SELECT {MART_BUCKET_SQL}, sms_sent FROM mart WHERE NOT same_day_appointment GROUP BY ALL)",
+}
+
+FULL_REFRESH_BUILD_SQL = f"WITH {MART_CTE}\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS model, '{kind}' AS materialization, (SELECT count(*) FROM {MODEL_RELATIONS_SQL[name]}) AS row_count"
+    for name, kind in MODEL_ORDER)
+
+
+def _data_test_sql(relation: str, column: str, test: str) -> str:
+    rel = MODEL_RELATIONS_SQL[relation]
+    if test == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {column} FROM {rel} WHERE {column} IS NOT NULL "
+                    f"GROUP BY {column} HAVING count(*) > 1))")
+    else:
+        failures = f"(SELECT count(*) FROM {rel} WHERE {column} IS NULL)"
+    return f"SELECT '{relation}' AS relation, '{column}' AS column_name, '{test}' AS test, {failures} AS failures"
+
+
+MODEL_DATA_TESTS_SQL = f"WITH {MART_CTE}\nSELECT *, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status FROM (\n" + \
+    "\nUNION ALL ".join(_data_test_sql(rel, col, test) for rel, (key, not_null) in DECLARED_TESTS.items()
+                        for col, test in [(key, "unique")] + [(c, "not_null") for c in not_null]) + ")"
+
+
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 declared unique and not-null tests over the layers built from the raw table."""
     flg = common.flagged(spark, data_dir)
