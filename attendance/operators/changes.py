@@ -79,17 +79,18 @@ def change_versions(changes: DataFrame) -> DataFrame:
 def merge_versions(state: DataFrame, batch: DataFrame, batch_keys: int | None = None) -> DataFrame:
     """Merge a batch of versions into the state; per appointment the newest version wins.
 
-    Appointments the batch does not touch pass through unchanged. When the
-    batch's distinct keys are known to be few, they are broadcast, so the
-    untouched state is filtered in place without a shuffle; otherwise both
-    sides are shuffled on the key.
+    When the batch's distinct keys are known to be few, they are broadcast:
+    untouched appointments pass through a broadcast anti join without a
+    shuffle, and only the touched ones are re-aggregated. Otherwise state and
+    batch are unioned and reduced in one aggregation, a single shuffle.
     """
-    keys = batch.select("AppointmentID").distinct()
-    small = batch_keys is not None and batch_keys <= BROADCAST_KEYS
-    keys_side = F.broadcast(keys) if small else keys
-    untouched = state.join(keys_side, "AppointmentID", "left_anti")
-    touched = state.join(keys_side, "AppointmentID", "left_semi")
-    merged = newest_versions(touched.unionByName(batch.select(*STATE_COLUMNS)), STATE_COLUMNS)
+    batch = batch.select(*STATE_COLUMNS)
+    if batch_keys is None or batch_keys > BROADCAST_KEYS:
+        return newest_versions(state.unionByName(batch), STATE_COLUMNS).select(*STATE_COLUMNS)
+    keys = F.broadcast(batch.select("AppointmentID").distinct())
+    untouched = state.join(keys, "AppointmentID", "left_anti")
+    touched = state.join(keys, "AppointmentID", "left_semi")
+    merged = newest_versions(touched.unionByName(batch), STATE_COLUMNS)
     return untouched.unionByName(merged.select(*STATE_COLUMNS))
 
 

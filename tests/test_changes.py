@@ -92,3 +92,12 @@ def test_landing_a_load_date_again_leaves_the_zone_unchanged(spark, sf_small):
     land_raw(changes.where(F.col("load_date") == day), zone)
     assert _rows(read_zone(spark, zone), "event_id") == first
     assert read_zone(spark, zone).count() == changes.count()
+
+
+def test_merge_paths_agree(spark, sf_small):
+    extract, changes = read_extract(spark, sf_small), read_changes(spark, sf_small)
+    state = ch.extract_versions(extract)
+    batch = ch.change_versions(changes)
+    small = ch.merge_versions(state, batch, batch_keys=10)
+    large = ch.merge_versions(state, batch, batch_keys=None)
+    assert _rows(small) == _rows(large)
