@@ -23,6 +23,62 @@ def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(parsed_rows(staged), table_path(spark, data_dir, "extract_raw"))
 
 
+def _field_sql(name: str) -> str:
+    """The unquoted, trimmed text of the field under header ``name`` (NULL when blank)."""
+    raw = f"trim(CASE WHEN list_position(names, '{name}') > 0 THEN fields[list_position(names, '{name}')] END)"
+    unquoted = (f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+                f"THEN trim(replace({raw}[2:-2], '\"\"', '\"')) ELSE {raw} END")
+    return f"nullif({unquoted}, '')"
+
+
+def _typed_sql(name: str, kind: str) -> tuple[str, str]:
+    """(value, ok) expressions for one field in the reference SQL."""
+    t = f"t_{name}"
+    if kind in ("BIGINT", "INTEGER"):
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {kind}) END",
+                f"({t} IS NULL OR (regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS {kind}) IS NOT NULL))")
+    if kind == "DOUBLE":
+        pattern = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+        return (f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DOUBLE) END",
+                f"({t} IS NULL OR regexp_full_match({t}, '{pattern}'))")
+    if kind == "TIMESTAMPTZ":
+        pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+        value = f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_STRPTIME({t}, '%Y-%m-%dT%H:%M:%SZ') END"
+        return (f"CAST({value} AS TIMESTAMPTZ)", f"({t} IS NULL OR {value} IS NOT NULL)")
+    return t, "TRUE"
+
+
+# Source columns and their types in the reference SQL.
+SOURCE_TYPES_SQL = [
+    ("AppointmentID", "BIGINT"), ("PatientId", "DOUBLE"), ("Clinic", "VARCHAR"), ("Gender", "VARCHAR"),
+    ("Age", "INTEGER"), ("LowIncome", "INTEGER"), ("Hypertension", "INTEGER"), ("Diabetes", "INTEGER"),
+    ("SubstanceUseDisorder", "INTEGER"), ("Disability", "INTEGER"), ("SMSReminder", "INTEGER"),
+    ("ScheduledDay", "TIMESTAMPTZ"), ("AppointmentDay", "TIMESTAMPTZ"), ("NoShow", "VARCHAR"),
+]
+
+INGEST_EXTRACT_FILES_SQL = (
+    r"""WITH h AS (SELECT DISTINCT file_name,
+                  list_transform(string_split(regexp_replace(line, '
+$', ''), ','), lambda x: trim(x)) AS names
+           FROM extract_lines WHERE line_no = 1),
+ok AS (SELECT * FROM h WHERE list_sort(names) = list_sort(['AppointmentID', 'PatientId', 'Clinic', 'Gender', 'Age',
+        'LowIncome', 'Hypertension', 'Diabetes', 'SubstanceUseDisorder', 'Disability', 'SMSReminder', 'ScheduledDay',
+        'AppointmentDay', 'NoShow'])),
+l AS (SELECT ok.names, regexp_replace(e.line, '
+$', '') AS text FROM extract_lines e JOIN ok USING (file_name)
+      WHERE e.line_no > 1),
+p AS (SELECT names, text, regexp_extract_all(text, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)', 1) AS fields,
+             list_sum(list_transform(regexp_extract_all(text, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)', 0),
+                                     lambda t: length(t))) AS consumed
+      FROM l WHERE text != ''),
+q AS (SELECT names, fields FROM p WHERE consumed = length(text) AND len(fields) = 14),
+t AS (SELECT """
+    + ", ".join(f"{_field_sql(c)} AS t_{c}" for c, _ in SOURCE_TYPES_SQL)
+    + " FROM q)\nSELECT "
+    + ", ".join(f"{_typed_sql(c, k)[0]} AS {c}" for c, k in SOURCE_TYPES_SQL)
+    + "\nFROM t WHERE " + " AND ".join(_typed_sql(c, k)[1] for c, k in SOURCE_TYPES_SQL))
+
+
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose header misses, renames or adds source columns."""
     return header_problems(read_extract_lines(spark, data_dir))
