@@ -56,27 +56,36 @@ SOURCE_TYPES_SQL = [
     ("ScheduledDay", "TIMESTAMPTZ"), ("AppointmentDay", "TIMESTAMPTZ"), ("NoShow", "VARCHAR"),
 ]
 
-INGEST_EXTRACT_FILES_SQL = (
-    r"""WITH h AS (SELECT DISTINCT file_name,
-                  list_transform(string_split(regexp_replace(line, '
-$', ''), ','), lambda x: trim(x)) AS names
+# Every data line of every file with its values and, when it fails, the first reason.
+EXTRACT_LINES_CTE = (
+    r"""h AS (SELECT DISTINCT file_name,
+                  list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: trim(x)) AS names
            FROM extract_lines WHERE line_no = 1),
-ok AS (SELECT * FROM h WHERE list_sort(names) = list_sort(['AppointmentID', 'PatientId', 'Clinic', 'Gender', 'Age',
+hs AS (SELECT *, list_sort(names) = list_sort(['AppointmentID', 'PatientId', 'Clinic', 'Gender', 'Age',
         'LowIncome', 'Hypertension', 'Diabetes', 'SubstanceUseDisorder', 'Disability', 'SMSReminder', 'ScheduledDay',
-        'AppointmentDay', 'NoShow'])),
-l AS (SELECT ok.names, regexp_replace(e.line, '
-$', '') AS text FROM extract_lines e JOIN ok USING (file_name)
-      WHERE e.line_no > 1),
-p AS (SELECT names, text, regexp_extract_all(text, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)', 1) AS fields,
+        'AppointmentDay', 'NoShow']) AS accepted FROM h),
+l AS (SELECT e.file_name, e.line_no, hs.names, hs.accepted, regexp_replace(e.line, '\r$', '') AS text
+      FROM extract_lines e LEFT JOIN hs USING (file_name) WHERE e.line_no > 1),
+p AS (SELECT *, regexp_extract_all(text, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)', 1) AS fields,
              list_sum(list_transform(regexp_extract_all(text, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)', 0),
                                      lambda t: length(t))) AS consumed
-      FROM l WHERE text != ''),
-q AS (SELECT names, fields FROM p WHERE consumed = length(text) AND len(fields) = 14),
-t AS (SELECT """
+      FROM l),
+t AS (SELECT file_name, line_no, accepted, text, consumed, len(fields) AS n_fields, """
     + ", ".join(f"{_field_sql(c)} AS t_{c}" for c, _ in SOURCE_TYPES_SQL)
-    + " FROM q)\nSELECT "
+    + " FROM p),\nv AS (SELECT file_name, line_no, "
     + ", ".join(f"{_typed_sql(c, k)[0]} AS {c}" for c, k in SOURCE_TYPES_SQL)
-    + "\nFROM t WHERE " + " AND ".join(_typed_sql(c, k)[1] for c, k in SOURCE_TYPES_SQL))
+    + ",\n  CASE WHEN accepted IS NULL THEN 'no_header' WHEN NOT accepted THEN 'rejected_header'"
+    + " WHEN text = '' THEN 'empty_line' WHEN coalesce(consumed, 0) != length(text) THEN 'unbalanced_quotes'"
+    + " WHEN n_fields != 14 THEN 'field_count' WHEN NOT ("
+    + " AND ".join(_typed_sql(c, k)[1] for c, k in SOURCE_TYPES_SQL)
+    + ") THEN 'unparsable_value' END AS reason FROM t)")
+
+INGEST_EXTRACT_FILES_SQL = ("WITH " + EXTRACT_LINES_CTE + "\nSELECT "
+                            + ", ".join(c for c, _ in SOURCE_TYPES_SQL) + " FROM v WHERE reason IS NULL")
+
+QUARANTINE_REPORT_SQL = ("WITH " + EXTRACT_LINES_CTE + "\nSELECT file_name, reason, count(*) AS lines, "
+                         "min(line_no) AS first_line_no, max(line_no) AS last_line_no "
+                         "FROM v WHERE reason IS NOT NULL GROUP BY ALL ORDER BY 1, 2")
 
 
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
