@@ -9,8 +9,9 @@ new snapshot and records what it applied, so:
 * a batch already applied is skipped, and applying it again would change
   nothing anyway, since the newest version wins.
 
-``PatientSummaryRefresher`` keeps the patient mart current by recomputing only
-the patients a batch touched.
+``MartRefresher``, ``PatientSummaryRefresher`` and ``ClinicSummaryRefresher``
+keep the appointment, patient and clinic marts current by recomputing only
+the appointments, patients and clinics a batch touched.
 """
 
 from __future__ import annotations
