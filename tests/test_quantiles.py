@@ -35,3 +35,15 @@ def test_number_rows_is_a_dense_global_order(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"))
     got = [tuple(r) for r in number_rows(df, [F.col("k").asc()], partitions=6).orderBy("position").collect()]
     assert got == [(k, k + 1) for k in range(5000)]
+
+
+def test_describe_numeric_paths_agree(spark, sf_small):
+    from attendance.operators.profile import describe_numeric
+    from attendance.sources.tables import read_extract
+    raw = read_extract(spark, sf_small)
+    a = {r.column_name: r for r in describe_numeric(raw).collect()}
+    b = {r.column_name: r for r in describe_numeric(raw, distributed=("Age", "Disability")).collect()}
+    c = {r.column_name: r for r in describe_numeric(raw, distributed=()).collect()}
+    for name in ("Age", "Disability", "lead_days"):
+        for field in ("q25", "q50", "q75"):
+            assert abs(a[name][field] - b[name][field]) < 1e-9 and abs(a[name][field] - c[name][field]) < 1e-9
