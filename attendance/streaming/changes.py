@@ -82,7 +82,6 @@ def window_counts(stream: DataFrame, root: str, size: str = "15 minutes") -> Dat
     rewritten after each micro-batch.
     """
     spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     counts = (stream.dropDuplicates(["event_id"])
               .groupBy(F.window("updated_at", size).alias("w"), "event_type")
               .agg(F.count(F.lit(1)).alias("events"))
@@ -92,7 +91,17 @@ def window_counts(stream: DataFrame, root: str, size: str = "15 minutes") -> Dat
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{root}/counts")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), f"{root}/_checkpoint")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), f"{root}/_checkpoint")
+    finally:
+        # The query records its provider in the checkpoint; the caller's session gets its own back.
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     return spark.read.parquet(f"{root}/counts")
 
 
