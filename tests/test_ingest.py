@@ -143,3 +143,9 @@ def test_quarantine_report_counts_lines_per_file_and_reason(staged):
     assert got[("a.csv", "unparsable_value")] == 2
     assert got[("b.csv", "rejected_header")] == 1
     assert sum(got.values()) == quarantined_rows(staged).count()
+
+
+def test_parsed_rows_feed_the_models(spark, staged):
+    from attendance.operators.cleanse import flagged_appointments, stage
+    parsed = parsed_rows(staged)
+    assert flagged_appointments(stage(parsed)).count() == parsed.count()
