@@ -79,7 +79,8 @@ def change_versions(changes: DataFrame) -> DataFrame:
 def merge_versions(state: DataFrame, batch: DataFrame, batch_keys: int | None = None) -> DataFrame:
     """Merge a batch of versions into the state; per appointment the newest version wins.
 
-    When the batch's distinct keys are known to be few, they are broadcast:
+    ``batch_keys`` bounds the batch's distinct keys from above (its row count
+    will do). When they are known to be few, they are broadcast:
     untouched appointments pass through a broadcast anti join without a
     shuffle, and only the touched ones are re-aggregated. Otherwise state and
     batch are unioned and reduced in one aggregation, a single shuffle.

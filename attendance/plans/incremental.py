@@ -77,8 +77,8 @@ class IncrementalAppointments:
         # The batch is read several times below; keep it while this merge runs.
         versions = ch.change_versions(batch).persist()
         try:
-            n_keys = versions.select("AppointmentID").distinct().count()
-            version = self.table.stage(ch.merge_versions(before, versions, n_keys))
+            # Rows bound the distinct keys from above, which is all the broadcast check needs.
+            version = self.table.stage(ch.merge_versions(before, versions, versions.count()))
             after = self.table.spark.read.parquet(f"{self.table.root}/v={version}")
             if on_merged is not None:
                 on_merged(before, after, versions)
