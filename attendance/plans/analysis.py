@@ -351,12 +351,6 @@ SELECT pattern, 'all', count(*), count(*) FILTER (WHERE any_change), 100.0 * cou
 FROM l GROUP BY pattern, max_gap"""
 
 
-def lead_time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """No-show rate per flagship bucket without the reminder split."""
-    from attendance.operators import marts
-    return marts.lead_time_effect(common.mart(spark, data_dir))
-
-
 def clinic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clinics with at least 50 visits ranked by no-show rate."""
     return dashboard.clinic_ranking(common.mart(spark, data_dir))
