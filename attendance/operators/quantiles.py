@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions: int | None = None) -> DataFrame:
+# Range partitions for the value counts: one row per distinct value, so tens of
+# millions of rows at most, a few hundred thousand per partition.
+VALUE_PARTITIONS = 32
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions: int = VALUE_PARTITIONS) -> DataFrame:
     """One row: ``q0, q1, ...`` exact quantiles of the non-null values of ``column`` (NULL when empty)."""
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
     ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
