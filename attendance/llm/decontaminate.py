@@ -19,19 +19,20 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendance.llm.shared import map_texts, texts_of, words
+from attendance.llm.shared import map_texts, texts_of
+from attendance.llm.word_hashes import hashed_texts, runs, word_hashes
 
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 16
 SCORE = 0.5            # share of the score an item gives itself
 OVERLAP = 0.6          # share of the question's and of the answer's word groups
+QUESTION_RUN, ANSWER_RUN = 5, 3   # words in a group
 INDEX_CHARS = 20_000_000
 FOUND = ("doc_id long, item_id long, passage long, score double, question_overlap double, "
          "answer_overlap double")
@@ -42,8 +43,7 @@ class Index:
     """Postings of one part of the benchmark, sorted by term; weights are shares of an item's own score."""
 
     item_ids: list[int]
-    vocabulary: dict[str, int]
-    terms: np.ndarray       # sorted word pairs, each as first word * vocabulary size + second word
+    terms: np.ndarray       # sorted hashes of word pairs
     start: np.ndarray       # first posting of each term, and the end
     item: np.ndarray
     weight: np.ndarray
@@ -52,44 +52,29 @@ class Index:
     block_max: np.ndarray
     term_max: np.ndarray
     longest: int
-    questions: list[set]
-    answers: list[set]
+    questions: list[np.ndarray]   # hashes of the item's runs of question words, and the run's length
+    answers: list[np.ndarray]
+    lengths: list[tuple[int, int]]
 
 
-def split_item(text: str) -> tuple[list[str], list[str]]:
+def split_item(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(question words, answer words): the answer is the last sentence, or the last third of a single one."""
-    sentences = [w for w in map(words, re.split(r"(?<=[.?!])\s+|\n+", text)) if w]
+    sentences = [w for w in map(word_hashes, re.split(r"(?<=[.?!])\s+|\n+", text)) if len(w)]
     if len(sentences) > 1:
-        return [w for s in sentences[:-1] for w in s], sentences[-1]
-    every = sentences[0] if sentences else []
+        return np.concatenate(sentences[:-1]), sentences[-1]
+    every = sentences[0]
     cut = len(every) - max(1, len(every) // 3)
     return every[:cut], every[cut:]
 
 
-def _groups(tokens: list[str], size: int) -> set:
-    """Runs of ``size`` words, or the whole text when it is shorter."""
-    size = max(1, min(size, len(tokens)))
-    return {tuple(tokens[i:i + size]) for i in range(len(tokens) - size + 1)}
-
-
-def word_pairs(ids: np.ndarray, size: int) -> np.ndarray:
-    """Each word joined with the next as one number; negative if either word is unknown.
-
-    An only word pairs with itself, so a one-word item is found in one-word texts only.
-    """
-    first, second = (ids[:-1], ids[1:]) if len(ids) > 1 else (ids, ids)
-    return np.where((first >= 0) & (second >= 0), first * size + second, -1)
-
-
-def build_index(items: list[tuple[int, str]]) -> Index | None:
+def build_index(rows_of_items: list[tuple[int, str]]) -> Index | None:
     """The index of (item_id, text) rows; items without a word are left out."""
-    kept = [(i, t, w) for i, t in sorted(items, key=lambda x: (x[0], x[1] or "")) if (w := words(t or ""))]
+    kept = [(i, t, w) for i, t in sorted(rows_of_items, key=lambda x: (x[0], x[1] or "")) if len(w := word_hashes(t or ""))]
     if not kept:
         return None
-    vocabulary = {t: n for n, t in enumerate(sorted({t for _, _, w in kept for t in w}))}
-    counts = [Counter(word_pairs(np.array([vocabulary[t] for t in w]), len(vocabulary)).tolist()) for _, _, w in kept]
+    counts = [Counter(runs(w, 2).tolist()) for _, _, w in kept]
     found_in = Counter(t for c in counts for t in c)
-    terms = np.array(sorted(found_in), np.int64)
+    terms = np.array(sorted(found_in), np.uint64)
     mean = sum(len(w) for _, _, w in kept) / len(kept)
     rows = []
     for n, (c, (_, _, w)) in enumerate(zip(counts, kept, strict=True)):
@@ -99,8 +84,8 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
         own = sum(scores.values())
         rows += [(t, n, s / own) for t, s in scores.items()]
     rows.sort()
-    pair, item, weight = (np.array(x) for x in zip(*rows, strict=True))
-    term = np.searchsorted(terms, pair)
+    pairs, items, weights = zip(*rows, strict=True)
+    term, item, weight = np.searchsorted(terms, np.array(pairs, np.uint64)), np.array(items), np.array(weights)
     # One entry for each (term, block) with the block's maximum.
     key = term * (len(kept) // ITEMS_PER_BLOCK + 1) + item // ITEMS_PER_BLOCK
     first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -108,12 +93,13 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     parts = [split_item(t) for _, t, _ in kept]
     start = np.searchsorted(term, edges)
     return Index(
-        item_ids=[i for i, _, _ in kept], vocabulary=vocabulary, terms=terms, start=start, item=item,
+        item_ids=[i for i, _, _ in kept], terms=terms, start=start, item=item,
         weight=weight, block_start=np.searchsorted(term[first], edges), block=(item // ITEMS_PER_BLOCK)[first],
         block_max=np.maximum.reduceat(weight, first), term_max=np.maximum.reduceat(weight, start[:-1]),
         longest=max(len(w) for _, _, w in kept),
-        questions=[_groups(q, 5) if q else set() for q, _ in parts],
-        answers=[_groups(a, 3) for _, a in parts])
+        questions=[np.unique(runs(q, QUESTION_RUN)) if len(q) else q for q, _ in parts],
+        answers=[np.unique(runs(a, ANSWER_RUN)) for _, a in parts],
+        lengths=[(min(QUESTION_RUN, max(1, len(q))), min(ANSWER_RUN, len(a))) for q, a in parts])
 
 
 def _postings(start: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -136,22 +122,39 @@ def retrieve(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[in
     return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold - 1e-9)]
 
 
-def search(index: Index, text: str, threshold: float = SCORE, overlap: float = OVERLAP) -> list[tuple]:
-    """Items found in a text: (item_id, passage, score, question overlap, answer overlap), best passage each.
+def known_pairs(index: Index, tokens: np.ndarray) -> np.ndarray:
+    """The index's number of each pair of neighbouring words; -1 for pairs it lacks."""
+    pairs = runs(tokens, 2)
+    at = np.minimum(np.searchsorted(index.terms, pairs), len(index.terms) - 1)
+    return np.where(index.terms[at] == pairs, at, -1)
+
+
+def search_all(index: Index, texts: list[str], threshold: float = SCORE, overlap: float = OVERLAP) -> list[list]:
+    """``search`` for each text; a text whose pairs cannot add up to the threshold is passed over at once."""
+    tokens = hashed_texts(texts)
+    found: list[list] = [[] for _ in texts]
+    some = [n for n, t in enumerate(tokens) if len(t) > 1]
+    if some:
+        # One look-up for all texts; a pair that spans two texts only makes a bound larger.
+        ids = known_pairs(index, np.concatenate([tokens[n] for n in some]))
+        starts = np.cumsum([0, *(len(tokens[n]) for n in some[:-1])])
+        most = np.add.reduceat(np.where(ids >= 0, index.term_max[ids], 0.0), starts)
+        for place in np.flatnonzero(most >= threshold - 1e-6):
+            n = some[place]
+            own = ids[starts[place]:starts[place] + len(tokens[n]) - 1]
+            found[n] = search(index, tokens[n], own, threshold, overlap)
+    for n, t in enumerate(tokens):
+        if len(t) == 1:
+            found[n] = search(index, t, known_pairs(index, t), threshold, overlap)
+    return found
+
+
+def search(index: Index, tokens: np.ndarray, ids: np.ndarray, threshold: float, overlap: float) -> list[tuple]:
+    """Items found in a text's words, given its ``known_pairs``: (item_id, passage, score, question overlap, answer overlap), best passage each.
 
     Passages are twice as long as the longest item and start every half of
     that, so one of them holds any item whole.
     """
-    tokens = words(text)
-    known = np.fromiter(map(index.vocabulary.get, tokens, repeat(-1)), np.int64, len(tokens))
-    pairs = word_pairs(known, len(index.vocabulary))
-    ids = np.full(len(pairs), -1)
-    some = np.flatnonzero(pairs >= 0)
-    at = np.minimum(np.searchsorted(index.terms, pairs[some]), len(index.terms) - 1)
-    hit = index.terms[at] == pairs[some]
-    ids[some[hit]] = at[hit]
-    if not (ids >= 0).any():
-        return []
     step = index.longest
     bound = np.r_[0.0, np.cumsum(np.where(ids >= 0, index.term_max[ids], 0.0))]
     starts = np.arange(0, max(1, len(tokens) - step), step)
@@ -163,11 +166,8 @@ def search(index: Index, text: str, threshold: float = SCORE, overlap: float = O
             if item in best and best[item][2] >= score:
                 continue
             passage = tokens[starts[p]:ends[p] + 1]
-            shares = []
-            for wanted in (index.questions[item], index.answers[item]):
-                size = len(next(iter(wanted))) if wanted else 1
-                have = {tuple(passage[i:i + size]) for i in range(len(passage) - size + 1)}
-                shares.append(len(wanted & have) / len(wanted) if wanted else 1.0)
+            wanted = zip((index.questions[item], index.answers[item]), index.lengths[item], strict=True)
+            shares = [float(np.isin(w, runs(passage, size)).mean()) if len(w) else 1.0 for w, size in wanted]
             if min(shares) >= overlap:
                 best[item] = (index.item_ids[item], int(p), score, *shares)
     return [best[i] for i in sorted(best)]
@@ -200,8 +200,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, threshold:
     def finder(shared):
         def work(batch: pa.RecordBatch) -> dict:
             ids = batch.column("doc_id").to_pylist()
-            rows = [(i, *hit) for i, text in zip(ids, texts_of(batch), strict=True)
-                    for hit in search(shared.value, text, threshold, overlap)]
+            found = search_all(shared.value, texts_of(batch), threshold, overlap)
+            rows = [(i, *hit) for i, hits in zip(ids, found, strict=True) for hit in hits]
             names = [c.split()[0] for c in FOUND.split(", ")]
             return {c: [r[n] for r in rows] for n, c in enumerate(names)}
         return lambda: work
@@ -219,7 +219,7 @@ def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataF
     for part in index_parts(benchmark):
         def clean(batches, part=part):
             for batch in batches:
-                mask = [not search(part.value, t) for t in texts_of(batch)]
+                mask = [not hits for hits in search_all(part.value, texts_of(batch))]
                 yield batch.filter(pa.array(mask, pa.bool_()))
         kept = kept.mapInArrow(clean, schema)
     return kept

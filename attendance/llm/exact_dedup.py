@@ -15,11 +15,11 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm import fuse_filter
-from attendance.llm.shared import stored
+from attendance.llm.shared import drop_rows, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIGESTS_PER_FILTER = 1_000_000
@@ -57,7 +57,8 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
         if rows.empty or held.empty:
             return rows[["digest", "keep_id", "group_size"]].iloc[:0]
         f = held.iloc[0]
-        hit = fuse_filter.contains(rows["key"].to_numpy(), f["seed"], f["segment"], f["segments"], f["prints"])
+        hit = fuse_filter.contains(rows["key"].to_numpy(), int(f["seed"]), int(f["segment"]),
+                                   int(f["segments"]), f["prints"])
         return rows.loc[hit, ["digest", "keep_id", "group_size"]]
 
     sharded = groups.withColumn("shard", F.pmod("key", F.lit(shards)))
@@ -126,15 +127,8 @@ def keep_one_of_each_text(documents: DataFrame) -> DataFrame:
 
     A row that is repeated whole stays once.
     """
-    found = duplicate_groups(*split_by_age(documents.select("doc_id", "text")))
-    keepers = found.where("kept").select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest")).distinct()
-    return one_row_each(documents, keepers)
-
-
-def one_row_each(documents: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each (_id, _digest) of ``keepers``."""
-    once = Window.partitionBy("doc_id", "_digest").orderBy("doc_id")
-    rows = documents.withColumn("_digest", _digest(F.col("text"))).join(
-        keepers.withColumnRenamed("_digest", "_d"),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_d")), "left_semi")
-    return rows.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(*documents.columns)
+    found = stored(duplicate_groups(*split_by_age(documents.select("doc_id", "text"))).select(
+        "doc_id", F.unhex("text_sha256").alias("_digest"), "kept"), "verdicts")
+    repeated = found.where("kept").groupBy("doc_id", "_digest").count().where("count > 1")
+    return drop_rows(documents.withColumn("_digest", _digest(F.col("text"))), ["doc_id", "_digest"],
+                     found.where("not kept"), repeated).select(*documents.columns)

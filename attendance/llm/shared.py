@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from attendance.session import work_dir
 
+BROADCAST_ROWS = 2_000_000      # of a few dozen bytes each
 WORD = re.compile(r"\w+")
 
 
@@ -34,6 +35,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it is small; Spark chooses the join otherwise. ``df`` should be stored."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def drop_rows(documents: DataFrame, keys: list[str], dropped: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``documents`` without the keys in ``dropped``, and with one row of each key in ``repeated``.
+
+    Both lists are short beside the documents, so while they are small no text
+    is shuffled but that of repeated rows.
+    """
+    def same(listed: DataFrame) -> F.Column:
+        condition = F.lit(True)
+        for key in keys:
+            condition = condition & documents[key].eqNullSafe(listed[key])
+        return condition
+
+    dropped, repeated = stored(dropped.select(*keys), "dropped"), stored(repeated.select(*keys), "repeated")
+    kept = documents.join(small := sized(dropped), same(small), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    listed = sized(repeated)
+    once = kept.join(listed, same(listed), "left_semi").withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))).where("_copy = 1").drop("_copy")
+    return kept.join(listed, same(listed), "left_anti").unionByName(once)
+
+
 def words(text: str) -> list[str]:
     """Lower-cased runs of letters, digits and underscores."""
     return WORD.findall(text.lower())
