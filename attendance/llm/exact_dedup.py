@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm import fuse_filter
-from attendance.llm.shared import drop_rows, stored
+from attendance.llm.shared import drop_rows, sized, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIGESTS_PER_FILTER = 1_000_000
@@ -66,12 +66,17 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
             .applyInPandas(test, "digest binary, keep_id long, group_size long"))
 
 
-def _with_text(hits: DataFrame, documents: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Add the normalised text of the document that ``id_column`` and the digest name."""
+def _texts_of(hits: DataFrame, documents: DataFrame, id_column: str, name: str) -> DataFrame:
+    """(digest, normalised text) of the documents that ``id_column`` names.
+
+    Hits are few beside the documents, so while they are small only their
+    texts leave the scan.
+    """
+    listed = sized(hits.select("digest", id_column))
     texts = documents.select(F.col("doc_id").alias("_id"), _digest(F.col("text")).alias("_digest"),
                              normalised(F.col("text")).alias(name))
-    return hits.join(texts, (F.col("digest") == F.col("_digest")) & F.col(id_column).eqNullSafe(F.col("_id"))
-                     ).drop("_id", "_digest")
+    return texts.join(listed, (F.col("digest") == F.col("_digest")) & F.col(id_column).eqNullSafe(F.col("_id"))
+                      ).select("digest", name)
 
 
 def duplicate_groups(snapshot: DataFrame, incoming: DataFrame,
@@ -96,7 +101,8 @@ def duplicate_groups(snapshot: DataFrame, incoming: DataFrame,
     hits = screen(new, filters, shards).join(
         old.select("digest", F.col("keep_id").alias("old_id"), F.col("group_size").alias("old_size")), "digest")
     hits = stored(hits.withColumnRenamed("keep_id", "new_id").withColumnRenamed("group_size", "new_size"), "hits")
-    checked = _with_text(_with_text(hits, incoming, "new_id", "new_text"), snapshot, "old_id", "old_text")
+    checked = _texts_of(hits, incoming, "new_id", "new_text").join(
+        _texts_of(hits, snapshot, "old_id", "old_text"), "digest").join(hits, "digest")
     # A row repeated whole brings its text more than once; one equal pair settles it.
     same = stored(checked.where("new_text = old_text").select(
         "digest", F.greatest("new_id", "old_id").alias("keep_id"),
