@@ -46,7 +46,7 @@ def newest_versions(versions: DataFrame, cols: list[str]) -> DataFrame:
 
 def apply_soft_deletes(changes: DataFrame) -> DataFrame:
     """Appointments whose newest version is a cancellation, with that version's event and time."""
-    newest = newest_versions(collapse_replays(changes), ["AppointmentID", "event_id", "updated_at", "is_deleted"])
+    newest = newest_versions(changes, ["AppointmentID", "event_id", "updated_at", "is_deleted"])
     return newest.where(F.col("is_deleted")).select("AppointmentID", "event_id", "updated_at")
 
 
@@ -56,12 +56,11 @@ def changes_since(changes: DataFrame, target_until: str) -> DataFrame:
     The target holds the events landed up to ``target_until``; its mark is
     their greatest updated_at, found by a scalar subquery.
     """
-    events = collapse_replays(changes)
-    mark = events.where(F.col("load_date") <= F.lit(target_until).cast("date")).agg(
+    mark = changes.where(F.col("load_date") <= F.lit(target_until).cast("date")).agg(
         F.max("updated_at")).scalar()
     fresh = (F.col("load_date") > F.lit(target_until).cast("date")) & (
         mark.isNull() | (F.col("updated_at") > mark))
-    return events.where(fresh).select(*CHANGE_COLUMNS)
+    return collapse_replays(changes.where(fresh)).select(*CHANGE_COLUMNS)
 
 
 def extract_versions(extract: DataFrame) -> DataFrame:

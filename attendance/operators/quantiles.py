@@ -3,53 +3,53 @@
 Spark's ``percentile`` aggregate merges a value-to-count map of the whole
 column in a single task, which is fine for small domains (ages, disability
 levels) but not for a column with tens of millions of distinct values. Here
-the values are counted per distinct value, range-partitioned, and numbered
-by a running count within each partition plus the partition's offset; the
-order statistics around each quantile are then picked out and interpolated
+values are counted in ranges of equal width first. The counts say which ranges
+hold the wanted ranks, and only the values of those ranges are put in order;
+the two order statistics around each quantile are then interpolated
 (``q × (n − 1)``, as NumPy and Spark's ``percentile`` do).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Range partitions for the value counts: one row per distinct value, so tens of
-# millions of rows at most, a few hundred thousand per partition.
-VALUE_PARTITIONS = 32
+# One count per range reaches the driver.
+RANGES = 4096
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions: int = VALUE_PARTITIONS) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], ranges: int = RANGES) -> DataFrame:
     """One row: ``q0, q1, ...`` exact quantiles of the non-null values of ``column`` (NULL when empty)."""
-    parts = partitions
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
-    # Each window partition is one range partition, so the running count stays balanced.
-    within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("run", F.sum("c").over(within))
-    totals = ranged.groupBy("pid").agg(F.sum("c").alias("t"))
-    # One row per range partition: a bounded broadcast.
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("off"))
-    numbered = ranged.join(F.broadcast(offsets), "pid").select(
-        "v", (F.col("off") + F.col("run") - F.col("c")).alias("lo_rank"), (F.col("off") + F.col("run")).alias("hi_rank"))
-    n = counts.agg(F.sum("c")).scalar()
-    # For each quantile: 0-based positions k and k + 1 and the weight of the second.
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = (n - 1) * F.lit(float(p))
-        k = F.floor(pos)
-        wanted.append((i, k, F.least(k + 1, n - 1), pos - k))
-    picks = numbered.select("v", "lo_rank", "hi_rank", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("q"), k.alias("k"), k1.alias("k1"), frac.alias("frac")) for i, k, k1, frac in wanted])))
-    def at(pos: F.Column) -> F.Column:
-        return (F.col("lo_rank") <= pos) & (pos < F.col("hi_rank"))
-
-    hits = picks.where(at(F.col("k")) | at(F.col("k1"))).groupBy("q").agg(
-        F.max(F.when(at(F.col("k")), F.col("v"))).alias("a"), F.max(F.when(at(F.col("k1")), F.col("v"))).alias("b"),
-        F.first("frac").alias("frac"))
-    value = F.col("a") + (F.col("b") - F.col("a")) * F.col("frac")
-    row = hits.agg(*[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))])
-    return row
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("v"))
+    low, high = values.agg(F.min("v"), F.max("v")).first()
+    if low is None:
+        return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"q{i}") for i in range(len(probs))])
+    width = (high - low) / ranges or 1.0
+    ranged = values.withColumn("part", F.least(F.floor((F.col("v") - low) / width), F.lit(ranges - 1)))
+    before, starts = 0, {}
+    for part, count in sorted(tuple(r) for r in ranged.groupBy("part").count().collect()):
+        starts[part] = before
+        before += count
+
+    def holder(rank: int) -> int:
+        return max(p for p, start in starts.items() if start <= rank)
+
+    ranks = [math.floor((before - 1) * p) for p in probs]
+    wanted = sorted({holder(k) for r in ranks for k in (r, min(r + 1, before - 1))})
+    start = F.lit(0).cast("long")
+    for part in wanted:
+        start = F.when(F.col("part") == part, F.lit(starts[part])).otherwise(start)
+    counted = ranged.where(F.col("part").isin(wanted)).groupBy("part", "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("end", start + F.sum("c").over(upto)).withColumn("begin", F.col("end") - F.col("c"))
+
+    def at(rank: int) -> F.Column:
+        return F.max(F.when((F.col("begin") <= rank) & (F.lit(rank) < F.col("end")), F.col("v")))
+
+    out = []
+    for i, (p, k) in enumerate(zip(probs, ranks, strict=True)):
+        first, second = at(k), at(min(k + 1, before - 1))
+        out.append((first + (second - first) * ((before - 1) * p - k)).alias(f"q{i}"))
+    return placed.agg(*out)

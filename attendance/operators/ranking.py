@@ -1,8 +1,8 @@
 """Global row numbers without a single-partition window.
 
-Rows are range-partitioned on the sort key, numbered within each range
-partition, and shifted by the number of rows in the partitions before it
-(one small row per partition, broadcast back).
+Rows are counted per value of a leading column, such as the day; the counts of
+earlier values are added up, and rows are numbered within their own value. Only
+the counts pass through one task.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                partitions: int | None = None) -> DataFrame:
-    """``df`` with a 1-based position in ``order`` (which must be a total order)."""
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
-    keyed = keyed.withColumn("_run", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    totals = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_t"))
-    # One row per range partition: a bounded broadcast.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    out = keyed.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_run")).cast("int")).drop("_pid", "_run", "_off")
+def number_rows(df: DataFrame, lead: str, then: list[Column], name: str = "position") -> DataFrame:
+    """``df`` with a 1-based position in the order of ``lead`` (nulls last) and, within it, of ``then``.
+
+    ``lead`` should have few distinct values beside the number of rows.
+    """
+    before = Window.orderBy(F.col("_lead").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(F.col(lead).alias("_lead")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_lead", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    numbered = df.withColumn("_own", F.row_number().over(Window.partitionBy(lead).orderBy(*then)))
+    return numbered.join(offsets, F.col(lead).eqNullSafe(F.col("_lead"))).select(
+        *[numbered[c] for c in df.columns], (F.col("_before") + F.col("_own")).cast("int").alias(name))

@@ -149,15 +149,14 @@ def transition_gap_summary(pairs: DataFrame) -> DataFrame:
 def busiest_patient_history(raw: DataFrame) -> DataFrame:
     """Every visit of the patient with the most visits (ties: smallest ID), in date order.
 
-    Positions come from range-partitioned numbering, so no single window has
-    to hold all of the patient's visits.
+    Visits are numbered within their day and shifted by the earlier days'
+    counts, so no single window has to hold all of the patient's visits.
     """
     counts = raw.groupBy("PatientId").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("PatientId")).limit(1).select("PatientId")
     # A one-row broadcast.
     rows = raw.join(F.broadcast(top), "PatientId", "left_semi").select(
         "PatientId", "AppointmentID", "AppointmentDay", "Clinic", "NoShow")
-    order = [F.col("AppointmentDay").asc_nulls_last(), F.col("AppointmentID").asc()]
-    numbered = number_rows(rows, order)
+    numbered = number_rows(rows, "AppointmentDay", [F.col("AppointmentID").asc()])
     return numbered.select("position", "PatientId", "AppointmentID", "AppointmentDay", "Clinic",
                            "NoShow").orderBy("position")

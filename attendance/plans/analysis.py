@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attendance.operators import analysis, dashboard, sequences
 from attendance.plans import common
-from attendance.plans.sql import MART_BUCKET_SQL, MART_CTE
 from attendance.sources.tables import read_extract
 
 # First recorded attributes per raw patient, in the reference SQL.
@@ -356,85 +355,31 @@ def clinic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.clinic_ranking(common.mart(spark, data_dir))
 
 
-CLINIC_RANKING_SQL = f"""WITH {MART_CTE},
-c AS (SELECT clinic_name, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
-             100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct FROM mart GROUP BY clinic_name HAVING count(*) >= 50)
-SELECT *, CAST(rank() OVER (ORDER BY no_show_rate_pct DESC) AS INTEGER) AS rank FROM c"""
-
-
 def clinic_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by clinic, year and quarter for clinics with at least 50 visits."""
     return dashboard.clinic_quarterly_trend(common.mart(spark, data_dir))
 
 
-CLINIC_QUARTERLY_TREND_SQL = f"""WITH {MART_CTE}
-SELECT clinic_name, year, quarter, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
-       100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct
-FROM mart WHERE clinic_name IN (SELECT clinic_name FROM mart GROUP BY clinic_name HAVING count(*) >= 50)
-GROUP BY ALL"""
-
-
 def sms_effect_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMS against no-SMS rates within levels of low income, age band and lead bucket."""
     return dashboard.sms_effect_by_segment(common.mart(spark, data_dir))
 
 
-SMS_EFFECT_BY_SEGMENT_SQL = f"""WITH {MART_CTE},
-s AS (SELECT 'low_income' AS segment, CAST(low_income AS VARCHAR) AS level, sms_sent, no_show FROM mart WHERE NOT same_day_appointment
-      UNION ALL SELECT 'age_band', CASE WHEN age IS NULL OR age < 0 THEN NULL WHEN age <= 17 THEN '0-17' WHEN age <= 39 THEN '18-39'
-                                        WHEN age <= 64 THEN '40-64' ELSE '65+' END, sms_sent, no_show FROM mart WHERE NOT same_day_appointment
-      UNION ALL SELECT 'lead_time_bucket', {MART_BUCKET_SQL}, sms_sent, no_show FROM mart WHERE NOT same_day_appointment)
-SELECT segment, level, sms_sent, count(*) AS visits, coalesce(count_if(no_show), 0) AS no_shows,
-       100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_pct FROM s GROUP BY ALL"""
-
-
 def clinic_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each clinic's patients with each flag, ranked by mean burden."""
     return dashboard.clinic_risk_profile(common.mart(spark, data_dir))
 
 
-CLINIC_RISK_PROFILE_SQL = f"""WITH {MART_CTE},
-l AS (SELECT * FROM mart QUALIFY row_number() OVER (PARTITION BY clinic_name, patient_id
-                                                   ORDER BY appointment_at DESC, appointment_id DESC) = 1),
-c AS (SELECT clinic_name, count(*) AS patients,
-             100.0 * coalesce(count_if(low_income = 1), 0) / count(*) AS pct_low_income,
-             100.0 * coalesce(count_if(hypertension = 1), 0) / count(*) AS pct_hypertension,
-             100.0 * coalesce(count_if(diabetes = 1), 0) / count(*) AS pct_diabetes,
-             100.0 * coalesce(count_if(substance_use_disorder = 1), 0) / count(*) AS pct_substance_use,
-             avg(coalesce(low_income, 0) + coalesce(hypertension, 0) + coalesce(diabetes, 0)
-                 + coalesce(substance_use_disorder, 0)) AS mean_burden
-      FROM l GROUP BY clinic_name)
-SELECT *, CAST(rank() OVER (ORDER BY mean_burden DESC) AS INTEGER) AS burden_rank FROM c"""
-
-
 def named_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centrally defined no-show measures per clinic and month."""
     return dashboard.named_measures(common.mart(spark, data_dir))
 
 
-NAMED_MEASURES_SQL = f"""WITH {MART_CTE}
-SELECT clinic_name, year, month, count(*) AS visits, 100.0 * coalesce(count_if(no_show), 0) / count(*) AS no_show_rate_all_pct,
-       coalesce(count_if(NOT same_day_appointment), 0) AS scheduled_visits,
-       CASE WHEN coalesce(count_if(NOT same_day_appointment), 0) > 0
-            THEN 100.0 * coalesce(count_if(no_show AND NOT same_day_appointment), 0) / coalesce(count_if(NOT same_day_appointment), 0) END
-         AS no_show_rate_scheduled_pct,
-       100.0 * coalesce(count_if(is_utilized), 0) / count(*) AS utilization_pct
-FROM mart GROUP BY ALL"""
-
-
 def weekly_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-over-week moves of more than 3 points in the overall no-show rate."""
     return dashboard.weekly_rate_drift(common.mart(spark, data_dir))
 
 
-WEEKLY_RATE_DRIFT_SQL = f"""WITH {MART_CTE},
-w AS (SELECT CAST(date_trunc('week', CAST(appointment_at AS DATE)) AS DATE) AS week_start, count(*) AS visits,
-             coalesce(count_if(no_show), 0) AS no_shows, 100.0 * coalesce(count_if(no_show), 0) / count(*) AS rate_pct FROM mart GROUP BY 1)
-SELECT w.*, p.rate_pct AS prev_rate_pct, w.rate_pct - p.rate_pct AS change_pp,
-       coalesce(abs(w.rate_pct - p.rate_pct) > 3, FALSE) AS drift
-FROM w LEFT JOIN w p ON p.week_start = w.week_start - INTERVAL 7 DAY ORDER BY 1"""
-
-
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate lead-time quartiles per clinic."""
     return dashboard.approx_lead_time_quantiles(common.mart(spark, data_dir))

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from attendance.sources.csv_extract import (header_problems, parse_extract_lines, parsed_rows,
                                             quarantined_rows)
 from attendance.sources.csv_extract import quarantine_report as _quarantine_report
-from attendance.sources.storage import table_path, write_table
+from attendance.sources.storage import path_exists, table_path, write_table
 from attendance.sources.tables import read_extract_lines
 
 
+QUARANTINE_SCHEMA = "file_name string, line_no long, reason string, line string"
+
+
 def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every extract file into the raw table, replacing it whole.
 
@@ -107,7 +110,8 @@ WHERE n NOT IN (SELECT c FROM src)"""
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extract file and reason, the lines ingestion quarantined."""
-    staged = parse_extract_lines(read_extract_lines(spark, data_dir))
-    stored = write_table(staged, table_path(spark, data_dir, "extract_parse"), partition_by=["outcome"])
-    return _quarantine_report(quarantined_rows(stored))
+    """Per extract file and reason, the lines ingestion quarantined; ingests first if that has not been done."""
+    path = table_path(spark, data_dir, "extract_quarantine")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        ingest_extract_files(spark, data_dir)
+    return _quarantine_report(spark.read.schema(QUARANTINE_SCHEMA).parquet(path))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attendance.operators import checks, profile, sequences
 from attendance.plans import common
-from attendance.plans.sql import FLAGGED_CTE
 from attendance.sources.tables import read_extract
 
 # Lead time in days from booking to appointment, unrounded, in the reference SQL.
@@ -66,18 +65,6 @@ def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile_layer_counts(common.flagged(spark, data_dir))
 
 
-RECONCILE_LAYER_COUNTS_SQL = f"""WITH {FLAGGED_CTE}
-SELECT CASE WHEN NOT lead_time_genuinely_negative AND NOT age_invalid
-                 AND CAST(appointment_at AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-01-01' THEN 'kept'
-            WHEN scheduled_at IS NULL OR appointment_at IS NULL THEN 'null_timestamp'
-            WHEN lead_time_genuinely_negative THEN 'backdated'
-            WHEN age IS NULL THEN 'null_age'
-            WHEN age_invalid THEN 'invalid_age'
-            ELSE 'outside_calendar' END AS reason,
-       count(*) AS rows
-FROM flg GROUP BY 1"""
-
-
 def eda_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six quality counts on the raw extract, FLAG or OK."""
     return checks.eda_quality_scorecard(read_extract(spark, data_dir))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from attendance.plans.changes import CURRENT_STATE_CTE
-from attendance.plans.sql import MART_CTE
 from attendance.sources.storage import table_path
 from attendance.sources.tables import read_changes, read_extract
 from attendance.streaming import changes as streams
@@ -42,7 +41,3 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = _inbox(spark, data_dir)
     return streams.refresh_marts(read_extract(spark, data_dir), streams.change_stream(spark, inbox),
                                  table_path(spark, data_dir, "stream/marts"))
-
-
-STREAM_REFRESH_MARTS_SQL = "WITH " + CURRENT_STATE_CTE + ",\n" + MART_CTE.replace(
-    "FROM appointment_extract", "FROM cur") + "\nSELECT * FROM mart"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -56,10 +57,23 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short folder-safe name for an input folder."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", base)
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """A folder name for one version of an input folder.
+
+    It ends in a digest of the full path and of every table's files with size
+    and time, so stored results never serve another folder of the same name or
+    tables that have changed since.
+    """
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(data_dir)) or "data")
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(fs.makeQualified(root))]
+    if fs.exists(root):
+        for table in fs.listStatus(root):
+            files = fs.listStatus(table.getPath()) if table.isDirectory() else [table]
+            found += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return f"{base}-{hashlib.sha256('|'.join(sorted(found)).encode()).hexdigest()[:16]}"
 
 
 def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
@@ -67,4 +81,4 @@ def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = f"{work_dir(spark)}/attendance_warehouse"
-    return f"{root.rstrip('/')}/{dataset_tag(data_dir)}"
+    return f"{root.rstrip('/')}/{dataset_tag(spark, data_dir)}"

@@ -1,9 +1,9 @@
 """Parsing CSV extract files held as text lines, one row per line.
 
-Each file's first line is its header. Data lines are split on commas outside
-double quotes with a single regular expression evaluated in the JVM, so a
-file of any size is parsed in parallel by line; a line that does not parse
-is quarantined with its reason instead of failing the load.
+Each file's first line is its header. Data lines are cut at double quotes and
+then split at the commas outside them, all in the JVM, so a file of any size is
+parsed in parallel by line and a field may have any length; a line that does not
+parse is quarantined with its reason instead of failing the load.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from attendance.schemas import RAW_SCHEMA, SOURCE_COLUMNS
 
-# One field: a double-quoted text ("" inside stands for one quote), possibly
-# padded with spaces, or any run of characters without commas and quotes.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,"]*)'
+WHITE_SPACE = " \t\r\n\f\v"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
-# Up to this many files, the one-row-per-file headers (about 200 bytes each) are broadcast.
-HEADER_BROADCAST_FILES = 100_000
 
 
 def without_cr(line: F.Column) -> F.Column:
@@ -52,11 +48,35 @@ def _accepted(names: F.Column, expected: list[str]) -> F.Column:
     return F.array_sort(names) == want
 
 
+def _trim(text: F.Column) -> F.Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def split_fields(text: F.Column) -> F.Column:
+    """The fields of a CSV line: split at commas outside double quotes.
+
+    Pieces between quotes alternate between outside and inside; commas outside
+    become line breaks, which a line cannot contain, and mark the fields.
+    """
+    pieces = F.transform(F.split(text, '"'), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n")
+
+
+def well_quoted(text: F.Column, fields: F.Column) -> F.Column:
+    """Whether quotes pair up and enclose whole fields ("" inside stands for one quote)."""
+    def enclosed(field: F.Column) -> F.Column:
+        t = _trim(field)
+        inner = F.replace(F.substring(t, F.lit(2), F.length(t) - F.lit(2)), F.lit('""'), F.lit(""))
+        return ~t.contains('"') | (t.startswith('"') & t.endswith('"') & (F.length(t) >= 2) & ~inner.contains('"'))
+
+    return (F.size(F.split(text, '"')) % 2 == 1) & F.forall(fields, enclosed)
+
+
 def _unquote(field: F.Column) -> F.Column:
-    t = F.trim(field)
+    t = _trim(field)
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - F.lit(2)), '""', '"')
-    return F.when(quoted, F.trim(inner)).otherwise(t)
+    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(quoted, _trim(inner)).otherwise(t)
 
 
 def _field(fields: F.Column, names: F.Column, name: str) -> F.Column:
@@ -94,19 +114,14 @@ def parse_extract_lines(lines: DataFrame, expected: list[str] = SOURCE_COLUMNS)
 
     A file is accepted when its header holds exactly the source columns in any
     order; every line of another file is quarantined. A data line is read by
-    its own file's header order. Headers are one row per file; when few files
-    exist they are broadcast, otherwise joined by a shuffle on the file name.
+    its own file's header order. Headers are one row per file.
     """
     heads = header_names(lines).withColumn("accepted", _accepted(F.col("names"), expected))
-    n_files = heads.count()
-    heads_side = F.broadcast(heads) if n_files <= HEADER_BROADCAST_FILES else heads
-    body = lines.where(F.col("line_no") > 1).join(heads_side, "file_name", "left")
+    body = lines.where(F.col("line_no") > 1).join(heads, "file_name", "left")
     text = without_cr(F.col("line"))
-    tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
-    fields = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    consumed = F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.length(t))
+    fields = split_fields(text)
     parsed = body.select("file_name", "line_no", "accepted", "names", text.alias("_text"),
-                         fields.alias("_fields"), (consumed == F.length(text)).alias("_whole"))
+                         fields.alias("_fields"), well_quoted(text, fields).alias("_whole"))
     n = len(expected)
     # Field text by name, once per line; then typed values; then the verdict.
     texts = parsed.select(

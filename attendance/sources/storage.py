@@ -22,7 +22,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The declared schema also serves a table without rows, which may hold no file to infer one from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

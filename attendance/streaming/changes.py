@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from attendance.plans.incremental import (ClinicSummaryRefresher, IncrementalAppointments,
                                           MartRefresher, PatientSummaryRefresher)
@@ -42,10 +43,12 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_others(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") != batch_id)
+STORED_SCHEMA = StructType([*CHANGE_SCHEMA.fields, StructField("batch", LongType()), StructField("event_day", DateType())])
+
+
+def _stored_events(spark: SparkSession, root: str) -> DataFrame:
+    """The events kept so far; the declared schema also serves a folder without data files yet."""
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{root}/events")
 
 
 def ingest(stream: DataFrame, root: str) -> DataFrame:
@@ -53,20 +56,23 @@ def ingest(stream: DataFrame, root: str) -> DataFrame:
 
     Per micro-batch: all rows go to ``archive/batch=<id>``; one row for each
     event_id that no earlier batch holds goes to ``events/batch=<id>``. Late
-    events are always kept.
+    events are always kept. Replays are identical, so they fall on the same day
+    of ``updated_at``; only the stored events of the batch's days are read.
     """
     spark = stream.sparkSession
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{root}/archive/batch={batch_id}")
-        fresh = df.dropDuplicates(["event_id"])
-        seen = _read_others(spark, f"{root}/events", batch_id)
-        if seen is not None:
+        fresh = df.dropDuplicates(["event_id"]).withColumn("event_day", F.to_date("updated_at"))
+        if path_exists(spark, f"{root}/events"):
+            days = [r[0] for r in fresh.select("event_day").distinct().collect()]
+            seen = _stored_events(spark, root).where(F.col("event_day").isin(days) & (F.col("batch") != batch_id))
             fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
-        fresh.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{root}/events/batch={batch_id}")
+        fresh.select(*CHANGE_COLUMNS, "event_day").write.mode("overwrite").partitionBy("event_day").parquet(
+            f"{root}/events/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/events").select(*CHANGE_COLUMNS)
+    return _stored_events(spark, root).select(*CHANGE_COLUMNS)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:

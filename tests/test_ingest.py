@@ -149,3 +149,20 @@ def test_parsed_rows_feed_the_models(spark, staged):
     from attendance.operators.cleanse import flagged_appointments, stage
     parsed = parsed_rows(staged)
     assert flagged_appointments(stage(parsed)).count() == parsed.count()
+
+
+def test_fields_of_any_length_and_blank_first_fields(spark):
+    """Lines made up for the test: a blank first field, a very long quoted one, and tabs around values."""
+    from pyspark.sql import functions as F
+
+    from attendance.sources.csv_extract import split_fields, well_quoted
+    long = "x,y" * 70_000
+    lines = [(",a,b", ["", "a", "b"], True), (f'1,"{long}",2', ["1", f'"{long}"', "2"], True),
+             ('"a ""b"", c",d', ['"a ""b"", c"', "d"], True), ("", [""], True), ("\t7 ,", ["\t7 ", ""], True),
+             ('a"b"c,d', ['a"b"c', "d"], False), ('"a,b', None, False)]
+    df = spark.createDataFrame([(n, line) for n, (line, _, _) in enumerate(lines)], "n int, line string")
+    got = df.select("n", split_fields(F.col("line")).alias("f"),
+                    well_quoted(F.col("line"), split_fields(F.col("line"))).alias("ok")).orderBy("n").collect()
+    for row, (_, fields, ok) in zip(got, lines, strict=True):
+        assert row.ok == ok
+        assert fields is None or row.f == fields

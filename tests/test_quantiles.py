@@ -18,7 +18,7 @@ PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 ])
 def test_matches_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = list(exact_quantiles(df, "x", PROBS, partitions=4).first())
+    got = list(exact_quantiles(df, "x", PROBS, ranges=7).first())
     want = np.quantile([v for v in values if v is not None], PROBS)
     assert np.allclose(got, want, rtol=1e-12, atol=1e-9)
 
@@ -32,9 +32,22 @@ def test_number_rows_is_a_dense_global_order(spark):
     from pyspark.sql import functions as F
 
     from attendance.operators.ranking import number_rows
-    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"))
-    got = [tuple(r) for r in number_rows(df, [F.col("k").asc()], partitions=6).orderBy("position").collect()]
-    assert got == [(k, k + 1) for k in range(5000)]
+    df = spark.range(0, 300_000).select(
+        F.when(F.col("id") % 11 > 0, F.col("id") % 11).alias("day"), ((F.col("id") * 7919) % 300_000).alias("k"),
+        F.lit("kept").alias("other"))
+    rows = number_rows(df, "day", [F.col("k").asc()]).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 300_001))
+    order = [(r.day is None, r.day or 0, r.k) for r in rows]
+    assert order == sorted(order) and {r.other for r in rows} == {"kept"}
+
+
+def test_quantiles_hold_without_exchange_reuse(spark):
+    df = spark.range(0, 20_000).selectExpr("cast((id * 7919) % 20000 as double) AS x")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert list(exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()) == [4999.75, 9999.5, 14999.25]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_describe_numeric_paths_agree(spark, sf_small):

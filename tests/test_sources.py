@@ -74,3 +74,21 @@ def test_superseded_versions_of_this_run_are_removed(spark):
     # The version an earlier run wrote stays; of this run's, only the newest stays.
     assert table.versions() == [1, 4]
     assert table.read().count() == 4 and table.read(1).count() == 1
+
+
+def test_stored_results_belong_to_one_version_of_one_folder(spark, tmp_path):
+    from attendance.session import dataset_tag
+    one, two = str(tmp_path / "a" / "same"), str(tmp_path / "b" / "same")
+    spark.range(3).write.parquet(f"{one}/t.parquet")
+    spark.range(3).write.parquet(f"{two}/t.parquet")
+    first = dataset_tag(spark, one)
+    assert first == dataset_tag(spark, one) != dataset_tag(spark, two)
+    spark.range(4).write.mode("overwrite").parquet(f"{one}/t.parquet")
+    assert dataset_tag(spark, one) != first
+
+
+def test_an_empty_partitioned_table_reads_back_empty(spark, tmp_path):
+    from attendance.sources.storage import write_table
+    df = spark.range(3).selectExpr("id", "id % 2 AS part", "'x' AS name")
+    assert write_table(df.where("id > 9"), str(tmp_path / "t"), ["part"]).collect() == []
+    assert write_table(df, str(tmp_path / "u"), ["part"]).columns == ["id", "part", "name"]
