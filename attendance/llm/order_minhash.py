@@ -170,8 +170,8 @@ def links(documents: DataFrame, sketched: DataFrame) -> DataFrame:
 
 
 def _not_yet_joined(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs whose two texts are not connected by the links found so far."""
-    roots = components(found)
+    """The pairs whose two texts the links found so far are not known to connect."""
+    roots = components(found, rounds=1)
     named = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left").join(
         roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
     return named.where(~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))).select("a", "b")
