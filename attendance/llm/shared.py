@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from attendance.session import work_dir
 
 BROADCAST_ROWS = 2_000_000      # of a few dozen bytes each
+FAN_IN = 8                      # arrays a task, and in the end the driver, adds up
 WORD = re.compile(r"\w+")
 
 
@@ -139,7 +141,8 @@ def sum_arrays(df: DataFrame, columns: list[str], add: Callable[[np.ndarray | No
 
     partial = df.select(*columns).mapInArrow(fold, "sums binary")
     arrays = partial.rdd.map(lambda row: np.frombuffer(row["sums"], np.float64))
-    return arrays.treeAggregate(None, _plus, _plus)
+    depth = max(2, math.ceil(math.log(max(2, arrays.getNumPartitions()), FAN_IN)))
+    return arrays.treeAggregate(None, _plus, _plus, depth)
 
 
 def _plus(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
