@@ -142,8 +142,8 @@ def aligned(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFr
     return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary").distinct()
 
 
-def links(documents: DataFrame, sketched: DataFrame) -> DataFrame:
-    """(a, b) prints of similar texts that connect every family of near copies."""
+def classes(documents: DataFrame, sketched: DataFrame) -> DataFrame:
+    """(node, root) for every text with a near copy: root names the class of similar texts it belongs to."""
     owners = stored(sketched.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")),
                     "owners")
     exploded = owners.select("print", F.explode("sketches").alias("bucket"))
@@ -151,30 +151,40 @@ def links(documents: DataFrame, sketched: DataFrame) -> DataFrame:
     members = stored(exploded.join(shared, "bucket"), "buckets")
     company = members.groupBy("print").agg(F.sum("members").alias("company"))
     members = stored(members.join(company, "print").select("bucket", "print", "company"), "members")
-    found = tested = None
+    roots = tested = None
     while True:
         leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "print"))["print"].alias("b"),
                                                 F.count(F.lit(1)).alias("left")).where("left > 1")
         against = stored(members.join(leaders, "bucket").select(
             "bucket", "company", F.col("print").alias("a"), "b"), "leaders")
         pairs = against.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if found is not None:
-            pairs = _not_yet_joined(pairs.join(tested, ["a", "b"], "left_anti"), found)
+        if roots is not None:
+            pairs = _between_classes(pairs.join(tested, ["a", "b"], "left_anti"), roots).select("a", "b")
         pairs = stored(pairs, "pairs")
-        new = stored(aligned(pairs, documents, owners.select("print", "doc_id")), "found")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if found is not None and new.isEmpty() or pairs.isEmpty():
-            return new if found is None else found
-        found = new if found is None else found.unionByName(new)
+        found = stored(aligned(pairs, documents, owners.select("print", "doc_id")), "found")
+        if roots is None:
+            roots, tested = components(found), pairs
+        elif found.isEmpty():
+            return roots
+        else:
+            roots, tested = _joined(roots, found), tested.unionByName(pairs)
         members = against.where("a <> b").select("bucket", F.col("a").alias("print"), "company")
 
 
-def _not_yet_joined(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs whose two texts the links found so far are not known to connect."""
-    roots = components(found, rounds=1)
+def _between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose two texts are in different classes, with both roots; a text without links is its own root."""
     named = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left").join(
         roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
-    return named.where(~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))).select("a", "b")
+    return named.select("a", "b", F.coalesce("root_a", "a").alias("root_a"),
+                        F.coalesce("root_b", "b").alias("root_b")).where("root_a <> root_b")
+
+
+def _joined(roots: DataFrame, found: DataFrame) -> DataFrame:
+    """``roots`` after the links ``found`` between classes; only the classes they touch are labelled anew."""
+    merged = components(_between_classes(found, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+    fresh = merged.join(roots.select("node"), "node", "left_anti")
+    return stored(moved.select("node", F.coalesce("to", "root").alias("root")).unionByName(fresh), "classes")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -188,12 +198,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     columns are ignored.
     """
     sketched = stored(text_sketches(documents), "sketches")
-    roots = components(links(documents, sketched))
+    roots = classes(documents, sketched)
     prints = sketched.groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("rows"))
     rooted = stored(prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print")), "rooted")
-    classes = rooted.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("rows").alias("class_size"))
-    return sketched.select("doc_id", "print").join(rooted.select("print", "root"), "print").join(classes, "root").select(
+    sizes = rooted.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("rows").alias("class_size"))
+    return sketched.select("doc_id", "print").join(rooted.select("print", "root"), "print").join(sizes, "root").select(
         "doc_id", "print", "class_id", "class_size")
 
 
