@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm.components import components
-from attendance.llm.shared import drop_rows, map_texts, sized, stored, texts_of
+from attendance.llm.shared import drop_rows, in_slices, map_texts, sized, stored, texts_of
 from attendance.llm.word_hashes import hashed_texts, mix, runs
 
 RUN = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 5              # runs in a sketch: two texts of similarity s agree on one with a chance of about s ** 5
+OFTEN = 64               # places from which a run's column is kept, not made again; few runs of a text have so many
 CHUNK = 1 << 18          # runs sampled at a time, which bounds memory for long texts
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -77,7 +78,8 @@ def text_sketches(documents: DataFrame) -> DataFrame:
             found.append(sketches(labelled(runs(tokens, RUN))).view(np.int64) if len(tokens) else [])
         return {"doc_id": batch.column("doc_id"), "print": prints, "sketches": found}
 
-    return map_texts(documents, ["doc_id", "text"], "doc_id long, print binary, sketches array<long>", lambda: work)
+    return map_texts(documents, ["doc_id", "text"], "doc_id long, print binary, sketches array<long>", lambda: work,
+                     sliced=True)
 
 
 def _print(text: str, tokens: np.ndarray) -> bytes:
@@ -85,6 +87,15 @@ def _print(text: str, tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(content, digest_size=16).digest()
 
 
+def _mask(places: list[int]) -> int:
+    """A number with the bits at ``places`` set."""
+    if len(places) == 1:
+        return 1 << places[0]
+    bits = np.zeros(places[-1] + 1, np.uint8)
+    bits[places] = 1
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     """Whether the runs that both texts have in the same order are at least ``least`` of all their runs.
 
@@ -104,15 +115,16 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     unequal = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
     tail = int(unequal[0]) if len(unequal) else n
     a, b = a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist()
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for i, value in enumerate(a):
-        places[value] = places.get(value, 0) | 1 << i
+        places.setdefault(value, []).append(i)
+    often = {value: _mask(at) for value, at in places.items() if len(at) > OFTEN}
     every = (1 << len(a)) - 1
     window = (1 << 2 * band + 1) - 1
     open_rows = every
     for j, value in enumerate(b):
-        at = places.get(value)
-        if at is not None:
+        if value in places:
+            at = often.get(value) or _mask(places[value])
             at &= window << j - band if j > band else window >> band - j
             hit = open_rows & at
             open_rows = (open_rows + hit | open_rows - hit) & every
@@ -127,7 +139,7 @@ def aligned(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFr
                                                     ).select("print", "text")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             first, second = texts_of(batch, "text_a"), texts_of(batch, "text_b")
             a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
             good = []

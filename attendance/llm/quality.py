@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendance.llm.shared import in_training_fold, labelled_texts, map_texts, stored, sum_arrays, texts_of
+from attendance.llm.shared import (in_slices, in_training_fold, labelled_texts, map_texts, stored, sum_arrays,
+                                   texts_of)
 
 FEATURES = 256
 WIDTH = 3.0              # of the kernel, in standard deviations of the statistics
@@ -101,7 +102,7 @@ def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
     types = dict(documents.dtypes)
     schema = ", ".join([*(f"{c} {types[c]}" for c in keep), "stats array<double>"])
     return map_texts(documents, [*keep, "text"], schema, lambda: lambda batch: {
-        **{c: batch.column(c) for c in keep}, "stats": [statistics(t) for t in texts_of(batch)]})
+        **{c: batch.column(c) for c in keep}, "stats": [statistics(t) for t in texts_of(batch)]}, sliced=True)
 
 
 def fit(sample: DataFrame, seed: int = 7) -> Model | None:
@@ -167,7 +168,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
         score = _scores(model.value, batch)
         return {"doc_id": batch.column("doc_id"), "score": score, "predicted": (score >= THRESHOLD).astype(np.int32)}
 
-    scored = map_texts(documents, ["doc_id", "text"], "doc_id long, score double, predicted int", lambda: work)
+    scored = map_texts(documents, ["doc_id", "text"], "doc_id long, score double, predicted int", lambda: work,
+                       sliced=True)
     return scored.select("doc_id", (~in_training_fold("doc_id", *HELD_OUT)).alias("held_out"), "score", "predicted")
 
 
@@ -182,7 +184,7 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             good = _scores(model.value, batch) >= (THRESHOLD if model.value is not None else 0)
             yield batch.filter(pa.array(good))
 

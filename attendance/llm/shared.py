@@ -18,6 +18,7 @@ from attendance.session import work_dir
 
 BROADCAST_ROWS = 2_000_000      # of a few dozen bytes each
 FAN_IN = 8                      # arrays a task, and in the end the driver, adds up
+SLICE = 500                     # rows handled at a time where large batches bring nothing
 WORD = re.compile(r"\w+")
 
 
@@ -104,14 +105,24 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, modulus:
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, which bounds the texts held as Python objects; nothing is copied."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(df: DataFrame, columns: list[str], schema: str,
-              make: Callable[[], Callable[[pa.RecordBatch], dict]]) -> DataFrame:
-    """Run a per-batch function over ``columns``; ``make`` builds it once in each task."""
+              make: Callable[[], Callable[[pa.RecordBatch], dict]], sliced: bool = False) -> DataFrame:
+    """Run a per-batch function over ``columns``; ``make`` builds it once in each task.
+
+    ``sliced`` gives the function few rows at a time, for work that gains nothing from large batches.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for batch in batches:
+        for batch in in_slices(batches) if sliced else batches:
             work = work or make()
             out = work(batch)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)

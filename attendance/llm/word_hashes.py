@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-PIECE = 1 << 20        # characters handled at a time, cut at a blank, which bounds memory for long texts
+PIECE = 1 << 18        # characters handled at a time, cut at a blank, which bounds memory for long texts
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 _TOP = 0x2FFFF         # letters above this code point are not told from signs
