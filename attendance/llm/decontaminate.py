@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendance.llm.shared import map_texts, texts_of
+from attendance.llm.shared import in_slices, map_batches, map_texts, texts_of
 from attendance.llm.word_hashes import hashed_texts, runs, word_hashes
 
 K1, B = 1.2, 0.75
@@ -208,7 +208,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, threshold:
 
     found = documents.sparkSession.createDataFrame([], FOUND)
     for part in index_parts(benchmark):
-        found = found.unionByName(map_texts(documents, ["doc_id", "text"], FOUND, finder(part)))
+        found = found.unionByName(map_texts(documents, ["doc_id", "text"], FOUND, finder(part), sliced=True))
     return found
 
 
@@ -218,8 +218,8 @@ def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataF
     kept = documents
     for part in index_parts(benchmark):
         def clean(batches, part=part):
-            for batch in batches:
+            for batch in in_slices(batches):
                 mask = [not hits for hits in search_all(part.value, texts_of(batch))]
                 yield batch.filter(pa.array(mask, pa.bool_()))
-        kept = kept.mapInArrow(clean, schema)
+        kept = map_batches(kept, clean, schema)
     return kept

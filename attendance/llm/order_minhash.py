@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm.components import components
-from attendance.llm.shared import drop_rows, in_slices, map_texts, sized, stored, texts_of
+from attendance.llm.shared import drop_rows, in_slices, map_batches, map_texts, sized, stored, texts_of
 from attendance.llm.word_hashes import hashed_texts, mix, runs
 
 RUN = 5
@@ -151,7 +151,7 @@ def aligned(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFr
 
     both = pairs.join(texts.select(F.col("print").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("print").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary").distinct()
+    return map_batches(both.select("a", "b", "text_a", "text_b"), check, "a binary, b binary").distinct()
 
 
 def classes(documents: DataFrame, sketched: DataFrame) -> DataFrame:

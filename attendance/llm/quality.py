@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendance.llm.shared import (in_slices, in_training_fold, labelled_texts, map_texts, stored, sum_arrays,
-                                   texts_of)
+from attendance.llm.shared import (in_slices, in_training_fold, labelled_texts, map_batches, map_texts, stored,
+                                   sum_arrays, texts_of)
 
 FEATURES = 256
 WIDTH = 3.0              # of the kernel, in standard deviations of the statistics
@@ -188,4 +188,4 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
             good = _scores(model.value, batch) >= (THRESHOLD if model.value is not None else 0)
             yield batch.filter(pa.array(good))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return map_batches(documents, keep, documents.schema)

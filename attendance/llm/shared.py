@@ -19,6 +19,7 @@ from attendance.session import work_dir
 BROADCAST_ROWS = 2_000_000      # of a few dozen bytes each
 FAN_IN = 8                      # arrays a task, and in the end the driver, adds up
 SLICE = 500                     # rows handled at a time where large batches bring nothing
+BATCH_BYTES = "4m"              # of text in one Arrow batch, held by the JVM and the Python worker at once
 WORD = re.compile(r"\w+")
 
 
@@ -112,6 +113,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[
             yield batch.slice(start, rows)
 
 
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with batches bounded in bytes, as texts differ widely in length.
+
+    The bound is a setting of the session and stays set, since the result is computed later.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(work, schema)
+
+
 def map_texts(df: DataFrame, columns: list[str], schema: str,
               make: Callable[[], Callable[[pa.RecordBatch], dict]], sliced: bool = False) -> DataFrame:
     """Run a per-batch function over ``columns``; ``make`` builds it once in each task.
@@ -127,7 +138,7 @@ def map_texts(df: DataFrame, columns: list[str], schema: str,
             out = work(batch)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return df.select(*columns).mapInArrow(run, schema)
+    return map_batches(df.select(*columns), run, schema)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
@@ -150,7 +161,7 @@ def sum_arrays(df: DataFrame, columns: list[str], add: Callable[[np.ndarray | No
         if total is not None:
             yield pa.RecordBatch.from_pydict({"sums": [np.asarray(total, np.float64).tobytes()]})
 
-    partial = df.select(*columns).mapInArrow(fold, "sums binary")
+    partial = map_batches(df.select(*columns), fold, "sums binary")
     arrays = partial.rdd.map(lambda row: np.frombuffer(row["sums"], np.float64))
     depth = max(2, math.ceil(math.log(max(2, arrays.getNumPartitions()), FAN_IN)))
     return arrays.treeAggregate(None, _plus, _plus, depth)
