@@ -71,8 +71,8 @@ def extract_versions(extract: DataFrame) -> DataFrame:
 
 
 def change_versions(changes: DataFrame) -> DataFrame:
-    """Change events (replays collapsed) as state versions."""
-    return collapse_replays(changes).select(*STATE_COLUMNS)
+    """Change events as state versions; replays stay, since the newest version is the same with them."""
+    return changes.select(*STATE_COLUMNS)
 
 
 def merge_versions(state: DataFrame, batch: DataFrame, batch_keys: int | None = None) -> DataFrame:
