@@ -7,9 +7,15 @@ order, so agreement follows edit similarity rather than mere overlap.
 
 Texts that agree on any sketch share a bucket. Each bucket is compared with a
 leader instead of pair by pair: its best connected text, which in a family of
-copies is the original. Further rounds take the next leaders until a round
-finds nothing new. A comparison aligns both texts' runs in a band just wide
-enough for the similarity asked for.
+copies is the original. A few further rounds take the next leaders.
+
+That joins families of copies cheaply, but leaves unlike texts of one bucket
+untested against each other. They are split by their rarest runs: similar texts
+differ in so few runs that they must share one of these, so every pair without
+one can be passed over safely, and all others are compared.
+
+A comparison aligns both texts' runs in a band just wide enough for the
+similarity asked for.
 """
 
 from __future__ import annotations
@@ -24,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm.components import components
-from attendance.llm.shared import drop_rows, in_slices, map_batches, map_texts, sized, stored, texts_of
+from attendance.llm.shared import (drop_rows, in_slices, map_batches, map_texts, sized, stored, sum_arrays,
+                                   texts_of)
 from attendance.llm.word_hashes import hashed_texts, mix, runs
 
 RUN = 5
@@ -32,6 +39,9 @@ SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 5              # runs in a sketch: two texts of similarity s agree on one with a chance of about s ** 5
 OFTEN = 64               # places from which a run's column is kept, not made again; few runs of a text have so many
+LEADERS = 4              # rounds of leaders before what is left is split by rare runs
+RARITY_BITS = 18         # runs are ordered by the count of their slot; sharing one costs time, never a pair
+MARKS = 1024             # bits that tell, without the texts, how many runs one lacks at least
 CHUNK = 1 << 18          # runs sampled at a time, which bounds memory for long texts
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -131,12 +141,16 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     return head + tail + len(a) - open_rows.bit_count() >= needed
 
 
+def _texts(prints: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
+    """(print, text) of each of ``prints``; an id used for several texts brings texts that were not asked for."""
+    listed = sized(stored(prints.join(owners, "print"), "wanted"))
+    return documents.select("doc_id", "text").join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"])
+                                                   ).select("print", "text")
+
+
 def aligned(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
     """Those of the (a, b) prints whose texts are similar. ``owners`` names one doc_id for each print."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct().join(owners, "print"), "wanted")
-    listed = sized(wanted)
-    texts = documents.select("doc_id", "text").join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"])
-                                                    ).select("print", "text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct(), documents, owners)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -144,7 +158,6 @@ def aligned(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFr
             a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
             good = []
             for n, (x, y) in enumerate(zip(hashed_texts(first), hashed_texts(second), strict=True)):
-                # An id used for several texts brings texts that were not asked for.
                 asked = _print(first[n], x) == a[n] and _print(second[n], y) == b[n]
                 good.append(asked and similar(runs(x, RUN), runs(y, RUN)))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -163,24 +176,109 @@ def classes(documents: DataFrame, sketched: DataFrame) -> DataFrame:
     members = stored(exploded.join(shared, "bucket"), "buckets")
     company = members.groupBy("print").agg(F.sum("members").alias("company"))
     members = stored(members.join(company, "print").select("bucket", "print", "company"), "members")
+    owners = owners.select("print", "doc_id")
     roots = tested = None
-    while True:
+    for _ in range(LEADERS):
         leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "print"))["print"].alias("b"),
                                                 F.count(F.lit(1)).alias("left")).where("left > 1")
         against = stored(members.join(leaders, "bucket").select(
             "bucket", "company", F.col("print").alias("a"), "b"), "leaders")
+        members = against.where("a <> b").select("bucket", F.col("a").alias("print"), "company")
         pairs = against.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if roots is not None:
             pairs = _between_classes(pairs.join(tested, ["a", "b"], "left_anti"), roots).select("a", "b")
         pairs = stored(pairs, "pairs")
-        found = stored(aligned(pairs, documents, owners.select("print", "doc_id")), "found")
+        found = stored(aligned(pairs, documents, owners), "found")
         if roots is None:
             roots, tested = components(found), pairs
         elif found.isEmpty():
-            return roots
+            tested = tested.unionByName(pairs)
+            break
         else:
             roots, tested = _joined(roots, found), tested.unionByName(pairs)
-        members = against.where("a <> b").select("bucket", F.col("a").alias("print"), "company")
+    rest = stored(_undecided(members, roots), "rest")
+    if rest.isEmpty():
+        return roots
+    pairs = stored(sharing_rare_runs(rest, documents, owners).join(tested, ["a", "b"], "left_anti"), "pairs")
+    found = stored(aligned(pairs, documents, owners), "found")
+    return roots if found.isEmpty() else _joined(roots, found)
+
+
+def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(print, root) of the texts in buckets that hold several classes; a text without links is its own root."""
+    rooted = members.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+        "bucket", "print", F.coalesce("root", "print").alias("root"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first <> last")
+    return rooted.join(mixed, "bucket", "left_semi").select("print", "root").distinct()
+
+
+def rarest(found: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> tuple[np.ndarray, int]:
+    """(the rarest of a text's labelled runs, how many of them lead).
+
+    Of two similar texts, the shorter one's leading runs and the longer one's
+    rarest runs have one in common: the texts share too many runs for all of
+    these to be missing from the other text. Any order that is the same for all
+    texts will do; with rare runs first, few unlike texts meet.
+    """
+    order = np.lexsort((found, counts[found >> np.uint64(64 - RARITY_BITS)]))
+    kept = len(found) - math.ceil(least * len(found) - 1e-9) + 1
+    return found[order[:kept]], len(found) - math.ceil(2 * least / (1 + least) * len(found) - 1e-9) + 1
+
+
+def marks(found: np.ndarray) -> np.ndarray:
+    """A bit set for each run; a bit that another text lacks stands for at least one run that it lacks."""
+    bits = np.zeros(MARKS, np.uint8)
+    bits[found % np.uint64(MARKS)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _lacks_few(x: str, y: str) -> F.Column:
+    """Whether y can have enough of x's runs for the two to be similar; this also bounds their difference in size."""
+    lacking = sum(F.bit_count(F.col(f"{x}.marks")[n].bitwiseAND(F.bitwise_not(F.col(f"{y}.marks")[n])))
+                  for n in range(MARKS // 64))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+    return lacking <= F.col(f"{x}.size") - needed + 1e-6
+
+
+def sharing_rare_runs(rest: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
+    """The (a, b) prints of ``rest`` (print, root) in different classes that can be similar by their rarest runs."""
+    texts = _texts(rest.select("print"), documents, owners)
+
+    def count(total, batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(1 << RARITY_BITS) if total is None else total
+        for tokens in hashed_texts(texts_of(batch)):
+            slots = labelled(runs(tokens, RUN)) >> np.uint64(64 - RARITY_BITS)
+            np.add.at(total, slots.astype(np.int64), 1)
+        return total
+
+    counts = documents.sparkSession.sparkContext.broadcast(sum_arrays(texts, ["text"], count))
+
+    def work(batch: pa.RecordBatch) -> dict:
+        out = {"print": [], "size": [], "leading": [], "runs": [], "marks": []}
+        given = texts_of(batch)
+        for text, tokens, wanted in zip(given, hashed_texts(given), batch.column("print").to_pylist(), strict=True):
+            if _print(text, tokens) == wanted:
+                found = labelled(runs(tokens, RUN))
+                rare, leading = rarest(found, counts.value)
+                row = wanted, len(found), leading, rare.view(np.int64), marks(found)
+                for column, value in zip(out.values(), row, strict=True):
+                    column.append(value)
+        return out
+
+    rare = stored(map_texts(texts, ["print", "text"], "print binary, size long, leading int, runs array<long>, "
+                            "marks array<long>", lambda: work, sliced=True).dropDuplicates(["print"]).join(rest, "print"),
+                  "rare")
+    held = rare.select("print", "root", "size", "leading", F.posexplode("runs").alias("place", "run")).select(
+        "run", "print", "root", "size", (F.col("place") < F.col("leading")).alias("leads"))
+    # Two texts of different classes are not both in a run's largest class, so one side of the join can leave it out.
+    largest = held.groupBy("run", "root").agg(F.count(F.lit(1)).alias("texts"), F.max("leads").alias("leads")).groupBy(
+        "run").agg(F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes"),
+                   F.max("leads").alias("led")).where("classes > 1 and led").select("run", "largest")
+    held = stored(held.join(largest, "run").join(rare.select("print", "marks"), "print"), "shared")
+    x, y = held.where("root <> largest").alias("x"), held.alias("y")
+    return x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root"))
+                  & (F.col("x.leads") | F.col("y.leads")) & _lacks_few("x", "y") & _lacks_few("y", "x")).select(
+        F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b")).distinct()
 
 
 def _between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:

@@ -112,3 +112,34 @@ def test_near_copies_are_classes(spark):
 
 def test_short_texts_are_one_run():
     assert len(runs(word_hashes("a b c"), 5)) == 1
+
+
+def test_similar_texts_meet_in_a_bucket_of_unlike_ones(spark):
+    draw = random.Random(3)
+    template = [f"t{n}" for n in range(176)]
+    unlike = [" ".join(template + [f"w{draw.randrange(10**6)}" for _ in range(30)]) for _ in range(12)]
+
+    def name(text: str) -> bytes:
+        return order_minhash._print(text, word_hashes(text))
+
+    # Leaders are taken from the largest print down, so the pair comes last.
+    first, second = sorted((f"{text} {n}" for text in [min(unlike, key=name)] for n in range(200)), key=name)[:2]
+    texts = [*sorted(unlike, key=name)[1:], first, second]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketched = spark.createDataFrame([(n, bytearray(name(t)), [1]) for n, t in enumerate(texts)],
+                                     "doc_id long, print binary, sketches array<long>")
+    found = {bytes(r.node): bytes(r.root) for r in order_minhash.classes(docs, sketched).collect()}
+    assert found == {name(first): name(first), name(second): name(first)}
+
+
+def test_similar_texts_share_a_leading_run():
+    draw = random.Random(6)
+    counts = np.random.default_rng(2).integers(0, 9, 1 << order_minhash.RARITY_BITS)
+    for _ in range(300):
+        a = np.array([draw.getrandbits(64) for _ in range(draw.randrange(1, 60))], np.uint64)
+        b = np.array([x for x in a if draw.random() > 0.1] + [draw.getrandbits(64)] * draw.randrange(2), np.uint64)
+        b = order_minhash.labelled(b) if len(b) else a
+        if order_minhash.similar(a, b):
+            short, long = sorted((a, b), key=len)
+            (rare, leading), (other, _) = order_minhash.rarest(short, counts), order_minhash.rarest(long, counts)
+            assert np.isin(rare[:leading], other).any()
