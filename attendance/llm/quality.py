@@ -97,6 +97,10 @@ def _matrix(batch: pa.RecordBatch, column: str = "stats") -> np.ndarray:
     return np.array(batch.column(column).to_pylist(), np.float64).reshape(batch.num_rows, -1)
 
 
+def _numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return np.array(batch.column(column).to_pylist(), np.float64)
+
+
 def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and the statistics of each whole text."""
     types = dict(documents.dtypes)
@@ -106,17 +110,18 @@ def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def fit(sample: DataFrame, seed: int = 7) -> Model | None:
-    """Fit on (label, stats) rows; None when there are none.
+    """Fit on (label, stats, weight) rows; None when there are none.
 
-    Three sums over the rows: means and deviations, the normal equations, and
+    A row counts as often as its weight says, so a sample that holds more of one
+    label than the data does gives the same scores as the data. Three sums over the rows: means and deviations, the normal equations, and
     counts of good and bad rows by raw score for the calibration.
     """
     def moments(total, batch):
-        x = _matrix(batch)
-        new = np.concatenate([[len(x)], x.sum(0), (x * x).sum(0)])
+        x, w = _matrix(batch), _numbers(batch, "weight")
+        new = np.concatenate([[w.sum()], w @ x, w @ (x * x)])
         return new if total is None else total + new
 
-    sums = sum_arrays(sample, ["stats"], moments)
+    sums = sum_arrays(sample, ["stats", "weight"], moments)
     if sums is None:
         return None
     n, width = sums[0], (len(sums) - 1) // 2
@@ -128,20 +133,21 @@ def fit(sample: DataFrame, seed: int = 7) -> Model | None:
                   np.zeros(FEATURES + 1), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def equations(total, batch):
-        f, y = model.features(_matrix(batch)), np.array(batch.column("label").to_pylist(), float)
-        new = np.hstack([f.T @ f, (f.T @ y)[:, None]]).ravel()
+        f, y = model.features(_matrix(batch)), _numbers(batch, "label")
+        weighted = f.T * _numbers(batch, "weight")
+        new = np.hstack([weighted @ f, (weighted @ y)[:, None]]).ravel()
         return new if total is None else total + new
 
-    system = sum_arrays(sample, ["label", "stats"], equations).reshape(FEATURES + 1, FEATURES + 2)
+    system = sum_arrays(sample, ["label", "stats", "weight"], equations).reshape(FEATURES + 1, FEATURES + 2)
     model.weights = np.linalg.solve(system[:, :-1] + RIDGE * n * np.eye(FEATURES + 1) / FEATURES, system[:, -1])
 
     def histogram(total, batch):
         bins = np.clip(((model.raw(_matrix(batch)) + 0.5) / 2 * BINS).astype(int), 0, BINS - 1)
-        y = np.array(batch.column("label").to_pylist(), float)
-        new = np.concatenate([np.bincount(bins, minlength=BINS), np.bincount(bins, y, BINS)])
+        y, w = _numbers(batch, "label"), _numbers(batch, "weight")
+        new = np.concatenate([np.bincount(bins, w, BINS), np.bincount(bins, w * y, BINS)])
         return new if total is None else total + new
 
-    every, good = sum_arrays(sample, ["label", "stats"], histogram).reshape(2, BINS)
+    every, good = sum_arrays(sample, ["label", "stats", "weight"], histogram).reshape(2, BINS)
     filled = np.flatnonzero(every)
     model.edges = (filled + 0.5) / BINS * 2 - 0.5
     model.levels = isotonic(good[filled] / every[filled], every[filled])
@@ -152,7 +158,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     """Learn from at most about ``per_label`` documents of each label outside the held-out fold."""
     texts = labelled_texts(documents, labels.withColumn("quality", F.col("quality").cast("int")), "quality",
                            *HELD_OUT, per_label)
-    return fit(stored(text_statistics(texts, ["label"]), "quality_sample"))
+    return fit(stored(text_statistics(texts, ["label", "weight"]), "quality_sample"))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -81,19 +81,20 @@ def bounded_sample(rows: DataFrame, label: str, key: str, per_class: int) -> Dat
 
     Classes smaller than the bound are kept whole, so a rare class is not
     lost beside one that holds most rows. The sample's size does not grow
-    with the data, which makes it safe to broadcast.
+    with the data, which makes it safe to broadcast. ``weight`` is the number
+    of rows that each chosen one stands for.
     """
     counts = rows.groupBy(label).count().collect()
     chance = F.lit(0.0)
     for row in counts:
         chance = F.when(F.col(label) == F.lit(row[label]), min(1.0, per_class / row["count"])).otherwise(chance)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_003)) / 1_000_003.0
-    return rows.where(draw < chance)
+    return rows.where(draw < chance).withColumn("weight", F.try_divide(F.lit(1.0), chance))
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, modulus: int, held_out: int,
                    per_class: int) -> DataFrame:
-    """(doc_id, text, label) of a bounded sample of the labelled training fold.
+    """(doc_id, text, label, weight) of a bounded sample of the labelled training fold.
 
     A document labelled more than once with one value counts once; with
     contradicting values it is left out.

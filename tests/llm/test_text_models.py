@@ -122,3 +122,12 @@ def test_preferences_share_their_prefix_once(spark):
     assert [s.text for s in got[1].rejected] == ["<|assistant|>\n", "bad<|end|>\n"]
     assert got[2].prompt == "" and got[2].rejected == []
     assert preferences.preference_examples(turns.limit(0)).count() == 0
+
+
+def test_quality_scores_do_not_depend_on_the_sample_size(spark):
+    # Made-up texts that do not tell good from bad: nine in ten are good, whatever the sample holds.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("some plain words in a line").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+    stats = np.array([quality.statistics("some plain words in a line")])
+    for per_label in (10_000, 200):
+        assert abs(quality.train(docs, labels, per_label).score(stats)[0] - 0.9) < 0.03
