@@ -17,12 +17,10 @@ from attendance.schemas import CHANGE_COLUMNS, SOURCE_COLUMNS
 # Columns of the merged appointment state: the source columns, the version
 # order and the soft-delete flag (kept as a tombstone so a late, older event
 # can never bring a cancelled appointment back).
-STATE_COLUMNS = [*SOURCE_COLUMNS, "created_at", "updated_at", "event_id", "is_deleted"]
+# The load date tells which versions a corrected delivery takes back.
+STATE_COLUMNS = [*SOURCE_COLUMNS, "created_at", "updated_at", "event_id", "is_deleted", "load_date"]
 CURRENT_COLUMNS = [*SOURCE_COLUMNS, "created_at", "updated_at"]
 
-# Batches with at most this many distinct appointments have their keys broadcast to the merge.
-BROADCAST_KEYS = 2_000_000
-
 
 def collapse_replays(changes: DataFrame) -> DataFrame:
     """One row per event_id; replays are identical, so any copy will do.
@@ -67,7 +65,8 @@ def extract_versions(extract: DataFrame) -> DataFrame:
     """Rows of the initial extract as state versions older than every change."""
     return extract.select(*SOURCE_COLUMNS, F.lit(None).cast("timestamp").alias("created_at"),
                           F.lit(None).cast("timestamp").alias("updated_at"),
-                          F.lit(None).cast("long").alias("event_id"), F.lit(False).alias("is_deleted"))
+                          F.lit(None).cast("long").alias("event_id"), F.lit(False).alias("is_deleted"),
+                          F.lit(None).cast("date").alias("load_date"))
 
 
 def change_versions(changes: DataFrame) -> DataFrame:
@@ -75,23 +74,26 @@ def change_versions(changes: DataFrame) -> DataFrame:
     return changes.select(*STATE_COLUMNS)
 
 
-def merge_versions(state: DataFrame, batch: DataFrame, batch_keys: int | None = None) -> DataFrame:
-    """Merge a batch of versions into the state; per appointment the newest version wins.
+def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of versions into state rows; per appointment the newest version wins.
+
+    One aggregation, so one shuffle; the caller passes only the part of the
+    state that the batch may touch.
+    """
+    return newest_versions(state.unionByName(batch.select(*STATE_COLUMNS)), STATE_COLUMNS).select(*STATE_COLUMNS)
+
+
+def content_digest(rows: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """Row count and digest of the rows of each group, whatever their order; copies count.
 
-    ``batch_keys`` bounds the batch's distinct keys from above (its row count
-    will do). When they are known to be few, they are broadcast:
-    untouched appointments pass through a broadcast anti join without a
-    shuffle, and only the touched ones are re-aggregated. Otherwise state and
-    batch are unioned and reduced in one aggregation, a single shuffle.
+    Two 64-bit hashes of every row are summed. A missing value is hashed as
+    such, so it differs from a shifted neighbour.
     """
-    batch = batch.select(*STATE_COLUMNS)
-    if batch_keys is None or batch_keys > BROADCAST_KEYS:
-        return newest_versions(state.unionByName(batch), STATE_COLUMNS).select(*STATE_COLUMNS)
-    keys = F.broadcast(batch.select("AppointmentID").distinct())
-    untouched = state.join(keys, "AppointmentID", "left_anti")
-    touched = state.join(keys, "AppointmentID", "left_semi")
-    merged = newest_versions(touched.unionByName(batch), STATE_COLUMNS)
-    return untouched.unionByName(merged.select(*STATE_COLUMNS))
+    values = [F.col(c) for c in columns]
+    values += [c.isNull() for c in values]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                 F.coalesce(F.concat_ws("/", *sums), F.lit("")).alias("digest"))
 
 
 def current_appointments(state: DataFrame) -> DataFrame:
@@ -105,6 +107,61 @@ def rebuild_state(extract: DataFrame, changes: DataFrame) -> DataFrame:
     return newest_versions(versions, STATE_COLUMNS).select(*STATE_COLUMNS)
 
 
+def appointment_history(extract: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each appointment with its period of validity and the source columns it changed.
+
+    The extract row comes first, then the change events by updated_at and
+    event_id, replays once. ``valid_to`` is the next version's start, NULL for
+    the newest. A version's neighbours are found by a window over one
+    appointment, whose versions are few beside the table.
+    """
+    versions = extract_versions(extract).unionByName(change_versions(collapse_replays(changes)))
+    order = Window.partitionBy("AppointmentID").orderBy(F.col("updated_at").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    before = F.lag(F.struct(*SOURCE_COLUMNS)).over(order)
+    placed = versions.select("*", F.row_number().over(order).alias("version_no"), before.alias("_before"),
+                             F.lead("updated_at").over(order).alias("valid_to"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in sorted(SOURCE_COLUMNS)]))
+    return placed.select(
+        "AppointmentID", "version_no", "event_id", F.col("updated_at").alias("valid_from"), "valid_to", "is_deleted",
+        F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
+        *[c for c in SOURCE_COLUMNS if c != "AppointmentID"])
+
+
+def merged_raw(state: DataFrame, file_rows: DataFrame) -> DataFrame:
+    """One raw row per appointment from the merged state and the rows of delivered extract files.
+
+    The newest change event decides, and a cancelled appointment has no row.
+    Without one the last file row does (greatest file name, then line), then
+    the extract row. File rows that lack an AppointmentID all stay.
+    """
+    nothing = F.lit(None)
+    known = state.select(
+        "AppointmentID", F.struct(*SOURCE_COLUMNS, "is_deleted").alias("row"),
+        F.struct(F.col("event_id").isNotNull().alias("changed"), F.lit(False).alias("filed"),
+                 nothing.cast("string").alias("file_name"), nothing.cast("long").alias("line_no")).alias("rank"))
+    filed = file_rows.select(
+        "AppointmentID", F.struct(*SOURCE_COLUMNS, F.lit(False).alias("is_deleted")).alias("row"),
+        F.struct(F.lit(False).alias("changed"), F.lit(True).alias("filed"), "file_name", "line_no").alias("rank"))
+    last = known.unionByName(filed.where("AppointmentID IS NOT NULL")).groupBy("AppointmentID").agg(
+        F.max_by("row", "rank").alias("row"))
+    unnamed = filed.where("AppointmentID IS NULL").select("AppointmentID", "row")
+    return last.unionByName(unnamed).where("NOT row.is_deleted").select("row.*").drop("is_deleted")
+
+
+def attribute_drift(earlier: DataFrame, later: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """One row per key found in both tables and attribute that differs, with both values as text.
+
+    A missing value differs from any other, and two missing ones are equal.
+    """
+    both = earlier.select(key, F.struct(*attributes).alias("old")).join(
+        later.select(key, F.struct(*attributes).alias("new")), key)
+    pairs = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(key, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(f"old.{a}").cast("string").alias("old_value"),
+                 F.col(f"new.{a}").cast("string").alias("new_value")) for a in attributes])))
+    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def change_mix(changes: DataFrame) -> DataFrame:
     """Per load date: new appointments, changes to existing ones, and cancellations."""
     events = collapse_replays(changes)

@@ -152,9 +152,3 @@ def unexpected_values(df: DataFrame, column: str, allowed: list[str]) -> DataFra
     c = F.col(column)
     return df.where(c.isNull() | ~c.isin(*allowed)).groupBy(column).agg(
         F.count(F.lit(1)).alias("rows"))
-
-
-def check_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """One row: non-null values of ``column`` outside [lo, hi]."""
-    c = F.col(column)
-    return df.agg(count_if(c.isNotNull() & ~c.between(lo, hi)).alias("violations"))

@@ -121,3 +121,24 @@ def approx_clinic_patient_counts(appts: DataFrame, rsd: float = 0.01) -> DataFra
     return appts.groupBy("clinic_name", "year", "month").agg(
         F.count(F.lit(1)).alias("visits"),
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+
+
+def clinic_expected_no_shows(appts: DataFrame, min_visits: int = 50) -> DataFrame:
+    """Each clinic's no-shows beside the number that its mix of walk-ins and lead times lets one expect.
+
+    The rate of a group (walk-ins, or one lead-time bucket) is taken over all
+    clinics and applied to each clinic's rows, so a clinic isn't blamed for
+    booking further ahead than others. Everything after the first aggregation
+    works on a few rows per clinic.
+    """
+    group = F.when(F.col("same_day_appointment"), "walk-in").otherwise(mart_lead_bucket(F.col("lead_time_days")))
+    counts = appts.groupBy("clinic_name", F.coalesce(group, F.lit("unknown")).alias("group")).agg(
+        F.count(F.lit(1)).alias("visits"), count_if(F.col("no_show")).alias("no_shows"))
+    rates = counts.groupBy("group").agg((F.sum("no_shows") / F.sum("visits")).alias("rate"))
+    overall = counts.agg(F.lit(100.0) * F.sum("no_shows") / F.sum("visits")).scalar()
+    clinics = counts.join(F.broadcast(rates), "group").groupBy("clinic_name").agg(
+        F.sum("visits").alias("visits"), F.sum("no_shows").alias("no_shows"),
+        F.sum(F.col("visits") * F.col("rate")).alias("expected_no_shows"))
+    ratio = F.try_divide(F.col("no_shows").cast("double"), F.col("expected_no_shows"))
+    return clinics.where(F.col("visits") >= min_visits).withColumn("no_show_ratio", ratio).withColumn(
+        "adjusted_rate_pct", F.col("no_show_ratio") * overall)

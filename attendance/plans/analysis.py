@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.operators import analysis, dashboard, sequences
+from attendance.operators import analysis, dashboard, risk, sequences
 from attendance.plans import common
 from attendance.sources.tables import read_extract
 
+# Appointments from this day on are scored; the model learns from the ones before.
+RISK_SINCE = "2016-05-01"
+
 # First recorded attributes per raw patient, in the reference SQL.
 FIRST_ATTRIBUTES_CTE = """
 fa AS (
@@ -388,3 +391,13 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_clinic_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct patients per clinic and month."""
     return dashboard.approx_clinic_patient_counts(common.mart(spark, data_dir))
+
+
+def clinic_expected_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clinic's no-shows against the number its mix of walk-ins and lead times lets one expect."""
+    return dashboard.clinic_expected_no_shows(common.mart(spark, data_dir))
+
+
+def no_show_risk_scores(spark: SparkSession, data_dir: str, since: str = RISK_SINCE) -> DataFrame:
+    """How likely each appointment from ``since`` on is to be missed, learnt from the earlier ones."""
+    return risk.no_show_risk(common.mart(spark, data_dir), since)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
-from attendance.plans.incremental import (IncrementalAppointments, PatientSummaryRefresher, batches_of,
-                                          load_dates)
-from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
-from attendance.sources.storage import table_path, write_table
+from attendance.plans.incremental import IncrementalAppointments, PatientSummaryRefresher, RawZone
+from attendance.schemas import PATIENT_ATTRIBUTES, SOURCE_COLUMNS
+from attendance.session import files_tag, lasting_dir, warehouse_root
+from attendance.sources.snapshots import SnapshotTable
+from attendance.sources.storage import read_text, table_path, write_table, write_text
 from attendance.sources.tables import read_changes, read_extract, read_load_log
 
 # The incremental target in the examples holds events landed up to this day.
@@ -19,28 +23,31 @@ FRESHNESS_NOW = "2016-09-01T12:00:00Z"
 DATES_PER_BATCH = 35
 
 
-def land_raw(batch: DataFrame, zone: str) -> DataFrame:
-    """Append a delivered batch to the raw zone, partitioned by load date.
+def lasting_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The place of a table that takes in one delivery to ``data_dir`` after the other.
 
-    Only the load dates present in the batch are replaced (dynamic partition
-    overwrite), so landing the same batch again leaves the zone as it was and
-    other load dates are never touched. The rebalance hint groups rows by load
-    date for few files per folder, while adaptive execution splits a load date
-    that holds a large share of the rows across several writers.
+    Only another extract starts such tables anew. Its digest is remembered for
+    its files, so it is read once and not by every job.
     """
-    (batch.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(zone))
-    return read_zone(batch.sparkSession, zone)
+    remembered = f"{warehouse_root(spark)}/extract_digests/{files_tag(spark, f'{data_dir}/appointment_extract.parquet')}"
+    digest = read_text(spark, remembered)
+    if digest is None:
+        rows = ch.content_digest(read_extract(spark, data_dir), SOURCE_COLUMNS, []).first()
+        digest = f"{rows['rows']}/{rows['digest']}"
+        write_text(spark, remembered, digest)
+    return f"{lasting_dir(spark, data_dir, digest)}/{name}"
 
 
-def read_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """The raw zone read back with the feed's declared schema and column order."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(zone).select(*CHANGE_COLUMNS)
+def landed_changes(spark: SparkSession, data_dir: str) -> RawZone:
+    """The raw zone, with the change feed's newest delivery landed in it."""
+    zone = RawZone(spark, lasting_path(spark, data_dir, "raw_zone"))
+    zone.land(read_changes(spark, data_dir))
+    return zone
 
 
 def land_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change feed in the raw zone and return the zone's rows."""
-    return land_raw(read_changes(spark, data_dir), table_path(spark, data_dir, "raw_zone/appointment_changes"))
+    return landed_changes(spark, data_dir).read()
 
 
 LAND_RAW_CHANGES_SQL = "SELECT * FROM appointment_changes"
@@ -69,9 +76,10 @@ QUALIFY row_number() OVER (PARTITION BY AppointmentID ORDER BY updated_at DESC,
 
 
 def incremental_appointments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current appointments after merging every change batch, in load-date order, into the extract."""
-    target = IncrementalAppointments(spark, table_path(spark, data_dir, "appointments_state"))
-    return target.run(read_extract(spark, data_dir), read_changes(spark, data_dir), DATES_PER_BATCH)
+    """Current appointments after merging every new or corrected load date into the extract."""
+    target = IncrementalAppointments(spark, lasting_path(spark, data_dir, "appointments_state"))
+    return ch.current_appointments(
+        target.run(read_extract(spark, data_dir), landed_changes(spark, data_dir), DATES_PER_BATCH))
 
 
 CURRENT_STATE_CTE = f"""{EVENTS_CTE},
@@ -90,8 +98,8 @@ INCREMENTAL_APPOINTMENTS_MERGE_SQL = f"WITH {CURRENT_STATE_CTE} SELECT * FROM cu
 
 def rebuild_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole raw zone over the extract and replace the current state table whole."""
-    zone = land_raw(read_changes(spark, data_dir), table_path(spark, data_dir, "raw_zone/appointment_changes"))
-    current = ch.current_appointments(ch.rebuild_state(read_extract(spark, data_dir), zone))
+    zone = landed_changes(spark, data_dir)
+    current = ch.current_appointments(ch.rebuild_state(read_extract(spark, data_dir), zone.read()))
     return write_table(current, table_path(spark, data_dir, "current_appointments"))
 
 
@@ -100,22 +108,11 @@ REBUILD_FROM_RAW_ZONE_SQL = INCREMENTAL_APPOINTMENTS_MERGE_SQL
 
 def refresh_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient mart kept current by recomputing only the patients each change batch touches."""
-    root = table_path(spark, data_dir, "patient_refresh")
+    root = lasting_path(spark, data_dir, "patient_refresh")
     target = IncrementalAppointments(spark, f"{root}/appointments_state")
     summary = PatientSummaryRefresher(spark, f"{root}/patient_summary")
-    changes = read_changes(spark, data_dir)
-    groups = batches_of(target.pending(changes), DATES_PER_BATCH)
-    if target.table.latest() is None and groups:
-        first = groups.pop(0)
-        state = target.load(read_extract(spark, data_dir), load_dates(changes, first), first)
-    else:
-        state = target.load(read_extract(spark, data_dir))
-    summary.build(state)
-    for group in groups:
-        # The patient mart is refreshed before the state is published, so a stop
-        # in between replays the batch instead of leaving the mart behind.
-        target.apply(load_dates(changes, group), group, on_merged=summary.refresh)
-    target.table.drop_superseded()
+    target.run(read_extract(spark, data_dir), landed_changes(spark, data_dir), DATES_PER_BATCH,
+               on_loaded=summary.build, on_merged=summary.refresh)
     summary.table.drop_superseded()
     return summary.table.read()
 
@@ -173,3 +170,63 @@ SELECT g.source_feed, g.load_date,
        CASE WHEN r.runs IS NULL THEN 'missing' WHEN r.partial THEN 'partial' ELSE 'failed' END AS outcome,
        coalesce(r.runs, 0) AS runs
 FROM g LEFT JOIN r USING (source_feed, load_date) WHERE NOT coalesce(r.ok, FALSE) ORDER BY 1, 2"""
+
+
+def appointment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each appointment with its period of validity and changed columns."""
+    return ch.appointment_history(read_extract(spark, data_dir), read_changes(spark, data_dir))
+
+
+def patient_mart_drift(spark: SparkSession, data_dir: str, until: str = TARGET_UNTIL) -> DataFrame:
+    """Patients whose latest attributes differ between the patient mart of load date ``until`` and today's.
+
+    The earlier snapshot is pinned once the load dates up to ``until`` are
+    merged, so later batches and their clean-up leave it as it was.
+    """
+    root = table_path(spark, data_dir, f"patient_drift/{until}")
+    extract, changes = read_extract(spark, data_dir), read_changes(spark, data_dir)
+    zone, target = RawZone(spark, f"{root}/raw_zone"), IncrementalAppointments(spark, f"{root}/appointments_state")
+    summary = PatientSummaryRefresher(spark, f"{root}/patient_summary")
+    if summary.table.pinned(until) is None:
+        zone.land(changes.where(F.col("load_date") <= F.lit(until).cast("date")))
+        target.run(extract, zone, on_loaded=summary.build, on_merged=summary.refresh)
+        summary.table.pin(until)
+    zone.land(changes)
+    target.run(extract, zone, on_loaded=summary.build, on_merged=summary.refresh)
+    summary.table.drop_superseded()
+    return ch.attribute_drift(summary.table.read(summary.table.pinned(until)), summary.table.read(), "patient_id",
+                              PATIENT_ATTRIBUTES)
+
+
+DELIVERY_SCHEMA = "load_date date, action string, held_rows long, current_appointments long"
+
+
+def deliver(extract: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Take a delivery of the change feed into the lasting tables under ``root`` and report on every load date held.
+
+    A delivered load date replaces the rows held for it; one that comes again
+    unchanged is skipped, and those not delivered stay. The tables are the raw
+    zone, the merged state and ``current_appointments``. ``action`` is 'added',
+    'corrected', 'repeated' or 'kept'; ``current_appointments`` counts the live
+    appointments whose newest version came with that load date.
+    """
+    spark = extract.sparkSession
+    zone, target = RawZone(spark, f"{root}/raw_zone"), IncrementalAppointments(spark, f"{root}/appointments_state")
+    before = target.applied()
+    zone.land(changes)
+    sent = {str(r[0]) for r in changes.select("load_date").distinct().collect()}
+    state = target.run(extract, zone)
+    current = SnapshotTable(spark, f"{root}/current_appointments")
+    current.commit(ch.current_appointments(state), {})
+    # One row per load date reaches the driver.
+    live = {str(r["load_date"]): r["count"] for r in
+            state.where("NOT is_deleted AND load_date IS NOT NULL").groupBy("load_date").count().collect()}
+
+    def action(date: str, digest: str) -> str:
+        # Judged by what was merged before, so a delivery resumed after a stop is reported as the first try would have.
+        if date not in sent:
+            return "kept"
+        return "added" if date not in before else "repeated" if before[date] == digest else "corrected"
+
+    return spark.createDataFrame([(dt.date.fromisoformat(date), action(date, digest), rows, live.get(date, 0))
+                                  for date, (rows, digest) in sorted(zone.held().items())], DELIVERY_SCHEMA)

@@ -14,16 +14,21 @@ from attendance.sources.tables import read_extract_lines
 QUARANTINE_SCHEMA = "file_name string, line_no long, reason string, line string"
 
 
+def parse_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line with its outcome, as stored; lines that do not parse also go to ``extract_quarantine``."""
+    staged = write_table(parse_extract_lines(read_extract_lines(spark, data_dir)),
+                         table_path(spark, data_dir, "extract_parse"), partition_by=["outcome"])
+    write_table(quarantined_rows(staged), table_path(spark, data_dir, "extract_quarantine"))
+    return staged
+
+
 def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every extract file into the raw table, replacing it whole.
 
-    Lines that do not parse go to the ``extract_quarantine`` table with their
-    file, line number and reason; the parsed rows are returned as stored.
+    Lines that do not parse are quarantined with their file, line number and
+    reason; the parsed rows are returned as stored.
     """
-    staged = write_table(parse_extract_lines(read_extract_lines(spark, data_dir)),
-                         table_path(spark, data_dir, "extract_parse"), partition_by=["outcome"])
-    write_table(quarantined_rows(staged), table_path(spark, data_dir, "extract_quarantine"))
-    return write_table(parsed_rows(staged), table_path(spark, data_dir, "extract_raw"))
+    return write_table(parsed_rows(parse_and_quarantine(spark, data_dir)), table_path(spark, data_dir, "extract_raw"))
 
 
 def _field_sql(name: str) -> str:

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.plans.changes import CURRENT_STATE_CTE
-from attendance.sources.storage import table_path
-from attendance.sources.tables import read_changes, read_extract
+from attendance.plans.changes import landed_changes, lasting_path
+from attendance.sources.tables import read_extract
 from attendance.streaming import changes as streams
 
 
-def _inbox(spark: SparkSession, data_dir: str) -> str:
-    return streams.deliver(read_changes(spark, data_dir), table_path(spark, data_dir, "stream/inbox"))
+def _stream_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the streaming tables live; the inbox beside them holds every load date of the raw zone.
+
+    New load dates go on into the same tables. Events already streamed can't be
+    taken back, so a corrected load date starts the tables anew.
+    """
+    zone = landed_changes(spark, data_dir)
+    root = lasting_path(spark, data_dir, f"stream-{zone.corrections()}")
+    streams.deliver(zone.read(), f"{root}/inbox")
+    return root
 
 
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an archive and a table with one row per event_id."""
-    inbox = _inbox(spark, data_dir)
-    return streams.ingest(streams.change_stream(spark, inbox), table_path(spark, data_dir, "stream/ingest"))
+    root = _stream_root(spark, data_dir)
+    return streams.ingest(streams.change_stream(spark, f"{root}/inbox"), f"{root}/ingest")
 
 
 STREAM_INGEST_CHANGES_SQL = "SELECT DISTINCT ON (event_id) * FROM appointment_changes"
@@ -25,8 +32,8 @@ STREAM_INGEST_CHANGES_SQL = "SELECT DISTINCT ON (event_id) * FROM appointment_ch
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per 15-minute window of updated_at and event type."""
-    inbox = _inbox(spark, data_dir)
-    return streams.window_counts(streams.change_stream(spark, inbox), table_path(spark, data_dir, "stream/windows"))
+    root = _stream_root(spark, data_dir)
+    return streams.window_counts(streams.change_stream(spark, f"{root}/inbox"), f"{root}/windows")
 
 
 STREAM_WINDOW_COUNTS_SQL = """
@@ -38,6 +45,6 @@ FROM ev GROUP BY ALL"""
 
 def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appointment mart kept current by micro-batches of the change stream."""
-    inbox = _inbox(spark, data_dir)
-    return streams.refresh_marts(read_extract(spark, data_dir), streams.change_stream(spark, inbox),
-                                 table_path(spark, data_dir, "stream/marts"))
+    root = _stream_root(spark, data_dir)
+    return streams.refresh_marts(read_extract(spark, data_dir), streams.change_stream(spark, f"{root}/inbox"),
+                                 f"{root}/marts")

@@ -57,6 +57,28 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Full path, size and time of each file in a folder and in its direct sub-folders."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(fs.makeQualified(root))]
+    if fs.exists(root):
+        for table in fs.listStatus(root):
+            files = fs.listStatus(table.getPath()) if table.isDirectory() else [table]
+            found += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return sorted(found)
+
+
+def _tag(data_dir: str, *parts: str) -> str:
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(data_dir)) or "data")
+    return f"{base}-{hashlib.sha256('|'.join(parts).encode()).hexdigest()[:16]}"
+
+
+def files_tag(spark: SparkSession, path: str) -> str:
+    """A name for one version of a table's files."""
+    return _tag(path, *_files(spark, path))
+
+
 def dataset_tag(spark: SparkSession, data_dir: str) -> str:
     """A folder name for one version of an input folder.
 
@@ -64,21 +86,25 @@ def dataset_tag(spark: SparkSession, data_dir: str) -> str:
     and time, so stored results never serve another folder of the same name or
     tables that have changed since.
     """
-    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(data_dir)) or "data")
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [str(fs.makeQualified(root))]
-    if fs.exists(root):
-        for table in fs.listStatus(root):
-            files = fs.listStatus(table.getPath()) if table.isDirectory() else [table]
-            found += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files]
-    return f"{base}-{hashlib.sha256('|'.join(sorted(found)).encode()).hexdigest()[:16]}"
+    return files_tag(spark, data_dir)
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    root = spark.conf.get(WAREHOUSE_CONF, None)
+    return (root or f"{work_dir(spark)}/attendance_warehouse").rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the stored models built from ``data_dir`` live."""
-    root = spark.conf.get(WAREHOUSE_CONF, None)
-    if not root:
-        root = f"{work_dir(spark)}/attendance_warehouse"
-    return f"{root.rstrip('/')}/{dataset_tag(spark, data_dir)}"
+    return f"{warehouse_root(spark)}/{dataset_tag(spark, data_dir)}"
+
+
+def lasting_dir(spark: SparkSession, data_dir: str, start: str) -> str:
+    """Where tables live that outlast deliveries to ``data_dir``.
+
+    The place depends on the folder's path and on ``start``, which names the
+    contents the tables started from, and not on the files delivered since.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{warehouse_root(spark)}/lasting/{_tag(data_dir, str(fs.makeQualified(root)), start)}"

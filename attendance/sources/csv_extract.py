@@ -28,7 +28,7 @@ def without_cr(line: F.Column) -> F.Column:
 def header_names(lines: DataFrame) -> DataFrame:
     """(file_name, names): each file's header split on commas, names trimmed."""
     header = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(F.split(without_cr(F.col("line")), ","), F.trim).alias("names"))
+        "file_name", F.transform(F.split(without_cr(F.col("line")), ","), lambda name: _trim(name)).alias("names"))
     return header.dropDuplicates(["file_name"])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from attendance.session import warehouse_dir
@@ -40,14 +42,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory() == folders)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return _names(spark, path, folders=True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    return _names(spark, path, folders=False)
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller itself made in this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -75,3 +92,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def write_at_once(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write ``df`` to a new folder that readers see only when it is complete."""
+    spark = df.sparkSession
+    arriving = f"{path.rsplit('/', 1)[0]}_arriving/{uuid.uuid4().hex}"
+    df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(arriving)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(hadoop.Path(arriving), target):
+        raise OSError(f"cannot move the written files to {path}")

@@ -15,27 +15,30 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from attendance.plans.incremental import (ClinicSummaryRefresher, IncrementalAppointments,
                                           MartRefresher, PatientSummaryRefresher)
 from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
-from attendance.sources.storage import path_exists
+from attendance.sources.storage import list_dirs, path_exists, write_at_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def deliver(changes: DataFrame, inbox: str) -> str:
-    """Deliver the feed as files, one folder per load date, unless a delivery already completed.
+    """Deliver the load dates that the inbox lacks as files, one folder per load date.
 
-    A delivery counts as complete once Spark's ``_SUCCESS`` marker exists; an
-    interrupted one is written again.
+    Each call adds one folder, which appears when complete, so a stream on the
+    inbox sees every load date once and a stopped delivery is simply repeated.
     """
-    if not path_exists(changes.sparkSession, f"{inbox}/_SUCCESS"):
-        (changes.select(*CHANGE_COLUMNS).hint("rebalance", "load_date").write.mode("overwrite")
-         .partitionBy("load_date").parquet(inbox))
+    spark = changes.sparkSession
+    earlier = list_dirs(spark, inbox)
+    dates = {d.removeprefix("load_date=") for e in earlier for d in list_dirs(spark, f"{inbox}/{e}")}
+    fresh = changes.select(*CHANGE_COLUMNS).where(~F.col("load_date").cast("string").isin(sorted(dates)))
+    if not earlier or not fresh.isEmpty():
+        write_at_once(fresh, f"{inbox}/delivery={len(earlier) + 1}", "load_date")
     return inbox
 
 
 def change_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 60) -> DataFrame:
     """The delivered feed as a stream of micro-batches."""
     return (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(inbox).select(*CHANGE_COLUMNS))
+            .option("basePath", inbox).parquet(f"{inbox}/delivery=*").select(*CHANGE_COLUMNS))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -68,7 +71,8 @@ def ingest(stream: DataFrame, root: str) -> DataFrame:
             days = [r[0] for r in fresh.select("event_day").distinct().collect()]
             seen = _stored_events(spark, root).where(F.col("event_day").isin(days) & (F.col("batch") != batch_id))
             fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
-        fresh.select(*CHANGE_COLUMNS, "event_day").write.mode("overwrite").partitionBy("event_day").parquet(
+        # Gathered by day, so a micro-batch writes few files whatever the number of its tasks.
+        fresh.select(*CHANGE_COLUMNS, "event_day").hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(
             f"{root}/events/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
@@ -121,22 +125,22 @@ def refresh_marts(extract: DataFrame, stream: DataFrame, root: str) -> DataFrame
     spark = extract.sparkSession
     target = IncrementalAppointments(spark, f"{root}/appointments_state")
     state = target.load(extract)
-    mart = MartRefresher(spark, f"{root}/appointments_mart")
+    mart = MartRefresher(spark, f"{root}/appointments_mart", target.table.record()["width"])
     patients = PatientSummaryRefresher(spark, f"{root}/patient_summary")
     clinics = ClinicSummaryRefresher(spark, f"{root}/clinic_summary")
     built = mart.build(state)
     patients.build(state, built)
     clinics.build(state, built)
 
-    def refresh(before: DataFrame, after: DataFrame, versions: DataFrame) -> None:
-        fresh = mart.refresh(before, after, versions)
-        patients.refresh(before, after, versions, fresh)
-        clinics.refresh(before, after, versions, fresh)
+    def refresh(old: DataFrame, new: DataFrame, state: DataFrame) -> None:
+        fresh = mart.refresh(old, new, state)
+        patients.refresh(old, new, state, fresh)
+        clinics.refresh(old, new, fresh)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            target.apply(df, [f"stream-{batch_id}"], on_merged=refresh)
+            target.apply(df, {f"stream-{batch_id}": ""}, on_merged=refresh)
         finally:
             df.unpersist()
 

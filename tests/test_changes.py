@@ -9,8 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
-from attendance.plans.changes import land_raw, read_zone
-from attendance.plans.incremental import IncrementalAppointments
+from attendance.plans.incremental import IncrementalAppointments, RawZone
 from attendance.schemas import CHANGE_SCHEMA
 from attendance.sources.tables import read_changes, read_extract
 
@@ -19,16 +18,23 @@ def _rows(df, key="AppointmentID"):
     return sorted(tuple(r) for r in df.orderBy(key).collect())
 
 
+def _zone(spark, root, changes):
+    zone = RawZone(spark, os.path.join(root, "zone"))
+    zone.land(changes)
+    return zone
+
+
 def test_batch_by_batch_equals_all_at_once(spark, sf_small):
     extract, changes = read_extract(spark, sf_small), read_changes(spark, sf_small)
     root = tempfile.mkdtemp(prefix="attendance-merge-")
-    target = IncrementalAppointments(spark, os.path.join(root, "state"))
-    got = target.run(extract, changes, dates_per_batch=9)
+    zone = _zone(spark, root, changes)
+    target = IncrementalAppointments(spark, os.path.join(root, "state"), ids_per_range=700)
+    got = ch.current_appointments(target.run(extract, zone, dates_per_batch=9))
     want = ch.current_appointments(ch.rebuild_state(extract, changes))
     assert _rows(got) == _rows(want)
     # A second run finds nothing pending and leaves the table as it was.
     versions = target.table.versions()
-    assert _rows(target.run(extract, changes, dates_per_batch=9)) == _rows(want)
+    assert _rows(ch.current_appointments(target.run(extract, zone, dates_per_batch=9))) == _rows(want)
     assert target.table.versions() == versions
 
 
@@ -36,11 +42,11 @@ def test_replayed_batch_changes_nothing(spark, sf_small):
     extract, changes = read_extract(spark, sf_small), read_changes(spark, sf_small)
     root = tempfile.mkdtemp(prefix="attendance-replay-")
     target = IncrementalAppointments(spark, os.path.join(root, "state"))
-    target.run(extract, changes)
+    target.run(extract, _zone(spark, root, changes))
     before = _rows(ch.current_appointments(target.state()))
     first_day = changes.agg(F.min("load_date")).first()[0]
     batch = changes.where(F.col("load_date") == first_day)
-    target.apply(batch, ["replay-under-a-new-name"])
+    target.apply(batch, {"replay-under-a-new-name": ""})
     assert _rows(ch.current_appointments(target.state())) == before
 
 
@@ -51,7 +57,7 @@ def test_stopped_run_resumes(spark, sf_small):
     target.load(extract)
     # A run that wrote a snapshot but stopped before publishing it.
     leftover = target.table.stage(target.state().limit(3))
-    got = target.run(extract, changes, dates_per_batch=20)
+    got = ch.current_appointments(target.run(extract, _zone(spark, root, changes), dates_per_batch=20))
     assert leftover not in target.table.versions()
     assert _rows(got) == _rows(ch.current_appointments(ch.rebuild_state(extract, changes)))
 
@@ -85,19 +91,62 @@ def test_late_older_event_never_overrides_and_cancel_sticks(spark):
 
 def test_landing_a_load_date_again_leaves_the_zone_unchanged(spark, sf_small):
     changes = read_changes(spark, sf_small)
-    zone = os.path.join(tempfile.mkdtemp(prefix="attendance-zone-"), "zone")
-    land_raw(changes, zone)
-    first = _rows(read_zone(spark, zone), "event_id")
+    zone = _zone(spark, tempfile.mkdtemp(prefix="attendance-zone-"), changes)
+    first, versions = _rows(zone.read(), "event_id"), zone.table.versions()
     day = changes.agg(F.max("load_date")).first()[0]
-    land_raw(changes.where(F.col("load_date") == day), zone)
-    assert _rows(read_zone(spark, zone), "event_id") == first
-    assert read_zone(spark, zone).count() == changes.count()
+    actions = zone.land(changes.where(F.col("load_date") == day).repartition(3))
+    assert _rows(zone.read(), "event_id") == first and zone.table.versions() == versions
+    assert {d for d, action in actions.items() if action == "repeated"} == {str(day)}
+    assert set(actions.values()) == {"kept", "repeated"}
+    assert zone.read().count() == changes.count()
 
 
-def test_merge_paths_agree(spark, sf_small):
+def test_a_later_delivery_merges_only_its_new_load_date(spark, sf_small):
     extract, changes = read_extract(spark, sf_small), read_changes(spark, sf_small)
-    state = ch.extract_versions(extract)
-    batch = ch.change_versions(changes)
-    small = ch.merge_versions(state, batch, batch_keys=10)
-    large = ch.merge_versions(state, batch, batch_keys=None)
-    assert _rows(small) == _rows(large)
+    last = changes.agg(F.max("load_date")).first()[0]
+    root = tempfile.mkdtemp(prefix="attendance-deliveries-")
+    zone = _zone(spark, root, changes.where(F.col("load_date") < last))
+    target = IncrementalAppointments(spark, os.path.join(root, "state"))
+    target.run(extract, zone)
+    # The next delivery holds nothing but the new day.
+    assert zone.land(changes.where(F.col("load_date") == last))[str(last)] == "added"
+    merged = []
+    apply = target.apply
+    target.apply = lambda batch, tags, *rest: (merged.append(list(tags)), apply(batch, tags, *rest))[1]
+    got = target.run(extract, zone)
+    assert merged == [[str(last)]]
+    assert _rows(zone.read(), "event_id") == _rows(changes, "event_id")
+    assert _rows(ch.current_appointments(got)) == _rows(ch.current_appointments(ch.rebuild_state(extract, changes)))
+
+
+def test_a_corrected_load_date_takes_back_what_it_gave(spark):
+    extract = spark.createDataFrame([_event(0, 7, "2016-01-01 00:00")], CHANGE_SCHEMA).select(*ch.SOURCE_COLUMNS)
+    wrong = [
+        _event(1, 7, "2016-06-02 10:00", deleted=True),    # cancelled by mistake: the extract row must return
+        _event(2, 8, "2016-06-02 11:00"),                  # never happened: appointment 8 must vanish
+        _event(3, 9, "2016-06-02 12:00", no_show="Yes"),   # replaced by an older version of the day before
+        _event(4, 9, "2016-06-01 12:00"),
+    ]
+    right = [_event(5, 10, "2016-06-02 13:00")]
+    root = tempfile.mkdtemp(prefix="attendance-corrected-")
+    zone = _zone(spark, root, spark.createDataFrame(wrong, CHANGE_SCHEMA))
+    target = IncrementalAppointments(spark, os.path.join(root, "state"), ids_per_range=2)
+    assert {r.AppointmentID for r in ch.current_appointments(target.run(extract, zone)).collect()} == {8, 9}
+    actions = zone.land(spark.createDataFrame(right, CHANGE_SCHEMA))
+    assert actions == {"2016-06-01": "kept", "2016-06-02": "corrected"}
+    current = {r.AppointmentID: r for r in ch.current_appointments(target.run(extract, zone)).collect()}
+    assert sorted(current) == [7, 9, 10]
+    assert current[7].updated_at is None and current[9].NoShow == "No"
+
+
+def test_a_merge_writes_only_the_ranges_it_touches(spark):
+    extract = spark.createDataFrame([_event(0, n, "2016-01-01 00:00") for n in range(40)], CHANGE_SCHEMA).select(
+        *ch.SOURCE_COLUMNS)
+    root = tempfile.mkdtemp(prefix="attendance-ranges-")
+    target = IncrementalAppointments(spark, os.path.join(root, "state"), ids_per_range=10)
+    target.load(extract)
+    target.apply(spark.createDataFrame([_event(1, 25, "2016-06-02 10:00", no_show="Yes")], CHANGE_SCHEMA), {"day": "x"})
+    parts = target.table.record()["parts"]
+    assert parts == {"0": 1, "1": 1, "2": 2, "3": 1}
+    target.table.drop_superseded()
+    assert target.state().count() == 40

@@ -166,3 +166,19 @@ def test_fields_of_any_length_and_blank_first_fields(spark):
     for row, (_, fields, ok) in zip(got, lines, strict=True):
         assert row.ok == ok
         assert fields is None or row.f == fields
+
+
+def test_header_names_are_trimmed_and_nothing_else(spark):
+    """Headers made up for the test: blanks around names are fine, a digit behind one isn't."""
+    from attendance.schemas import SOURCE_COLUMNS
+    from attendance.sources.csv_extract import header_problems, parse_extract_lines
+    renamed = ["PatientId", *[c for c in SOURCE_COLUMNS if c not in ("PatientId", "SMSReminder")]]
+    renamed.insert(10, "SMSReminder10")
+    values = "7,1001.0,North,F,30,0,0,0,0,0,1,2016-05-01T10:00:00Z,2016-06-01T00:00:00Z,No"
+    lines = spark.createDataFrame([("blank.csv", 1, " , ".join(SOURCE_COLUMNS) + " \t"), ("blank.csv", 2, values),
+                                   ("renamed.csv", 1, ",".join(renamed)), ("renamed.csv", 2, values)],
+                                  "file_name string, line_no long, line string")
+    assert {tuple(r) for r in header_problems(lines).collect()} == {
+        ("renamed.csv", "missing", "SMSReminder"), ("renamed.csv", "unexpected", "SMSReminder10")}
+    outcomes = {r.file_name: r.outcome for r in parse_extract_lines(lines).collect()}
+    assert outcomes == {"blank.csv": "parsed", "renamed.csv": "quarantined"}

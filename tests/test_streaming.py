@@ -49,3 +49,15 @@ def test_refreshed_mart_equals_full_rebuild(spark, sf_small):
                                 os.path.join(root, "marts"))
     want = mart_from_state(ch.rebuild_state(extract, changes))
     assert _sorted(got, "appointment_id") == _sorted(want, "appointment_id")
+
+
+def test_a_later_delivery_streams_only_new_load_dates(spark, sf_small):
+    changes = read_changes(spark, sf_small)
+    middle = changes.agg(F.expr("percentile_approx(load_date, 0.5)")).first()[0]
+    root = tempfile.mkdtemp(prefix="attendance-later-")
+    inbox = streams.deliver(changes.where(F.col("load_date") <= middle), os.path.join(root, "inbox"))
+    streams.ingest(streams.change_stream(spark, inbox), os.path.join(root, "ingest"))
+    streams.deliver(changes, inbox)
+    out = streams.ingest(streams.change_stream(spark, inbox), os.path.join(root, "ingest"))
+    assert _sorted(out, "event_id") == _sorted(ch.collapse_replays(changes), "event_id")
+    assert streams.read_archive(spark, os.path.join(root, "ingest")).count() == changes.count()
