@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from attendance.llm import (bpe, decontaminate, exact_dedup, language_id, order_minhash, pseudo_likelihood, quality,
-                            toxicity, url_filter)
+                            token_alignment, toxicity, url_filter, warc)
 from attendance.llm.shared import read_documents
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -15,9 +15,12 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 BLOCKED_HOST_TERMS = ["bet", "bets", "casino", "gambling", "loan", "loans", "pill", "pills", "porn", "poker", "viagra"]
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+CAPTURED_AT = "timestamp'2024-01-01 00:00:00'"   # the pages come without a time of capture
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file in the folder that TOKENIZER_DIR names, the word-level BPE file by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontaminate.contaminated_passages(read_documents(spark, data_dir),
                                                read_documents(spark, data_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, written to an archive and read back through the merged capture index."""
+    return warc.archived_pages(read_documents(spark, data_dir, "pages"), CAPTURED_AT).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return token_alignment.token_alignments(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
