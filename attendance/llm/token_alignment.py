@@ -33,6 +33,7 @@ from attendance.llm.shared import map_batches, map_texts, stored
 CUT = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")   # only then do plain splits at spaces differ from CUT
 KEPT_PIECES = 300_000                    # pieces a worker remembers
+BLOCK = 500                              # new pieces encoded as one text
 HEAD_PAIRS = 1_500_000                   # most frequent pairs sent to every worker; the rest is joined
 B_IDS = 1 << 20                          # a pair's code is its A id times this plus its B id
 SCORED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
@@ -83,7 +84,6 @@ class PairAligner:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 5), np.int64)      # A tokens, B tokens, groups, links, 1 if it can't be aligned
-        self.codes: list[np.ndarray] = []            # of the links, in blocks of pieces
         self.values = np.zeros((0, 3), np.int64)     # sum of counts, best links, links of pairs without a known count
 
     def pieces(self, text: str) -> list[str]:
@@ -91,34 +91,62 @@ class PairAligner:
             return [text]
         return text.split(" ") if UNEVEN.search(text) is None else CUT.split(text)
 
-    def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Align pieces not met before; returns their links' pair codes and piece numbers."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
-        b = self.b.encode(pieces, num_threads=1)
-        wrong = np.zeros(len(pieces), np.int64)
-        for n, piece in enumerate(pieces):
-            whole = (" " + piece).encode()
-            if not (b"".join(map(self.a_bytes.__getitem__, a[n])) == whole == b"".join(map(self.b_bytes.__getitem__, b[n]))):
-                wrong[n], a[n], b[n] = 1, [], []
-        (a_ids, a_ends, a_stop), (b_ids, b_ends, b_stop) = _ends(a, self.a_sizes), _ends(b, self.b_sizes)
-        text, i, j, cut = lockstep(a_ends, a_stop, b_ends, b_stop)
-        n_groups = np.bincount(text[cut], minlength=len(pieces))
-        self.groups += _group_texts(text, i, j, cut, a_ids, b_ids, len(pieces))
-        sizes = np.stack([np.diff(a_stop, prepend=0), np.diff(b_stop, prepend=0), n_groups,
+    def learn(self, pieces: list[str], named: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Align pieces not met before; returns their links' pair codes and piece numbers.
+
+        Pieces without outer white space are encoded as one text, of which each
+        gets its part. ``named`` also keeps the groups as text.
+        """
+        outer = [not p or p[0].isspace() or p[-1].isspace() or not self.cut for p in pieces]
+        pieces = [p for p, o in zip(pieces, outer) if not o] + [p for p, o in zip(pieces, outer) if o]
+        even = len(pieces) - sum(outer)
+        parts = [self._encode(pieces[n:min(n + BLOCK, even)]) for n in range(0, even, BLOCK)]
+        parts += [self._encode([p]) for p in pieces[even:]]
+        a_ids, b_ids = (np.concatenate([part[side][0] for part in parts]) for side in (0, 1))
+        a_counts, b_counts = (np.concatenate([part[side][1] for part in parts]) for side in (0, 1))
+        wrong = np.concatenate([part[2] for part in parts])
+        a_stop, b_stop = np.cumsum(a_counts), np.cumsum(b_counts)
+        text, i, j, cut = lockstep(_ends(a_ids, a_counts, self.a_sizes), a_stop, _ends(b_ids, b_counts, self.b_sizes), b_stop)
+        if named:
+            self.groups += _group_texts(text, i, j, cut, a_ids, b_ids, len(pieces))
+        sizes = np.stack([a_counts, b_counts, np.bincount(text[cut], minlength=len(pieces)),
                           np.bincount(text, minlength=len(pieces)), wrong], 1)
         first = len(self.number)
         self.number.update(zip(pieces, range(first, first + len(pieces))))
         self.sizes = np.concatenate([self.sizes, sizes])
         return a_ids[i] * B_IDS + b_ids[j], text + first
 
-
-def _ends(tokens: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' token ids, their ends counted from each text's start, and where each text's tokens stop."""
-    counts = np.array(list(map(len, tokens)), np.int64)
-    ids = np.fromiter((t for own in tokens for t in own), np.int64, counts.sum())
-    ends, stop = np.cumsum(sizes[ids]), np.cumsum(counts)
-    starts = np.r_[0, ends][stop - counts]
-    return ids, ends - np.repeat(starts, counts), stop
+    def _encode(self, pieces: list[str]) -> tuple[tuple, tuple, np.ndarray]:
+        """Token ids of all pieces and their number for each piece, by both tokenizers, and which pieces don't fit.
+
+        A piece whose tokens' bytes differ from a space and the piece gets no tokens.
+        """
+        text = " ".join(pieces)
+        whole = f" {text}".encode()
+        stops = np.cumsum([len(p.encode()) + 1 for p in pieces], dtype=np.int64)
+        sides = []
+        for ids, spelled, sizes in (
+                (self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.a_bytes, self.a_sizes),
+                (self.b.encode(text), self.b_bytes, self.b_sizes)):
+            own = np.array(ids, np.int64)
+            ends = np.r_[0, np.cumsum(sizes[own])]
+            at = np.searchsorted(ends, stops)
+            if b"".join(map(spelled.__getitem__, ids)) != whole or (ends[np.minimum(at, len(own))] != stops).any():
+                if len(pieces) == 1:
+                    nothing = np.zeros(0, np.int64), np.zeros(1, np.int64)
+                    return nothing, nothing, np.ones(1, np.int64)
+                # Halving finds the few pieces that don't fit.
+                halves = [self._encode(half) for half in (pieces[:len(pieces) // 2], pieces[len(pieces) // 2:])]
+                joined = [tuple(map(np.concatenate, zip(*(half[side] for half in halves)))) for side in (0, 1)]
+                return *joined, np.concatenate([half[2] for half in halves])
+            sides.append((own, np.diff(at, prepend=0)))
+        return *sides, np.zeros(len(pieces), np.int64)
+
+
+def _ends(ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends, counted from the start of its text."""
+    ends = np.cumsum(sizes[ids])
+    return ends - np.repeat(np.r_[0, ends][np.cumsum(counts) - counts], counts)
 
 
 def _group_texts(text, i, j, cut, a_ids, b_ids, pieces: int) -> list[str]:
@@ -146,12 +174,12 @@ def _files(documents: DataFrame, byte_file: str, piece_file: str):
         return documents.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
 
-def _numbered(aligner: PairAligner, texts: list[str | None], learnt) -> Iterator[np.ndarray | None]:
+def _numbered(aligner: PairAligner, texts: list[str | None], learnt, named: bool) -> Iterator[np.ndarray | None]:
     """Each text's piece numbers, None for a text without tokens; ``learnt(codes, pieces)`` hears of new pieces."""
     cut = [aligner.pieces(t) if t else [] for t in texts]
     new = list(dict.fromkeys(p for own in cut for p in own if p not in aligner.number))
     if new:
-        learnt(*aligner.learn(new))
+        learnt(*aligner.learn(new, named))
     for own in cut:
         numbers = np.fromiter(map(aligner.number.__getitem__, own), np.int64, len(own))
         yield numbers if own and not aligner.sizes[numbers, 4].any() else None
@@ -181,7 +209,7 @@ def pair_counts(documents: DataFrame, byte_file: str, piece_file: str) -> DataFr
             return pa.RecordBatch.from_pydict({"pair": pairs[links > 0], "links": links[links > 0]})
 
         for batch in batches:
-            for numbers in _numbered(aligner, batch.column(0).to_pylist(), learnt):
+            for numbers in _numbered(aligner, batch.column(0).to_pylist(), learnt, named=False):
                 if len(uses) < len(aligner.number):
                     uses = np.r_[uses, np.zeros(len(aligner.number) - len(uses), np.int64)]
                 if numbers is not None:
@@ -246,7 +274,7 @@ def token_alignments(documents: DataFrame, byte_file: str, piece_file: str) -> D
                 aligner.forget()
                 unknown.clear()
             rows = []
-            for numbers in _numbered(aligner, batch.column("text").to_pylist(), learnt):
+            for numbers in _numbered(aligner, batch.column("text").to_pylist(), learnt, named=True):
                 if numbers is None:
                     rows.append((0, 0, 0, 0, 0, 0, "", []))
                     continue

@@ -235,7 +235,9 @@ def read_archives(captures: DataFrame, payload: bool = False) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_pylist(found, schema=arrow_schema)
 
-    lined_up = captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # A fixed number of tasks: the rows are short, but much is read for each.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lined_up = captures.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset")
     return map_batches(lined_up, read, schema)
 
 
