@@ -31,8 +31,7 @@ from attendance.llm.bpe import byte_letters
 from attendance.llm.shared import map_batches, map_texts, stored
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")   # only then do plain splits at spaces differ from CUT
-KEPT_PIECES = 300_000                    # pieces a worker remembers
+KEPT_PIECES = 600_000                    # pieces a worker remembers
 BLOCK = 500                              # new pieces encoded as one text
 HEAD_PAIRS = 1_500_000                   # most frequent pairs sent to every worker; the rest is joined
 B_IDS = 1 << 20                          # a pair's code is its A id times this plus its B id
@@ -89,7 +88,9 @@ class PairAligner:
     def pieces(self, text: str) -> list[str]:
         if not self.cut:
             return [text]
-        return text.split(" ") if UNEVEN.search(text) is None else CUT.split(text)
+        # With single spaces and line ends only, inside the text, plain splits give the same pieces.
+        level = text.replace("\n", " ")
+        return text.split(" ") if " ".join(level.split()) == level else CUT.split(text)
 
     def learn(self, pieces: list[str], named: bool) -> tuple[np.ndarray, np.ndarray]:
         """Align pieces not met before; returns their links' pair codes and piece numbers.
@@ -157,7 +158,9 @@ def _group_texts(text, i, j, cut, a_ids, b_ids, pieces: int) -> list[str]:
     owner, a_end, b_end = text[ends].tolist(), (i[ends] + 1).tolist(), (j[ends] + 1).tolist()
     a_at = b_at = 0   # groups lie one after the other in both lists of tokens
     for piece, a_to, b_to in zip(owner, a_end, b_end):
-        group = f"{','.join(a_names[a_at:a_to])}|{','.join(b_names[b_at:b_to])}"
+        a = a_names[a_at] if a_to == a_at + 1 else ",".join(a_names[a_at:a_to])
+        b = b_names[b_at] if b_to == b_at + 1 else ",".join(b_names[b_at:b_to])
+        group = f"{a}|{b}"
         out[piece] = f"{out[piece]};{group}" if out[piece] else group
         a_at, b_at = a_to, b_to
     return out
@@ -177,7 +180,7 @@ def _files(documents: DataFrame, byte_file: str, piece_file: str):
 def _numbered(aligner: PairAligner, texts: list[str | None], learnt, named: bool) -> Iterator[np.ndarray | None]:
     """Each text's piece numbers, None for a text without tokens; ``learnt(codes, pieces)`` hears of new pieces."""
     cut = [aligner.pieces(t) if t else [] for t in texts]
-    new = list(dict.fromkeys(p for own in cut for p in own if p not in aligner.number))
+    new = list(set().union(*cut).difference(aligner.number))
     if new:
         learnt(*aligner.learn(new, named))
     for own in cut:
