@@ -8,6 +8,8 @@ order, or merging a batch twice, gives the same state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,6 +130,43 @@ def appointment_history(extract: DataFrame, changes: DataFrame) -> DataFrame:
         *[c for c in SOURCE_COLUMNS if c != "AppointmentID"])
 
 
+def figure_revisions(extract: DataFrame, changes: DataFrame, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each load date after which a clinic's quarterly visits or no-shows moved, with the figures before and after.
+
+    ``model`` makes mart rows of raw rows, one by one. An appointment counts
+    in the figures as its newest version landed so far; only load dates that
+    change this version add to the figures of the old and the new group.
+    """
+    figures = F.struct("clinic_name", "year", "quarter", F.col("no_show").cast("long").alias("missed"))
+    start = model(extract).select("appointment_id", figures.alias("figure"))
+    events = collapse_replays(changes)
+    # Modelled under its event_id, each version finds its own mart row again.
+    modelled = model(events.withColumn("AppointmentID", F.col("event_id"))).select(
+        F.col("appointment_id").alias("event_id"), figures.alias("figure"))
+    rank = F.struct("updated_at", "event_id").alias("rank")
+    landed = events.select("event_id", F.col("AppointmentID").alias("appointment_id"), "load_date", "is_deleted", rank).join(
+        modelled, "event_id", "left").withColumn("figure", F.when(~F.col("is_deleted"), F.col("figure")))
+    daily = landed.groupBy("appointment_id", "load_date").agg(F.max_by(F.struct("rank", "figure"), "rank").alias("v"))
+    own = Window.partitionBy("appointment_id").orderBy("load_date")
+    newest = daily.select("appointment_id", "load_date", F.max_by("v", "v.rank").over(
+        own.rowsBetween(Window.unboundedPreceding, 0)).alias("v"))
+    moved = newest.join(start.withColumnRenamed("figure", "first"), "appointment_id", "left").select(
+        "load_date", F.col("v.figure").alias("new"), F.when(F.row_number().over(own) == 1, F.col("first")).otherwise(
+            F.lag("v.figure").over(own)).alias("old")).where(~F.col("new").eqNullSafe(F.col("old")))
+    steps = start.select(F.lit(None).cast("date").alias("load_date"), F.lit(1).alias("sign"), "figure").unionByName(
+        moved.select("load_date", F.lit(1).alias("sign"), F.col("new").alias("figure"))).unionByName(
+        moved.select("load_date", F.lit(-1).alias("sign"), F.col("old").alias("figure"))).where("figure IS NOT NULL")
+    group = ["clinic_name", "year", "quarter"]
+    sums = steps.groupBy(*[F.col(f"figure.{c}").alias(c) for c in group], "load_date").agg(
+        F.sum("sign").alias("d_visits"), F.sum(F.col("sign") * F.col("figure.missed")).alias("d_no_shows"))
+    # One row per group and load date reaches this window.
+    upto = Window.partitionBy(*group).orderBy(F.col("load_date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    totals = sums.select("*", F.sum("d_visits").over(upto).alias("visits"), F.sum("d_no_shows").over(upto).alias("no_shows"))
+    return totals.where("load_date IS NOT NULL AND (d_visits <> 0 OR d_no_shows <> 0)").select(
+        *group, "load_date", (F.col("visits") - F.col("d_visits")).alias("visits_before"), "visits",
+        (F.col("no_shows") - F.col("d_no_shows")).alias("no_shows_before"), "no_shows")
+
+
 def merged_raw(state: DataFrame, file_rows: DataFrame) -> DataFrame:
     """One raw row per appointment from the merged state and the rows of delivered extract files.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.operators import analysis, dashboard, risk, sequences
+from attendance.operators import analysis, dashboard, reminders, returning, risk, sequences
 from attendance.plans import common
+from attendance.sources.storage import table_path, write_table
 from attendance.sources.tables import read_extract
 
 # Appointments from this day on are scored; the model learns from the ones before.
@@ -401,3 +402,14 @@ def clinic_expected_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_risk_scores(spark: SparkSession, data_dir: str, since: str = RISK_SINCE) -> DataFrame:
     """How likely each appointment from ``since`` on is to be missed, learnt from the earlier ones."""
     return risk.no_show_risk(common.mart(spark, data_dir), since)
+
+
+def adjusted_reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reminders lower no-shows between appointments alike in lead time, age and conditions."""
+    return reminders.adjusted_reminder_effect(common.mart(spark, data_dir))
+
+
+def returning_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients of each clinic who came back within eight weeks, from stored daily summaries."""
+    summaries = write_table(returning.daily_patients(common.mart(spark, data_dir)), table_path(spark, data_dir, "daily_patients"))
+    return returning.returning_patients(summaries)

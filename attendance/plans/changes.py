@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
+from attendance.operators import marts
+from attendance.operators.cleanse import flagged_appointments, stage
 from attendance.plans.incremental import IncrementalAppointments, PatientSummaryRefresher, RawZone
 from attendance.schemas import PATIENT_ATTRIBUTES, SOURCE_COLUMNS
 from attendance.session import files_tag, lasting_dir, warehouse_root
@@ -177,6 +179,14 @@ def appointment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.appointment_history(read_extract(spark, data_dir), read_changes(spark, data_dir))
 
 
+def clinic_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load date after which a clinic's quarterly visits or no-shows moved, with both figures before and after."""
+    def model(raw: DataFrame) -> DataFrame:
+        return marts.appointments(flagged_appointments(stage(raw)), marts.date_spine(spark), marts.calendar_days())
+
+    return ch.figure_revisions(read_extract(spark, data_dir), read_changes(spark, data_dir), model)
+
+
 def patient_mart_drift(spark: SparkSession, data_dir: str, until: str = TARGET_UNTIL) -> DataFrame:
     """Patients whose latest attributes differ between the patient mart of load date ``until`` and today's.
 
