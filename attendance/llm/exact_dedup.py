@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm import fuse_filter
-from attendance.llm.shared import drop_rows, sized, stored
+from attendance.llm.shared import drop_rows, sized, stored, unused_name
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIGESTS_PER_FILTER = 1_000_000
@@ -133,8 +133,9 @@ def keep_one_of_each_text(documents: DataFrame) -> DataFrame:
 
     A row that is repeated whole stays once.
     """
+    digest = unused_name(documents, "digest")
     found = stored(duplicate_groups(*split_by_age(documents.select("doc_id", "text"))).select(
-        "doc_id", F.unhex("text_sha256").alias("_digest"), "kept"), "verdicts")
-    repeated = found.where("kept").groupBy("doc_id", "_digest").count().where("count > 1")
-    return drop_rows(documents.withColumn("_digest", _digest(F.col("text"))), ["doc_id", "_digest"],
+        "doc_id", F.unhex("text_sha256").alias(digest), "kept"), "verdicts")
+    repeated = found.where("kept").groupBy("doc_id", digest).count().where("count > 1")
+    return drop_rows(documents.withColumn(digest, _digest(F.col("text"))), ["doc_id", digest],
                      found.where("not kept"), repeated).select(*documents.columns)

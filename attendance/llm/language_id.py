@@ -6,11 +6,11 @@ size, its logarithms are broadcast, and whole texts are scored in numpy.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from attendance.llm.shared import bounded_sample, in_training_fold, map_texts, stored, sum_arrays, texts_of
@@ -21,7 +21,7 @@ PIECE = 1 << 20             # characters hashed at a time, which bounds memory f
 SAMPLE_PER_LANGUAGE = 20_000
 HELD_OUT = (4, 2)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")   # numerals such as ½ or Ⅷ are none
 _PRIMES = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
@@ -63,7 +63,7 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Mode
     """Learn from at most about ``per_language`` documents of each language outside the held-out fold."""
     usable = documents.select("doc_id", "text", "lang").where(
         "lang is not null and text is not null and doc_id is not null").where(in_training_fold("doc_id", *HELD_OUT))
-    sample = stored(bounded_sample(usable, "lang", "doc_id", per_language).select("lang", "text"), "language_sample")
+    sample = stored(bounded_sample(usable, "lang", "doc_id", per_language).select("lang", "text", "weight"), "language_sample")
     names = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     if not names:
         return Model([], np.zeros(0), np.zeros((SLOTS, 0)))
@@ -71,14 +71,15 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Mode
 
     def count(total, batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros((len(names), SLOTS + 1)) if total is None else total
-        for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch), strict=True):
+        for lang, text, weight in zip(batch.column("lang").to_pylist(), texts_of(batch), batch.column("weight").to_pylist(),
+                                      strict=True):
             row = total[place[lang]]
-            row[SLOTS] += 1
+            row[SLOTS] += weight   # the prior follows the whole fold, however few texts of a language are sampled
             for slots in gram_slots(text):
                 row[:SLOTS] += np.bincount(slots, minlength=SLOTS)
         return total
 
-    counts = sum_arrays(sample, ["lang", "text"], count).reshape(len(names), SLOTS + 1)
+    counts = sum_arrays(sample, ["lang", "text", "weight"], count).reshape(len(names), SLOTS + 1)
     grams = counts[:, :SLOTS] + 0.5
     return Model(names, np.log(counts[:, SLOTS] / counts[:, SLOTS].sum()),
                  np.ascontiguousarray(np.log(grams / grams.sum(1, keepdims=True)).T))

@@ -44,6 +44,14 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_rows(documents: DataFrame, keys: list[str], dropped: DataFrame, repeated: DataFrame) -> DataFrame:
     """``documents`` without the keys in ``dropped``, and with one row of each key in ``repeated``.
 
@@ -60,9 +68,9 @@ def drop_rows(documents: DataFrame, keys: list[str], dropped: DataFrame, repeate
     kept = documents.join(small := sized(dropped), same(small), "left_anti")
     if repeated.isEmpty():
         return kept
-    listed = sized(repeated)
+    listed, copy = sized(repeated), unused_name(documents, "copy")
     once = kept.join(listed, same(listed), "left_semi").withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))).where("_copy = 1").drop("_copy")
+        copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))).where(F.col(copy) == 1).drop(copy)
     return kept.join(listed, same(listed), "left_anti").unionByName(once)
 
 
