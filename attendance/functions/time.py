@@ -56,12 +56,6 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(F.to_date(later), F.to_date(earlier))
 
 
-# Full English names, as the calendar stores them.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
-
 def calendar_columns(d: Column) -> dict[str, Column]:
     """Calendar attributes of a date: ISO week and ISO weekday (Monday = 1)."""
     return {

@@ -5,15 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
+from attendance.operators.marts import patient_summary
 from attendance.plans.changes import appointment_history, patient_mart_drift
 from attendance.plans.incremental import mart_from_state
-from attendance.operators.marts import patient_summary
 from attendance.schemas import PATIENT_ATTRIBUTES, SOURCE_COLUMNS
 from attendance.sources.tables import read_changes, read_extract
-import pytest
 
 
 def _plain_history(extract, changes):
