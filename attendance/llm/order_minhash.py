@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.llm.components import components
-from attendance.llm.shared import (drop_rows, in_slices, map_batches, map_texts, sized, stored, sum_arrays,
-                                   texts_of)
+from attendance.llm.shared import (drop_rows, in_slices, map_batches, map_texts, sized, stored, texts_of)
 from attendance.llm.word_hashes import hashed_texts, mix, runs
 
 RUN = 5
@@ -40,8 +39,6 @@ SKETCHES = 20
 SAMPLED = 5              # runs in a sketch: two texts of similarity s agree on one with a chance of about s ** 5
 OFTEN = 64               # places from which a run's column is kept, not made again; few runs of a text have so many
 LEADERS = 4              # rounds of leaders before what is left is split by rare runs
-RARITY_BITS = 18         # runs are ordered by the count of their slot; sharing one costs time, never a pair
-MARKS = 1024             # bits that tell, without the texts, how many runs one lacks at least
 CHUNK = 1 << 18          # runs sampled at a time, which bounds memory for long texts
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -71,13 +68,22 @@ def sketches(found: np.ndarray) -> np.ndarray:
                 chosen = found[least]
             else:
                 chosen = np.broadcast_to(found, ranks.shape)
-            value = np.full(len(ranks), 17, np.uint64)
-            for column in chosen.T:
-                value = mix(value * _ODD[0] + column)
-            out[start:start + step] = value
+            out[start:start + step] = _combined(chosen)
+        if len(found) == SAMPLED:
+            # One run less leaves a text similar, but too short to sample from: it has one sketch, of all its runs.
+            shorter = _combined(np.array([np.delete(found, n) for n in range(SAMPLED)]))
+            return np.r_[mix(out + np.arange(SKETCHES, dtype=np.uint64)), mix(shorter)]
         return mix(out + np.arange(SKETCHES, dtype=np.uint64))
 
 
+def _combined(chosen: np.ndarray) -> np.ndarray:
+    """One value for each row of runs, which depends on their order."""
+    value = np.full(len(chosen), 17, np.uint64)
+    for column in chosen.T:
+        value = mix(value * _ODD[0] + column)
+    return value
+
+
 def text_sketches(documents: DataFrame) -> DataFrame:
     """(doc_id, print, sketches): print identifies the sequence of words; a text without words has no sketch."""
     def work(batch: pa.RecordBatch) -> dict:
@@ -212,75 +218,50 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(mixed, "bucket", "left_semi").select("print", "root").distinct()
 
 
-def rarest(found: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> tuple[np.ndarray, int]:
-    """(the rarest of a text's labelled runs, how many of them lead).
-
-    Of two similar texts, the shorter one's leading runs and the longer one's
-    rarest runs have one in common: the texts share too many runs for all of
-    these to be missing from the other text. Any order that is the same for all
-    texts will do; with rare runs first, few unlike texts meet.
-    """
-    order = np.lexsort((found, counts[found >> np.uint64(64 - RARITY_BITS)]))
-    kept = len(found) - math.ceil(least * len(found) - 1e-9) + 1
-    return found[order[:kept]], len(found) - math.ceil(2 * least / (1 + least) * len(found) - 1e-9) + 1
-
-
-def marks(found: np.ndarray) -> np.ndarray:
-    """A bit set for each run; a bit that another text lacks stands for at least one run that it lacks."""
-    bits = np.zeros(MARKS, np.uint8)
-    bits[found % np.uint64(MARKS)] = 1
-    return np.packbits(bits).view(np.int64)
-
-
-def _lacks_few(x: str, y: str) -> F.Column:
-    """Whether y can have enough of x's runs for the two to be similar; this also bounds their difference in size."""
-    lacking = sum(F.bit_count(F.col(f"{x}.marks")[n].bitwiseAND(F.bitwise_not(F.col(f"{y}.marks")[n])))
-                  for n in range(MARKS // 64))
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
-    return lacking <= F.col(f"{x}.size") - needed + 1e-6
-
-
 def sharing_rare_runs(rest: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
-    """The (a, b) prints of ``rest`` (print, root) in different classes that can be similar by their rarest runs."""
-    texts = _texts(rest.select("print"), documents, owners)
-
-    def count(total, batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(1 << RARITY_BITS) if total is None else total
-        for tokens in hashed_texts(texts_of(batch)):
-            slots = labelled(runs(tokens, RUN)) >> np.uint64(64 - RARITY_BITS)
-            np.add.at(total, slots.astype(np.int64), 1)
-        return total
-
-    counts = documents.sparkSession.sparkContext.broadcast(sum_arrays(texts, ["text"], count))
+    """The (a, b) prints of ``rest`` (print, root) in different classes that can be similar by their rarest runs.
 
+    All texts list their runs in one order, rare ones first. The first run that
+    two similar texts share is followed, in either list, by the others they
+    share; so it stands near the head of both lists, nearer the more alike the
+    texts must be in size. A family's common runs stand there only in texts
+    that hold little else, and those are in one class already.
+    """
     def work(batch: pa.RecordBatch) -> dict:
-        out = {"print": [], "size": [], "leading": [], "runs": [], "marks": []}
-        given = texts_of(batch)
-        for text, tokens, wanted in zip(given, hashed_texts(given), batch.column("print").to_pylist(), strict=True):
-            if _print(text, tokens) == wanted:
-                found = labelled(runs(tokens, RUN))
-                rare, leading = rarest(found, counts.value)
-                row = wanted, len(found), leading, rare.view(np.int64), marks(found)
-                for column, value in zip(out.values(), row, strict=True):
-                    column.append(value)
-        return out
-
-    rare = stored(map_texts(texts, ["print", "text"], "print binary, size long, leading int, runs array<long>, "
-                            "marks array<long>", lambda: work, sliced=True).dropDuplicates(["print"]).join(rest, "print"),
-                  "rare")
-    held = rare.select("print", "root", "size", "leading", F.posexplode("runs").alias("place", "run")).select(
-        "run", "print", "root", "size", (F.col("place") < F.col("leading")).alias("leads"))
+        given, prints = texts_of(batch), batch.column("print").to_pylist()
+        found = [labelled(runs(tokens, RUN)).view(np.int64) if _print(text, tokens) == wanted else None
+                 for text, tokens, wanted in zip(given, hashed_texts(given), prints, strict=True)]
+        return {"print": prints, "runs": found}
+
+    texts = map_texts(_texts(rest.select("print"), documents, owners), ["print", "text"], "print binary, runs array<long>",
+                      lambda: work, sliced=True).where("runs is not null").dropDuplicates(["print"])
+    held = stored(texts.join(rest, "print").select("print", "root", F.size("runs").alias("size"), "runs"), "runs")
+    each = held.select("print", "root", "size", F.explode("runs").alias("run"))
+    # A run of one class only joins no classes. Such runs come first in the order, so their number is all that matters.
+    common = each.groupBy("run", "root").agg(F.count(F.lit(1)).alias("texts"), F.min("size").alias("least")).groupBy(
+        "run").agg(F.sum("texts").alias("texts"), F.min("least").alias("least"), F.count(F.lit(1)).alias("classes")
+                   ).where("classes > 1")
+    ordered = each.join(common, "run").groupBy("print", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "run", "least"))).alias("shared"))
+    placed = ordered.select("print", "root", "size", F.size("shared").alias("number"), F.posexplode("shared")).select(
+        "print", "root", "size", (F.col("size") - F.col("number") + F.col("pos")).alias("place"), "col.run", "col.least")
+    heads = stored(placed.where(_near_head("place", "size", "least")), "heads")
     # Two texts of different classes are not both in a run's largest class, so one side of the join can leave it out.
-    largest = held.groupBy("run", "root").agg(F.count(F.lit(1)).alias("texts"), F.max("leads").alias("leads")).groupBy(
-        "run").agg(F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes"),
-                   F.max("leads").alias("led")).where("classes > 1 and led").select("run", "largest")
-    held = stored(held.join(largest, "run").join(rare.select("print", "marks"), "print"), "shared")
-    x, y = held.where("root <> largest").alias("x"), held.alias("y")
+    largest = heads.groupBy("run", "root").agg(F.count(F.lit(1)).alias("texts")).groupBy("run").agg(
+        F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    heads = stored(heads.join(largest, "run"), "shared")
+    x, y = heads.where("root <> largest").alias("x"), heads.alias("y")
     return x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root"))
-                  & (F.col("x.leads") | F.col("y.leads")) & _lacks_few("x", "y") & _lacks_few("y", "x")).select(
+                  & _near_head("x.place", "x.size", "y.size") & _near_head("y.place", "y.size", "x.size")).select(
         F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b")).distinct()
 
 
+def _near_head(place: str, size: str, other: str) -> F.Column:
+    """Whether enough runs are left from ``place`` on for a text of ``size`` runs to be similar to one of ``other``."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col(size) + F.col(other))
+    return F.col(size) - F.col(place) >= needed - 1e-6
+
+
 def _between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose two texts are in different classes, with both roots; a text without links is its own root."""
     named = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left").join(

@@ -132,14 +132,47 @@ def test_similar_texts_meet_in_a_bucket_of_unlike_ones(spark):
     assert found == {name(first): name(first), name(second): name(first)}
 
 
-def test_similar_texts_share_a_leading_run():
-    draw = random.Random(6)
-    counts = np.random.default_rng(2).integers(0, 9, 1 << order_minhash.RARITY_BITS)
-    for _ in range(300):
-        a = np.array([draw.getrandbits(64) for _ in range(draw.randrange(1, 60))], np.uint64)
-        b = np.array([x for x in a if draw.random() > 0.1] + [draw.getrandbits(64)] * draw.randrange(2), np.uint64)
-        b = order_minhash.labelled(b) if len(b) else a
-        if order_minhash.similar(a, b):
-            short, long = sorted((a, b), key=len)
-            (rare, leading), (other, _) = order_minhash.rarest(short, counts), order_minhash.rarest(long, counts)
-            assert np.isin(rare[:leading], other).any()
+def _families(random_: random.Random, texts: int) -> list[str]:
+    """Made-up texts of a few families: a template with words replaced, left out or put in, and some blocks moved."""
+    templates = [[f"w{random_.randrange(5000)}" for _ in range(size)] for size in (8, 9, 40, 90, 90, 200)]
+    out = []
+    for _ in range(texts):
+        words = list(random_.choice(templates))
+        for _ in range(random_.randrange(4)):
+            at = random_.randrange(len(words))
+            words[at:at + random_.randrange(3)] = [f"w{random_.randrange(40)}"] * random_.randrange(2)
+        if random_.random() < 0.1:
+            cut = random_.randrange(len(words))
+            words = words[cut:] + words[:cut]
+        out.append(" ".join(words) or "x")
+    return sorted(set(out))
+
+
+def _similar_pairs(texts: list[str]) -> set[tuple[int, int]]:
+    found = [runs(tokens, order_minhash.RUN) for tokens in hashed_texts(texts)]
+    return {(i, j) for j in range(len(found)) for i in range(j) if order_minhash.similar(found[i], found[j])}
+
+
+def test_rare_runs_lose_no_similar_pair(spark):
+    texts = _families(random.Random(4), 300)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    owners = order_minhash.text_sketches(docs).select("print", "doc_id")
+    names = {bytes(r.print): r.doc_id for r in owners.collect()}
+    met = {tuple(sorted((names[bytes(r.a)], names[bytes(r.b)]))) for r in order_minhash.sharing_rare_runs(
+        owners.selectExpr("print", "print as root"), docs, owners).collect()}
+    similar = _similar_pairs(texts)
+    assert len(similar) > 500 and similar <= met
+    assert len(met) < len(texts) ** 2 / 6
+
+
+def test_classes_hold_the_links_of_brute_force(spark):
+    texts = _families(random.Random(5), 300)
+    short = "one two three four five six seven eight"
+    texts += [short, short + " nine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).collect()}
+    links = _similar_pairs(texts)
+    assert sum(got[i] == got[j] for i, j in links) >= 0.99 * len(links)
+    assert got[len(texts) - 1] == len(texts) - 2
+    linked = {n for pair in links for n in pair}
+    assert all(got[n] == n for n in range(len(texts)) if n not in linked)
