@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.operators import analysis, dashboard, reminders, returning, risk, sequences
+from attendance.operators import analysis, dashboard, linkage, reminders, returning, risk, sequences
 from attendance.plans import common
 from attendance.sources.storage import table_path, write_table
 from attendance.sources.tables import read_extract
@@ -404,6 +404,11 @@ def no_show_risk_scores(spark: SparkSession, data_dir: str, since: str = RISK_SI
     return risk.no_show_risk(common.mart(spark, data_dir), since)
 
 
+def repaired_id_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether appointments with a repaired patient ID belong to the patient who carries it, with trial claims beside."""
+    return linkage.repaired_id_owners(read_extract(spark, data_dir))
+
+
 def adjusted_reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far reminders lower no-shows between appointments alike in lead time, age and conditions."""
     return reminders.adjusted_reminder_effect(common.mart(spark, data_dir))
