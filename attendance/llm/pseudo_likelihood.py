@@ -6,9 +6,10 @@ gives the rest of its probability. Summed over a whole text, the logarithms
 are its pseudo-likelihood.
 
 Words are hashed into a fixed number of slots, so every model has the same
-size. Word counts cover every document. So does training, in rounds: each round
-takes its share of the documents, every partition trains a copy of the network
-on them, and the copies are averaged by the number of words they saw.
+size. Word counts cover every document. So does training, which masks each word
+of each text in turn: a round takes its share of the documents, every partition
+trains a copy of the network on them, and the copies are averaged by the number
+of words they saw.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ OWN_CLASS = 64            # the most frequent slots are classes of their own
 CLASSES = 128
 SIDE = 2                  # words read on each side
 EMBEDDED, HIDDEN = 16, 32
-MASKED = 8                # in training one word in so many is masked; scoring masks each in turn
 ROUNDS = 3
 BATCH = 4096              # words scored at a time
 STEP = 512                # masked words in a training step
@@ -96,17 +96,20 @@ class Network:
             inputs = self.embed[w].reshape(len(w), -1)
             h = np.tanh(inputs @ self.w1 + self.b1)
             logits = h @ self.w2 + self.b2
-            p = np.exp(logits - logits.max(1, keepdims=True))
+            logits -= logits.max(1, keepdims=True)
+            p = np.exp(logits, out=logits)
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(t)), t] -= 1
             back = (p @ self.w2.T) * (1 - h * h)
             step = RATE / STEP
-            inner = (back @ self.w1.T).reshape(-1, EMBEDDED)
+            inner = back @ self.w1.T
             self.w2 -= step * h.T @ p
             self.b2 -= step * p.sum(0)
             self.w1 -= step * inputs.T @ back
             self.b1 -= step * back.sum(0)
-            np.subtract.at(self.embed, w.ravel(), step * inner)
+            # One number at a time: numpy adds up repeated flat places several times faster than repeated rows.
+            places = w.reshape(-1, 1).astype(np.int64) * EMBEDDED + np.arange(EMBEDDED)
+            np.subtract.at(self.embed.reshape(-1), places.ravel(), step * inner.ravel())
 
 
 def windows_of(slots: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -122,14 +125,14 @@ def train(documents: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     flat = Network.fresh(counts, vocab)
     for turn in range(ROUNDS):
         share = documents.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
-        averaged = sum_arrays(share, ["text"], _trainer(flat, vocab, turn))
+        averaged = sum_arrays(share, ["text"], _trainer(flat, vocab))
         if averaged is not None and averaged[-1] > 0:
             flat = averaged[:-1] / averaged[-1]
     return vocab, flat.astype(np.float32)
 
 
-def _trainer(flat: np.ndarray, vocab: Vocabulary, turn: int):
-    """Fold batches into (parameters times words seen, words seen)."""
+def _trainer(flat: np.ndarray, vocab: Vocabulary):
+    """Fold batches into (parameters times words seen, words seen); every word of every text is masked once."""
     start = flat.astype(np.float32)
 
     def fold(total, batch: pa.RecordBatch) -> np.ndarray:
@@ -137,10 +140,8 @@ def _trainer(flat: np.ndarray, vocab: Vocabulary, turn: int):
         network = Network(start if not seen else total[:-1] / seen)
         windows, targets = [np.zeros((0, 2 * SIDE), np.int32)], [np.zeros(0, np.int64)]
         for slots in slots_of(texts_of(batch)):
-            # Which words are masked depends on the words alone, so a repeated task does the same.
-            at = np.flatnonzero((slots + np.arange(len(slots)) + turn) % MASKED == 0)
-            windows.append(windows_of(slots, at))
-            targets.append(vocab.classes[slots[at]])
+            windows.append(windows_of(slots, np.arange(len(slots))))
+            targets.append(vocab.classes[slots])
         targets = np.concatenate(targets)
         network.train(np.concatenate(windows), targets)
         seen += len(targets)

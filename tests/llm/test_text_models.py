@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -110,6 +111,16 @@ def test_masked_model_prefers_the_usual_order(spark, odd):
     assert scores[0].n_words == 0 and scores[0].log_likelihood == 0 and scores[0].per_word is None
 
 
+def test_masked_model_learns_from_every_word():
+    texts = ["red fox runs home", None, "one", " ".join(f"w{n}" for n in range(100))]
+    counts = np.ones(pseudo_likelihood.SLOTS)
+    vocab = pseudo_likelihood.vocabulary(counts)
+    fold = pseudo_likelihood._trainer(pseudo_likelihood.Network.fresh(counts, vocab), vocab)
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    assert fold(None, batch)[-1] == 105
+    assert fold(fold(None, batch), batch)[-1] == 210
+
+
 def test_preferences_share_their_prefix_once(spark):
     rows = [(1, s, 0, "user", "hi", 9) for s in ("chosen", "rejected")] + [
         (1, "chosen", 1, "assistant", "good", 9), (1, "rejected", 1, "assistant", "bad", 9),
