@@ -109,6 +109,16 @@ def rebuild_state(extract: DataFrame, changes: DataFrame) -> DataFrame:
     return newest_versions(versions, STATE_COLUMNS).select(*STATE_COLUMNS)
 
 
+def rebuild_in_order(extract: DataFrame, changes: DataFrame) -> DataFrame:
+    """The same state as ``rebuild_state``, lying in ranges of AppointmentID; all rows are shuffled once.
+
+    Changes are combined first, so an event delivered very many times never gathers in one task.
+    """
+    newest = newest_versions(change_versions(changes), STATE_COLUMNS).select(*STATE_COLUMNS)
+    versions = extract_versions(extract).unionByName(newest).repartitionByRange("AppointmentID")
+    return newest_versions(versions, STATE_COLUMNS).select(*STATE_COLUMNS)
+
+
 def appointment_history(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each appointment with its period of validity and the source columns it changed.
 

@@ -75,7 +75,8 @@ def patient_summary(appts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_appointments"),
         count_if(F.col("no_show")).alias("no_show_count"),
         count_if(F.col("sms_sent")).alias("sms_count"),
-        F.count_distinct("clinic_name").alias("clinics_visited"),
+        # A set per patient, as long as the list of clinics at most, spares a shuffle by patient and clinic.
+        F.size(F.collect_set("clinic_name")).cast("long").alias("clinics_visited"),
         F.min("appointment_at").alias("_first"),
         F.max("appointment_at").alias("_last"),
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from attendance.operators import changes as ch
 from attendance.operators import marts
 from attendance.operators.cleanse import flagged_appointments, repair_patient_id, stage
+from attendance.operators.touched import split_by_keys, with_keys
 from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
 from attendance.sources.snapshots import PartedTable, SnapshotTable
 
@@ -106,8 +107,10 @@ class IncrementalAppointments:
             return self.state()
         low, high = extract.agg(F.min("AppointmentID"), F.max("AppointmentID")).first()
         width = max(self.ids_per_range, ((high or 0) - (low or 0)) // MOST_RANGES)
-        state = ch.extract_versions(extract) if batch is None else ch.rebuild_state(extract, batch)
-        version = self.table.stage(state, self._range(width))
+        if batch is None:
+            version = self.table.stage(ch.extract_versions(extract), self._range(width))
+        else:
+            version = self.table.stage(None, self._range(width), settled=ch.rebuild_in_order(extract, batch))
         return self.table.publish(version, {"applied": applied or {}, "width": width})
 
     def apply(self, batch: DataFrame, tags: dict[str, str], on_merged=None, taken_back: list[str] | None = None,
@@ -141,11 +144,13 @@ class IncrementalAppointments:
             place = self._range(record["width"])
             ranges = [str(r[0]) for r in keys.select(place).distinct().collect()]
             before = self.table.read(parts=ranges)
-            version = self.table.stage(ch.merge_versions(before.where(~stale), versions), place, ranges)
+            # Only appointments that the batch may touch are shuffled; the others are copied as they lie.
+            touched, others_held = split_by_keys(before, "AppointmentID", keys)
+            version = self.table.stage(ch.merge_versions(touched.where(~stale), versions), place, ranges, others_held)
             if on_merged is not None:
-                state = self.table.read_staged(version)
-                on_merged(before.join(keys, "AppointmentID", "left_semi"),
-                          self.table.read_staged(version, ranges).join(keys, "AppointmentID", "left_semi"), state)
+                on_merged(touched.join(keys, "AppointmentID", "left_semi"),
+                          with_keys(self.table.read_staged(version, ranges), "AppointmentID", keys),
+                          self.table.read_staged(version))
             return self.table.publish(version, {"applied": done | tags, "width": record["width"]})
         finally:
             keys.unpersist()
@@ -216,14 +221,20 @@ class PatientSummaryRefresher:
         """
         current = self.table.read()
         repaired = repair_patient_id(F.col("PatientId")).alias("patient_id")
-        touched = old.select(repaired).unionByName(new.select(repaired)).distinct()
-        if mart is None:
-            # Every visit of a touched patient is needed, not only the touched visits.
-            mart = mart_from_state(state.withColumn("patient_id", repair_patient_id(F.col("PatientId"))).join(
-                touched, "patient_id", "left_semi").drop("patient_id"))
-        fresh = marts.patient_summary(mart.join(touched, "patient_id", "left_semi"))
-        kept = current.join(touched, "patient_id", "left_anti")
-        return self.table.commit(kept.unionByName(fresh), {})
+        touched = old.select(repaired).unionByName(new.select(repaired)).distinct().persist()
+        try:
+            if mart is None:
+                # Every visit of a touched patient is needed, not only the touched visits.
+                named = state.withColumn("patient_id", repair_patient_id(F.col("PatientId")))
+                mart = mart_from_state(split_by_keys(named, "patient_id", touched)[0].drop("patient_id"))
+                visits = mart.join(touched, "patient_id", "left_semi")
+            else:
+                visits = with_keys(mart, "patient_id", touched)
+            unsure, kept = split_by_keys(current, "patient_id", touched)
+            return self.table.commit(kept.unionByName(unsure.join(touched, "patient_id", "left_anti")).unionByName(
+                marts.patient_summary(visits)), {})
+        finally:
+            touched.unpersist()
 
 
 class MartRefresher:

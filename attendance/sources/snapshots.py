@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from attendance.sources.storage import delete_made, list_dirs, list_files, path_exists, read_text, write_text
 
+FILES_PER_PART = 16
+
 
 class SnapshotTable:
     """A table kept as ``<root>/v=<n>`` folders with ``<root>/_commits/<n>.json`` records."""
@@ -154,17 +157,31 @@ class PartedTable(SnapshotTable):
         paths = [f"{self.root}/v={v}/part={p}" for p, v in layout["parts"].items() if parts is None or p in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def stage(self, df: DataFrame, part: Column | None = None, replaced: Collection[str] | None = None) -> int:
-        """Write ``df`` by ``part``; its parts take the place of those in ``replaced``, of all parts when None."""
-        cut = df.withColumn("part", F.lit("all") if part is None else part.cast("string"))
+    def stage(self, df: DataFrame | None, part: Column | None = None, replaced: Collection[str] | None = None,
+              settled: DataFrame | None = None) -> int:
+        """Write ``df`` by ``part``; its parts take the place of those in ``replaced``, of all parts when None.
+
+        ``settled`` rows are written too. They lie together by part already, as
+        those read from a table with the same parts do, and aren't shuffled.
+        """
+        name = F.lit("all") if part is None else part.cast("string")
+        pieces = [] if df is None else [df.withColumn("part", name)]
+        if settled is not None:
+            settled = settled.withColumn("part", name)
+            # Each change adds a file to a part; once they are many, the part's rows are gathered again.
+            scattered = replaced is not None and len(settled.inputFiles()) > FILES_PER_PART * max(1, len(replaced))
+            pieces += [settled] if scattered else []
+        gathered = [reduce(DataFrame.unionByName, pieces).hint("rebalance", "part")] if pieces else []
+        cut = reduce(DataFrame.unionByName, gathered + ([] if settled is None or scattered else [settled]))
+        schema = cut.drop("part").schema
         latest = self.latest()
         version = self._next_version(latest[0] if latest else 0)
-        cut.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/v={version}")
+        cut.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/v={version}")
         kept = {} if replaced is None or latest is None else {
             p: v for p, v in latest[1]["parts"].items() if p not in set(replaced)}
         new = {d.removeprefix("part="): version for d in list_dirs(self.spark, f"{self.root}/v={version}")
                if d.startswith("part=")}
-        self.layouts[version] = {"schema": df.schema.jsonValue(), "parts": kept | new}
+        self.layouts[version] = {"schema": schema.jsonValue(), "parts": kept | new}
         return version
 
     def publish(self, version: int, record: dict) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
+from attendance.operators.touched import split_by_keys, with_keys
 from attendance.plans.incremental import IncrementalAppointments, RawZone
 from attendance.schemas import CHANGE_SCHEMA
 from attendance.sources.tables import read_changes, read_extract
@@ -150,3 +151,28 @@ def test_a_merge_writes_only_the_ranges_it_touches(spark):
     assert parts == {"0": 1, "1": 1, "2": 2, "3": 1}
     target.table.drop_superseded()
     assert target.state().count() == 40
+
+
+def test_only_rows_that_keys_may_touch_are_told_apart(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 5) AS k", "id AS v")
+    keys = spark.createDataFrame([(n * 40,) for n in range(500)] + [(None,), (-7,)], "k long")
+    unsure, rest = split_by_keys(rows, "k", keys)
+    wanted = {n * 40 for n in range(500)}
+    found = {r.v for r in unsure.collect()}
+    assert found >= wanted | {5} and len(found) < 4000
+    assert {r.v for r in rest.collect()} == set(range(20_000)) - found
+    assert {r.v for r in with_keys(rows, "k", keys).collect()} == wanted
+    assert split_by_keys(rows, "k", keys.limit(0))[1].count() == 20_000
+
+
+def test_a_merge_shuffles_no_untouched_appointment(spark, monkeypatch):
+    extract = spark.createDataFrame([_event(0, n, "2016-01-01 00:00") for n in range(400)], CHANGE_SCHEMA).select(
+        *ch.SOURCE_COLUMNS)
+    target = IncrementalAppointments(spark, tempfile.mkdtemp(prefix="attendance-touched-"))
+    target.load(extract)
+    merge, merged = ch.merge_versions, []
+    monkeypatch.setattr(ch, "merge_versions", lambda state, batch: (merged.append(state.count()), merge(state, batch))[1])
+    target.apply(spark.createDataFrame([_event(1, 25, "2016-06-02 10:00", no_show="Yes")], CHANGE_SCHEMA), {"day": "x"})
+    assert merged[0] < 100
+    state = {r.AppointmentID: r.NoShow for r in target.state().collect()}
+    assert len(state) == 400 and [n for n, missed in state.items() if missed == "Yes"] == [25]
