@@ -250,16 +250,20 @@ class MartRefresher:
     def build(self, state: DataFrame) -> DataFrame:
         if self.table.latest() is not None:
             return self.table.read()
-        return self.table.publish(self.table.stage(mart_from_state(state), self.range), {})
+        # The state lies in the same ranges.
+        return self.table.publish(self.table.stage(None, self.range, settled=mart_from_state(state)), {})
 
     def refresh(self, old: DataFrame, new: DataFrame, state: DataFrame) -> DataFrame:
         """Replace the rows of touched appointments; those cancelled or turned invalid drop out."""
         keys = old.select("AppointmentID").unionByName(new.select("AppointmentID")).distinct().withColumnRenamed(
-            "AppointmentID", "appointment_id")
-        ranges = [str(r[0]) for r in keys.select(self.range).distinct().collect()]
-        kept = self.table.read(parts=ranges).join(keys, "appointment_id", "left_anti")
-        fresh = kept.unionByName(mart_from_state(new))
-        return self.table.publish(self.table.stage(fresh, self.range, ranges), {})
+            "AppointmentID", "appointment_id").persist()
+        try:
+            ranges = [str(r[0]) for r in keys.select(self.range).distinct().collect()]
+            unsure, kept = split_by_keys(self.table.read(parts=ranges), "appointment_id", keys)
+            fresh = unsure.join(keys, "appointment_id", "left_anti").unionByName(mart_from_state(new))
+            return self.table.publish(self.table.stage(fresh, self.range, ranges, kept), {})
+        finally:
+            keys.unpersist()
 
 
 class ClinicSummaryRefresher:
