@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendance.functions import count_if
+from attendance.operators.touched import split_by_keys
 from attendance.schemas import CHANGE_COLUMNS, SOURCE_COLUMNS
 
 # Columns of the merged appointment state: the source columns, the version
@@ -182,10 +183,13 @@ def merged_raw(state: DataFrame, file_rows: DataFrame) -> DataFrame:
 
     The newest change event decides, and a cancelled appointment has no row.
     Without one the last file row does (greatest file name, then line), then
-    the extract row. File rows that lack an AppointmentID all stay.
+    the extract row. File rows that lack an AppointmentID all stay. ``state``
+    has one row per appointment; those that no file names are passed on as they lie.
     """
     nothing = F.lit(None)
-    known = state.select(
+    filed_ids = file_rows.where("AppointmentID IS NOT NULL").select("AppointmentID").distinct()
+    named, others = split_by_keys(state, "AppointmentID", filed_ids)
+    known = named.select(
         "AppointmentID", F.struct(*SOURCE_COLUMNS, "is_deleted").alias("row"),
         F.struct(F.col("event_id").isNotNull().alias("changed"), F.lit(False).alias("filed"),
                  nothing.cast("string").alias("file_name"), nothing.cast("long").alias("line_no")).alias("rank"))
@@ -195,7 +199,8 @@ def merged_raw(state: DataFrame, file_rows: DataFrame) -> DataFrame:
     last = known.unionByName(filed.where("AppointmentID IS NOT NULL")).groupBy("AppointmentID").agg(
         F.max_by("row", "rank").alias("row"))
     unnamed = filed.where("AppointmentID IS NULL").select("AppointmentID", "row")
-    return last.unionByName(unnamed).where("NOT row.is_deleted").select("row.*").drop("is_deleted")
+    merged = last.unionByName(unnamed).where("NOT row.is_deleted").select("row.*").drop("is_deleted")
+    return others.where("NOT is_deleted").select(*merged.columns).unionByName(merged)
 
 
 def attribute_drift(earlier: DataFrame, later: DataFrame, key: str, attributes: list[str]) -> DataFrame:
