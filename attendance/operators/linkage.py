@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendance.functions import is_fractional, strip_decimal_point
+from attendance.sources.storage import write_working
 
 CONDITIONS = ["LowIncome", "Hypertension", "Diabetes", "SubstanceUseDisorder", "Disability"]
 BIRTH_GAPS = [1.05, 2.05, 5.0]    # years between two estimates of a birth; ages are whole years, so one year is no contradiction
@@ -45,12 +46,15 @@ def next_patient(patients: DataFrame) -> DataFrame:
 
 
 def latest_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(the latest appointment of each patient with two or more rows, all other rows); repeats of a row go with it."""
+    """(the latest appointment of each patient with two or more rows, all other rows); repeats of a row go with it.
+
+    The marked rows are stored, since every later step reads them.
+    """
     latest = rows.groupBy("PatientId").agg(F.max("AppointmentID").alias("latest"), F.count(F.lit(1)).alias("n"))
     marked = rows.join(latest, "PatientId").withColumn(
         "apart", F.coalesce((F.col("n") > 1) & (F.col("AppointmentID") == F.col("latest")), F.lit(False)))
-    return (marked.where("apart").drop("latest", "n", "apart").dropDuplicates(["AppointmentID"]),
-            marked.where("not apart").drop("latest", "n", "apart"))
+    marked = write_working(marked.drop("latest", "n"), "latest_apart")
+    return marked.where("apart").drop("apart").dropDuplicates(["AppointmentID"]), marked.where("not apart").drop("apart")
 
 
 def evidence(claims: DataFrame, known: DataFrame) -> DataFrame:
@@ -59,6 +63,7 @@ def evidence(claims: DataFrame, known: DataFrame) -> DataFrame:
         F.percentile_approx("born", 0.5).alias("p_born"),
         *[F.avg(c).alias(f"p_{c}") for c in ["male", *CONDITIONS]])
     visits = known.groupBy(F.col("PatientId").cast("long").alias("patient_id"), "clinic").agg(F.count(F.lit(1)).alias("visits"))
+    visits = write_working(visits, "clinic_visits")
     clinics = visits.groupBy("clinic").agg(F.sum("visits").alias("of_clinic"))
     every = clinics.agg(F.sum("of_clinic")).first()[0] or 0
     rarity = F.round(F.ln(F.lit(float(every)) / F.col("of_clinic")))

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendance.session import warehouse_dir
+from attendance.session import warehouse_dir, warehouse_root
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -28,6 +28,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_working(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table that several steps read to a fresh shared folder and return it read back."""
+    path = f"{warehouse_root(df.sparkSession)}/working/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a layer by name for later scans and ad-hoc SQL, without storing it."""
     df.createOrReplaceTempView(name)
