@@ -30,3 +30,14 @@ def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
 def with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is among ``keys``."""
     return split_by_keys(rows, key, keys)[0].join(keys, key, "left_semi").select(*rows.columns)
+
+
+def all_distinct(rows: DataFrame, key: str) -> bool:
+    """Whether no whole number in ``key`` is missing or comes twice.
+
+    Neighbouring numbers are counted together in one word of bits, so far fewer rows than numbers are shuffled.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(F.lit(63)).cast("int"))
+    words = rows.groupBy(F.shiftright(key, WORD).alias("_word")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or(bit)).alias("numbers"))
+    return words.where("_word IS NULL OR rows > numbers").isEmpty()

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from attendance.operators import changes as ch
 from attendance.operators import marts
 from attendance.operators.cleanse import flagged_appointments, repair_patient_id, stage
-from attendance.operators.touched import split_by_keys, with_keys
+from attendance.operators.touched import all_distinct, split_by_keys, with_keys
 from attendance.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
-from attendance.sources.snapshots import PartedTable, SnapshotTable
+from attendance.sources.snapshots import PartedTable, SnapshotTable, lies_by_part
 
 IDS_PER_RANGE = 10_000_000   # appointment IDs rise with booking time, so a day's changes touch few ranges
 MOST_RANGES = 50_000         # of the first load; wider ranges are used for IDs that lie far apart
@@ -67,7 +67,10 @@ class RawZone:
         fresh = [d for d, action in actions.items() if action in ("added", "corrected")]
         if fresh or not self.table.record():
             rows = load_dates(changes.select(*CHANGE_COLUMNS), fresh)
-            self.table.publish(self.table.stage(rows, F.col("load_date"), fresh), {
+            # A feed written day by day lies by load date already.
+            settled = lies_by_part(rows, F.col("load_date"))
+            self.table.publish(self.table.stage(None if settled else rows, F.col("load_date"), fresh,
+                                                rows if settled else None), {
                 "loads": held | sent, "corrections": self.corrections() + ("corrected" in actions.values())})
         return actions
 
@@ -110,7 +113,13 @@ class IncrementalAppointments:
         if batch is None:
             version = self.table.stage(ch.extract_versions(extract), self._range(width))
         else:
-            version = self.table.stage(None, self._range(width), settled=ch.rebuild_in_order(extract, batch))
+            merged, others = extract, None
+            if lies_by_part(extract, self._range(width)) and all_distinct(extract, "AppointmentID"):
+                # Only appointments that the batch may touch are shuffled; the others are copied as they lie.
+                merged, others = split_by_keys(extract, "AppointmentID", batch.select("AppointmentID"))
+            state = ch.rebuild_in_order(merged, batch)
+            version = self.table.stage(None, self._range(width), settled=state if others is None else
+                                       ch.extract_versions(others).unionByName(state))
         return self.table.publish(version, {"applied": applied or {}, "width": width})
 
     def apply(self, batch: DataFrame, tags: dict[str, str], on_merged=None, taken_back: list[str] | None = None,

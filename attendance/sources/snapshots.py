@@ -18,7 +18,19 @@ from pyspark.sql.types import StructType
 
 from attendance.sources.storage import delete_made, list_dirs, list_files, path_exists, read_text, write_text
 
-FILES_PER_PART = 16
+FILES_PER_PART = 32
+COMPRESSION = "zstd"     # tables that are kept and written anew at every change are worth the denser form
+
+
+def lies_by_part(rows: DataFrame, part: Column) -> bool:
+    """Whether each task reads few parts of ``rows``, so that writing them by part as they lie gives few files.
+
+    In a table ordered by ``part`` only neighbouring tasks share a part.
+    """
+    places = rows.select(F.spark_partition_id().alias("task"), part.alias("part")).distinct()
+    found = places.agg(F.count(F.lit(1)).alias("files"), F.count_distinct("task").alias("tasks"),
+                       F.count_distinct(F.coalesce(F.col("part").cast("string"), F.lit(""))).alias("parts")).first()
+    return found["files"] <= 2 * (found["tasks"] + found["parts"])
 
 
 class SnapshotTable:
@@ -65,7 +77,7 @@ class SnapshotTable:
         """
         latest = self.latest()
         version = self._next_version(latest[0] if latest else 0)
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{self.root}/v={version}")
         return version
 
     def _next_version(self, latest: int) -> int:
@@ -176,7 +188,8 @@ class PartedTable(SnapshotTable):
         schema = cut.drop("part").schema
         latest = self.latest()
         version = self._next_version(latest[0] if latest else 0)
-        cut.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/v={version}")
+        cut.write.mode("errorifexists").partitionBy("part").option("compression", COMPRESSION).parquet(
+            f"{self.root}/v={version}")
         kept = {} if replaced is None or latest is None else {
             p: v for p, v in latest[1]["parts"].items() if p not in set(replaced)}
         new = {d.removeprefix("part="): version for d in list_dirs(self.spark, f"{self.root}/v={version}")

@@ -9,9 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from attendance.operators import changes as ch
-from attendance.operators.touched import split_by_keys, with_keys
+from attendance.operators.touched import all_distinct, split_by_keys, with_keys
 from attendance.plans.incremental import IncrementalAppointments, RawZone
 from attendance.schemas import CHANGE_SCHEMA
+from attendance.sources.snapshots import lies_by_part
 from attendance.sources.tables import read_changes, read_extract
 
 
@@ -176,3 +177,26 @@ def test_a_merge_shuffles_no_untouched_appointment(spark, monkeypatch):
     assert merged[0] < 100
     state = {r.AppointmentID: r.NoShow for r in target.state().collect()}
     assert len(state) == 400 and [n for n, missed in state.items() if missed == "Yes"] == [25]
+
+
+def test_a_first_load_shuffles_no_untouched_appointment(spark, monkeypatch):
+    rows = spark.createDataFrame([_event(0, n, "2016-01-01 00:00") for n in range(400)], CHANGE_SCHEMA).select(
+        *ch.SOURCE_COLUMNS)
+    batch = spark.createDataFrame([_event(n, n * 50, "2016-06-02 10:00", no_show="Yes") for n in range(1, 4)], CHANGE_SCHEMA)
+    merged, rebuild = [], ch.rebuild_in_order
+    monkeypatch.setattr(ch, "rebuild_in_order", lambda e, b: merged.append(e.count()) or rebuild(e, b))
+    # An ID that comes twice still gives one row, so then all rows are merged.
+    for extract in (rows, rows.unionByName(rows.where("AppointmentID = 7"))):
+        root = tempfile.mkdtemp(prefix="attendance-first-")
+        state = IncrementalAppointments(spark, root, ids_per_range=100).load(extract, batch, {"day": "x"})
+        assert _rows(state) == _rows(ch.rebuild_state(extract, batch))
+    assert merged[0] < 150 and merged[1] == 401
+
+
+def test_order_and_repeats_are_told(spark):
+    ids = spark.range(0, 3000, 1, 6).selectExpr("id - 100 AS k")
+    assert lies_by_part(ids, F.floor(F.col("k") / 100))
+    assert not lies_by_part(ids, F.col("k") % 100)
+    assert all_distinct(ids, "k") and all_distinct(ids.limit(0), "k")
+    assert not all_distinct(ids.unionByName(ids.where("k = -37")), "k")
+    assert not all_distinct(ids.selectExpr("nullif(k, 5) AS k"), "k")
