@@ -69,7 +69,8 @@ def latest_patient_attributes(appts: DataFrame) -> DataFrame:
 
 def patient_summary(appts: DataFrame) -> DataFrame:
     """Per patient: latest attributes and lifetime visit statistics, in one aggregation."""
-    latest = F.max_by(F.struct(*PATIENT_ATTRIBUTES), F.struct("appointment_at", "appointment_id"))
+    # The order comes first in one struct with the attributes, which shuffles less than both apart.
+    latest = F.max(F.struct("appointment_at", "appointment_id", *PATIENT_ATTRIBUTES))
     stats = appts.groupBy("patient_id").agg(
         latest.alias("_l"),
         F.count(F.lit(1)).alias("total_appointments"),
@@ -78,7 +79,6 @@ def patient_summary(appts: DataFrame) -> DataFrame:
         # A set per patient, as long as the list of clinics at most, spares a shuffle by patient and clinic.
         F.size(F.collect_set("clinic_name")).cast("long").alias("clinics_visited"),
         F.min("appointment_at").alias("_first"),
-        F.max("appointment_at").alias("_last"),
     )
     return stats.select(
         "patient_id",
@@ -87,7 +87,7 @@ def patient_summary(appts: DataFrame) -> DataFrame:
         pct_rounded(F.col("no_show_count"), F.col("total_appointments"), 1).alias("no_show_rate_pct"),
         "sms_count", "clinics_visited",
         F.to_date("_first").alias("first_appointment_at"),
-        F.to_date("_last").alias("last_appointment_at"),
+        F.to_date("_l.appointment_at").alias("last_appointment_at"),
     )
 
 
