@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ from attendance.llm.bpe import byte_letters
 from attendance.llm.shared import map_batches, map_texts, stored
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-KEPT_PIECES = 600_000                    # pieces a worker remembers
+KEPT_PIECES = 900_000                    # pieces a worker remembers
 BLOCK = 500                              # new pieces encoded as one text
 HEAD_PAIRS = 1_500_000                   # most frequent pairs sent to every worker; the rest is joined
 B_IDS = 1 << 20                          # a pair's code is its A id times this plus its B id
@@ -75,15 +76,25 @@ class PairAligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode()
                         for n, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        self.spellings = _spellings(len(self.a_sizes), len(self.b_sizes))
         # Cutting at spaces needs a vocabulary where a space only begins a token, or fills it.
         self.cut = all("▁" not in p.lstrip("▁") for p in map(self.b.id_to_piece, range(self.b.get_piece_size())))
+        self.job = ""
         self.forget()
 
+    def start(self, job: str) -> None:
+        """Begin a task of ``job``; what earlier tasks of the same job learnt here is kept."""
+        if self.job != job:
+            self.forget()
+            self.job = job
+
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 5), np.int64)      # A tokens, B tokens, groups, links, 1 if it can't be aligned
         self.values = np.zeros((0, 3), np.int64)     # sum of counts, best links, links of pairs without a known count
+        self.links: list[tuple[np.ndarray, np.ndarray]] = []   # pair codes and the pieces they link in
+        self.unknown: dict[int, list[int]] = {}      # each piece's pair codes without a known count
 
     def pieces(self, text: str) -> list[str]:
         if not self.cut:
@@ -109,7 +120,8 @@ class PairAligner:
         a_stop, b_stop = np.cumsum(a_counts), np.cumsum(b_counts)
         text, i, j, cut = lockstep(_ends(a_ids, a_counts, self.a_sizes), a_stop, _ends(b_ids, b_counts, self.b_sizes), b_stop)
         if named:
-            self.groups += _group_texts(text, i, j, cut, a_ids, b_ids, len(pieces))
+            self.groups += _group_texts(text, i, j, cut, a_ids, b_ids, len(pieces), len(self.a_sizes), len(self.b_sizes),
+                                        self.spellings)
         sizes = np.stack([a_counts, b_counts, np.bincount(text[cut], minlength=len(pieces)),
                           np.bincount(text, minlength=len(pieces)), wrong], 1)
         first = len(self.number)
@@ -150,19 +162,28 @@ def _ends(ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ends - np.repeat(np.r_[0, ends][np.cumsum(counts) - counts], counts)
 
 
-def _group_texts(text, i, j, cut, a_ids, b_ids, pieces: int) -> list[str]:
-    """Each piece's groups as ``a1,a2|b1;a3|b2,b3``."""
+def _spellings(a_size: int, b_size: int) -> list[str]:
+    """Every A id before "," and "|", then every B id before ",", ";" and a line end."""
+    return [f"{n}{sign}" for size, signs in ((a_size, ",|"), (b_size, ",;\n")) for sign in signs for n in range(size)]
+
+
+def _group_texts(text, i, j, cut, a_ids, b_ids, pieces: int, a_size: int, b_size: int, spellings: list[str]) -> list[str]:
+    """Each piece's groups as ``a1,a2|b1;a3|b2,b3``, written for all pieces at once."""
     out = [""] * pieces
-    a_names, b_names = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
     ends = np.flatnonzero(cut)
-    owner, a_end, b_end = text[ends].tolist(), (i[ends] + 1).tolist(), (j[ends] + 1).tolist()
-    a_at = b_at = 0   # groups lie one after the other in both lists of tokens
-    for piece, a_to, b_to in zip(owner, a_end, b_end):
-        a = a_names[a_at] if a_to == a_at + 1 else ",".join(a_names[a_at:a_to])
-        b = b_names[b_at] if b_to == b_at + 1 else ",".join(b_names[b_at:b_to])
-        group = f"{a}|{b}"
-        out[piece] = f"{out[piece]};{group}" if out[piece] else group
-        a_at, b_at = a_to, b_to
+    if not len(ends):
+        return out
+    owner, a_end, b_end = text[ends], i[ends] + 1, j[ends] + 1   # groups lie one after the other in both lists of tokens
+    a_sizes, b_sizes = np.diff(a_end, prepend=0), np.diff(b_end, prepend=0)
+    last = np.r_[owner[1:] != owner[:-1], True]
+    a_signs, b_signs = a_ids.copy(), b_ids + 2 * a_size
+    a_signs[a_end - 1] += a_size
+    b_signs[b_end - 1] += np.where(last, 2, 1) * b_size
+    written = np.empty(len(a_ids) + len(b_ids), np.int64)
+    written[np.arange(len(a_ids)) + np.repeat(b_end - b_sizes, a_sizes)] = a_signs
+    written[np.arange(len(b_ids)) + np.repeat(a_end, b_sizes)] = b_signs
+    for piece, groups in zip(owner[last].tolist(), "".join(map(spellings.__getitem__, written.tolist())).split("\n")):
+        out[piece] = groups
     return out
 
 
@@ -194,22 +215,25 @@ def pair_counts(documents: DataFrame, byte_file: str, piece_file: str) -> DataFr
     ``best`` marks the pairs that no other pair of the same B id exceeds. Each
     task counts its documents' pieces and sends one row per pair.
     """
-    files = _files(documents, byte_file, piece_file)
+    files, job = _files(documents, byte_file, piece_file), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = pair_aligner(*files.value)
-        aligner.forget()
-        codes, owners, uses = [], [], np.zeros(0, np.int64)
+        aligner.start(job)
+        uses = np.zeros(0, np.int64)
 
         def learnt(pairs: np.ndarray, pieces: np.ndarray) -> None:
-            codes.append(pairs)
-            owners.append(pieces)
+            aligner.links.append((pairs, pieces))
 
         def counted() -> pa.RecordBatch:
-            pairs, place = np.unique(np.concatenate(codes), return_inverse=True)
+            codes, owners = map(np.concatenate, zip(*aligner.links))
+            aligner.links = [(codes, owners)]
+            # Pieces that only earlier tasks met have no uses here.
+            known = np.r_[uses, np.zeros(len(aligner.number) - len(uses), np.int64)][owners]
+            pairs, place = np.unique(codes[known > 0], return_inverse=True)
             links = np.zeros(len(pairs), np.int64)
-            np.add.at(links, place, uses[np.concatenate(owners)])
-            return pa.RecordBatch.from_pydict({"pair": pairs[links > 0], "links": links[links > 0]})
+            np.add.at(links, place, known[known > 0])
+            return pa.RecordBatch.from_pydict({"pair": pairs, "links": links})
 
         for batch in batches:
             for numbers in _numbered(aligner, batch.column(0).to_pylist(), learnt, named=False):
@@ -217,13 +241,12 @@ def pair_counts(documents: DataFrame, byte_file: str, piece_file: str) -> DataFr
                     uses = np.r_[uses, np.zeros(len(aligner.number) - len(uses), np.int64)]
                 if numbers is not None:
                     np.add.at(uses, numbers, 1)
-            if len(aligner.number) > KEPT_PIECES and codes:
+            if len(aligner.number) > KEPT_PIECES and aligner.links:
                 yield counted()
                 aligner.forget()
-                codes, owners, uses = [], [], np.zeros(0, np.int64)
-        if codes:
+                uses = np.zeros(0, np.int64)
+        if aligner.links:
             yield counted()
-        aligner.forget()
 
     partial = map_batches(documents.select("text"), count, "pair long, links long")
     counts = stored(partial.groupBy("pair").agg(F.sum("links").alias("links")).withColumn("b", F.col("pair") % B_IDS), "pairs")
@@ -252,13 +275,12 @@ def token_alignments(documents: DataFrame, byte_file: str, piece_file: str) -> D
     head = counts.where(F.col("links") >= least).select("pair", "links", "best").orderBy("pair").toArrow()
     columns = [head.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("pair", "links", "best")]
     files = _files(documents, byte_file, piece_file)
-    table = documents.sparkSession.sparkContext.broadcast(columns)
+    table, job = documents.sparkSession.sparkContext.broadcast(columns), uuid.uuid4().hex
 
     def make():
         aligner = pair_aligner(*files.value)
-        aligner.forget()
+        aligner.start(job)
         pairs, links, best = table.value
-        unknown: dict[int, np.ndarray] = {}
 
         def learnt(codes: np.ndarray, owners: np.ndarray) -> None:
             place = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
@@ -270,12 +292,11 @@ def token_alignments(documents: DataFrame, byte_file: str, piece_file: str) -> D
             np.add.at(values[:, 2], owners[~found], 1)
             aligner.values = values
             for owner, code in zip(owners[~found].tolist(), codes[~found].tolist()):
-                unknown.setdefault(owner, []).append(code)
+                aligner.unknown.setdefault(owner, []).append(code)
 
         def work(batch: pa.RecordBatch) -> dict:
             if len(aligner.number) > KEPT_PIECES:
                 aligner.forget()
-                unknown.clear()
             rows = []
             for numbers in _numbered(aligner, batch.column("text").to_pylist(), learnt, named=True):
                 if numbers is None:
@@ -284,7 +305,7 @@ def token_alignments(documents: DataFrame, byte_file: str, piece_file: str) -> D
                 n_a, n_b, n_groups, n_links, _ = aligner.sizes[numbers].sum(0).tolist()
                 count_sum, n_best, missing = aligner.values[numbers].sum(0).tolist()
                 groups = hashlib.sha256(";".join(map(aligner.groups.__getitem__, numbers.tolist())).encode()).hexdigest()
-                rest = [code for n in numbers.tolist() for code in unknown.get(n, ())] if missing else []
+                rest = [code for n in numbers.tolist() for code in aligner.unknown.get(n, ())] if missing else []
                 rows.append((n_a, n_b, n_groups, n_links, n_best, count_sum, groups, rest))
             names = [c.split()[0] for c in SCORED.split(", ")[1:]]
             return {"doc_id": batch.column("doc_id")} | dict(zip(names, zip(*rows) if rows else [[]] * len(names)))

@@ -74,3 +74,16 @@ def test_real_documents(spark, sf_small):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert ta.token_alignments(_documents(spark, ["x"]).limit(0), *FILES).collect() == []
+
+
+def test_tasks_of_one_job_share_what_they_learnt(spark):
+    aligner = ta.PairAligner(open(FILES[0]).read(), open(FILES[1], "rb").read())
+    aligner.start("counts")
+    aligner.learn(["mat", "cat"], named=False)
+    aligner.start("counts")
+    assert set(aligner.number) == {"mat", "cat"}
+    aligner.start("scores")
+    assert not aligner.number and not len(aligner.sizes)
+    texts = TEXTS * 3
+    got = sorted(map(tuple, ta.token_alignments(_documents(spark, texts).repartition(12), *FILES).collect()))
+    assert got == _plain(texts)
