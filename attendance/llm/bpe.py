@@ -20,7 +20,6 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -29,15 +28,15 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from attendance.llm.shared import map_texts, texts_of
+from attendance.llm.shared import kept, map_texts, texts_of
 
 # Characters on which every Unicode version agrees about case, classes and composition.
 PLAIN = re.compile(r"[\t\n\r -^`-~\u00a0-\u00a9\u00ab\u00ac\u00ae-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf-\u012f"
                    r"\u0139-\u0148\u014a-\u017e\u2010-\u2027]*\Z")
 PLAIN_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[^\s\w]+")
-KEPT_WORDS = 400_000      # words whose encoding a worker remembers
+KEPT_WORDS = 150_000      # words whose encoding a worker remembers
 KEPT_PAIRS = 1_000_000
-BATCH_CHARS = 4_000_000   # texts of about this size together are one traversal
+BATCH_CHARS = 1_000_000   # texts of about this size together are one traversal
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -128,7 +127,9 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
-        self.normalise = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
+        # Only the normaliser is used, so the library need not hold the vocabulary once more.
+        bare = spec | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": [], "unk_token": None}}
+        self.normalise = Tokenizer.from_str(json.dumps(bare)).normalizer.normalize_str
         self.piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {b: c for b, c in byte_letters().items()}
         self.ids: dict[str, bytes] = {}
@@ -139,8 +140,9 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words not met before in one traversal of their trie."""
-        if len(self.ids) > KEPT_WORDS:
-            self.ids, self.decoded = {}, {}
+        if len(self.ids) > KEPT_WORDS:  # those met again now are the frequent ones
+            again = words.intersection(self.ids)
+            self.ids, self.decoded = ({w: known[w] for w in again} for known in (self.ids, self.decoded))
         for token, number in self.special.items():  # told from ordinary words by the blank behind
             self.ids[token + " "], self.decoded[token + " "] = number.to_bytes(4, "little"), token + " "
         number = self.vocab.__getitem__
@@ -176,10 +178,9 @@ class TextEncoder:
         return " ".join(self.tokens[int(i)] for i in ids)
 
 
-@lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of a tokenizer file, kept with all it has learnt by each Python worker."""
-    return TextEncoder(tokenizer_json)
+    """The encoder of a tokenizer file, kept with all it has learnt while a Python worker encodes."""
+    return kept(TextEncoder, tokenizer_json)
 
 
 def _map_encoded(documents: DataFrame, tokenizer_file: str, schema: str, describe) -> DataFrame:
@@ -192,7 +193,7 @@ def _map_encoded(documents: DataFrame, tokenizer_file: str, schema: str, describ
         rows = [describe(*encoded) for encoded in text_encoder(spec.value).encode_all(texts_of(batch))]
         return {"doc_id": batch.column("doc_id")} | {c: [r[n] for r in rows] for n, c in enumerate(names[1:])}
 
-    return map_texts(documents, ["doc_id", "text"], schema, lambda: work)
+    return map_texts(documents, ["doc_id", "text"], schema, lambda: work, keeps=True)
 
 
 def encoded_digests(documents: DataFrame, tokenizer_file: str) -> DataFrame:

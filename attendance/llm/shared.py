@@ -6,6 +6,8 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -122,21 +124,35 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[
             yield batch.slice(start, rows)
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, kept by each Python worker for later tasks until it turns to other work."""
+    return make(*args)
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str | StructType) -> DataFrame:
+                schema: str | StructType, keeps: bool = False) -> DataFrame:
     """``mapInArrow`` with batches bounded in bytes, as texts differ widely in length.
 
     The bound is a setting of the session and stays set, since the result is computed later.
+    Work that ``keeps`` nothing first frees what earlier work has left in the Python worker.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keeps:
+            kept.cache_clear()
+        return work(batches)
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(df: DataFrame, columns: list[str], schema: str,
-              make: Callable[[], Callable[[pa.RecordBatch], dict]], sliced: bool = False) -> DataFrame:
+              make: Callable[[], Callable[[pa.RecordBatch], dict]], sliced: bool = False,
+              keeps: bool = False) -> DataFrame:
     """Run a per-batch function over ``columns``; ``make`` builds it once in each task.
 
     ``sliced`` gives the function few rows at a time, for work that gains nothing from large batches.
+    ``keeps`` says that it uses what ``kept`` holds from earlier tasks.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -147,7 +163,7 @@ def map_texts(df: DataFrame, columns: list[str], schema: str,
             out = work(batch)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return map_batches(df.select(*columns), run, schema)
+    return map_batches(df.select(*columns), run, schema, keeps)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from attendance.llm import bpe, decontaminate, language_id, preferences, pseudo_likelihood, quality, toxicity
 from attendance.llm.queries import tokenizer_file
-from attendance.llm.shared import read_documents
+from attendance.llm.shared import kept, map_batches, read_documents
 
 ODD_TEXTS = [None, "", " ", "?!", "x" * 200_000]
 ODD = "doc_id long, text string, lang string, label int, score string"
@@ -87,6 +87,36 @@ def test_encoded_ids(spark, odd):
     assert bpe.encoded_digests(odd, tokenizer_file()).count() == len(ODD_TEXTS)
 
 
+def test_workers_free_the_encoder_before_other_work(spark):
+    docs = spark.range(64).selectExpr("id as doc_id", "concat('text ', id) as text").repartition(8)
+    bpe.encoded_digests(docs, tokenizer_file()).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"held": [kept.cache_info().currsize]})
+
+    def most(keeps: bool) -> int:
+        return map_batches(docs, held, "held long", keeps=keeps).agg(F.max("held")).first()[0]
+
+    assert most(keeps=True) == 1
+    assert most(keeps=False) == 0
+
+
+def test_a_full_encoder_keeps_the_words_met_again(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        spec = f.read()
+    texts = [f"the same words and number{n} other{n * 7}" for n in range(60)]
+    wanted = list(bpe.TextEncoder(spec).encode_all(texts))
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 20)
+    encoder, sizes = bpe.TextEncoder(spec), []
+    for text, pair in zip(texts, wanted, strict=True):
+        before = set(encoder.ids)
+        assert list(encoder.encode_all([text])) == [pair]
+        assert "same" in before or text == texts[0]
+        sizes.append(len(encoder.ids))
+    assert max(sizes) < 40
+
+
 def test_leaks_match_a_plain_search(spark, sf_mid, odd):
     docs, items = read_documents(spark, sf_mid), read_documents(spark, sf_mid, "benchmark")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated_passages(docs, items).collect()}
