@@ -7,8 +7,9 @@ last token. So every trie node keeps just its last token, words that share a
 prefix share its nodes, and each node is computed once.
 
 Words arrive sorted, which makes the traversal a stack: going from one word to
-the next keeps the nodes of their common prefix. Only words that the task has
-not met yet are encoded.
+the next keeps the nodes of their common prefix. Only words that the worker does
+not remember are encoded. Plain texts are cut at blanks, which is quick; what
+stands between two blanks is cut into words and signs when it is first met.
 
 The tokenizer file is of the word kind: lower-cased text, no white space in
 tokens, and a mark on the last symbol of each word.
@@ -20,7 +21,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from struct import pack
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ from attendance.llm.shared import kept, map_texts, texts_of
 PLAIN = re.compile(r"[\t\n\r -^`-~\u00a0-\u00a9\u00ab\u00ac\u00ae-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf-\u012f"
                    r"\u0139-\u0148\u014a-\u017e\u2010-\u2027]*\Z")
 PLAIN_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[^\s\w]+")
-KEPT_WORDS = 150_000      # words whose encoding a worker remembers
+KEPT_WORDS = 300_000      # words whose encoding a worker remembers
 KEPT_PAIRS = 1_000_000
+NEVER = 1 << 60           # the rank of two symbols that are not merged
 BATCH_CHARS = 1_000_000   # texts of about this size together are one traversal
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -56,19 +58,25 @@ class TrieEncoder:
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end: str):
         self.vocab, self.end = vocab, end
         self.rank = {tuple(m): n for n, m in reversed(list(enumerate(merges)))}
-        self.longest = max(len(t.removesuffix(end)) for t in vocab)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # Every beginning of a token, and every symbol, with the tokens it ends in once they are looked up.
+        self.heads: dict[str, tuple] = dict.fromkeys((t[:n] for t in vocab for n in range(1, len(t) + 1)), ())
+        self.heads |= dict.fromkeys((c + mark for c in byte_letters().values() for mark in ("", end)), ())
+        self.after: dict[str, dict[str, bool]] = {}   # for each token, what may stand before it
+        self.pairs = 0
         self.path = ""
-        self.nodes: list[tuple[str, int]] = []   # last token and its length, for each prefix of the path
+        # For each prefix of the path: its last token with id and length, and where the longest head it ends in starts.
+        self.last, self.numbers, self.lengths, self.starts = [""], [b""], [0], [0]
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging: the earliest merge first, from the left."""
         symbols = list(symbols)
-        while len(symbols) > 1:
-            best = min(range(len(symbols) - 1), key=lambda i: self.rank.get((symbols[i], symbols[i + 1]), 1 << 60))
-            if (symbols[best], symbols[best + 1]) not in self.rank:
-                break
-            symbols[best:best + 2] = [symbols[best] + symbols[best + 1]]
+        ranks = [self.rank.get(pair, NEVER) for pair in pairwise(symbols)]
+        while ranks and (least := min(ranks)) < NEVER:
+            at = ranks.index(least)
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            del ranks[at]
+            for n in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[n] = self.rank.get((symbols[n], symbols[n + 1]), NEVER)
         return symbols
 
     def _symbols(self, token: str) -> list[str]:
@@ -79,40 +87,53 @@ class TrieEncoder:
 
     def _may_follow(self, before: str, token: str) -> bool:
         """Whether merging both tokens' symbols together gives just these two tokens."""
-        if len(self.pairs) > KEPT_PAIRS:
-            self.pairs.clear()
+        if self.pairs > KEPT_PAIRS:
+            self.pairs = 0
+            for known in self.after.values():
+                known.clear()
+        self.pairs += 1
         both = self._symbols(before) + self._symbols(token) if before else self._symbols(token)
-        answer = self.pairs[before, token] = self.merge(both) == ([before, token] if before else [token])
+        answer = self.after[token][before] = self.merge(both) == ([before, token] if before else [token])
         return answer
 
-    def _last_token(self, word: str, size: int, mark: str) -> tuple[str, int]:
-        """The last token of the first ``size`` characters, whose last symbol carries ``mark``."""
-        vocab, nodes, pairs = self.vocab, self.nodes, self.pairs
-        for start in range(max(0, size - self.longest), size):
-            token = word[start:size] + mark
-            if token in vocab:
-                before = nodes[start - 1][0] if start else ""
-                fits = pairs.get((before, token))
-                if fits or fits is None and self._may_follow(before, token):
-                    return token, size - start
-        raise ValueError(f"the vocabulary cannot encode {word!r}")
-
-    def encode(self, word: str) -> list[str]:
-        """The tokens of one word; calls in sorted order share the nodes of common prefixes."""
-        shared = len(self.nodes)
-        while not word.startswith(self.path[:shared]) or shared >= len(word):
-            shared -= 1
-        del self.nodes[shared:]
-        for size in range(shared + 1, len(word)):
-            self.nodes.append(self._last_token(word, size, ""))
-        self.path = word[:-1]
-        token, length = self._last_token(word, len(word), self.end)
-        tokens, at = [token], len(word) - length
-        while at:
-            token, length = self.nodes[at - 1]
-            tokens.append(token)
-            at -= length
-        return tokens[::-1]
+    def _endings(self, head: str) -> tuple:
+        """The tokens that ``head`` ends in, longest first: token, length, id and what may stand before it."""
+        tokens = [head[n:] for n in range(len(head.removesuffix(self.end))) if head[n:] in self.vocab]
+        self.heads[head] = found = tuple((t, len(t.removesuffix(self.end)), self.vocab[t].to_bytes(4, "little"),
+                                          self.after.setdefault(t, {})) for t in tokens)
+        return found
+
+    def encode(self, word: str) -> bytes:
+        """The token ids of one word; calls in sorted order share the nodes of common prefixes."""
+        heads, size = self.heads, len(word)
+        last, numbers, lengths, starts = self.last, self.numbers, self.lengths, self.starts
+        if size >= len(last):
+            for column in (last, numbers, lengths, starts):
+                column.extend([None] * size)
+        path, marked, shared = word[:-1], word + self.end, 0
+        for ours, theirs in zip(path, self.path):
+            if ours != theirs:
+                break
+            shared += 1
+        start, self.path = starts[shared], path
+        for stop in range(shared + 1, size + 1):
+            head = marked[start:stop] if stop < size else marked[start:]
+            while head not in heads:
+                start += 1
+                head = head[1:]
+            for token, length, number, after in heads[head] or self._endings(head):
+                before = last[stop - length]
+                if after[before] if before in after else self._may_follow(before, token):
+                    last[stop], numbers[stop], lengths[stop], starts[stop] = token, number, length, start
+                    break
+            else:
+                self.path = ""
+                raise ValueError(f"the vocabulary cannot encode {word!r}")
+        tokens = []
+        while size:
+            tokens.append(numbers[size])
+            size -= lengths[size]
+        return b"".join(reversed(tokens))
 
 
 class TextEncoder:
@@ -126,36 +147,41 @@ class TextEncoder:
         self.trie = TrieEncoder(self.vocab, merges, model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.tokens = {i: t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
+        numbers = self.vocab | self.special
+        self.tokens = np.full(max(numbers.values()) + 1, None, object)
+        self.tokens[list(numbers.values())] = list(numbers)
         # Only the normaliser is used, so the library need not hold the vocabulary once more.
         bare = spec | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": [], "unk_token": None}}
         self.normalise = Tokenizer.from_str(json.dumps(bare)).normalizer.normalize_str
         self.piece = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {b: c for b, c in byte_letters().items()}
         self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}
+        self.older: dict[str, bytes] = {}
 
     def _spell(self, piece: str) -> str:
         return piece.encode("utf-8").decode("latin-1").translate(self.letters)
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words not met before in one traversal of their trie."""
-        if len(self.ids) > KEPT_WORDS:  # those met again now are the frequent ones
-            again = words.intersection(self.ids)
-            self.ids, self.decoded = ({w: known[w] for w in again} for known in (self.ids, self.decoded))
+        if len(self.ids) > KEPT_WORDS // 2:  # words met again before the next time stay
+            self.older, self.ids = self.ids, {}
+        self.ids |= {w: self.older[w] for w in words.difference(self.ids).intersection(self.older)}
         for token, number in self.special.items():  # told from ordinary words by the blank behind
-            self.ids[token + " "], self.decoded[token + " "] = number.to_bytes(4, "little"), token + " "
-        number = self.vocab.__getitem__
-        for spelled, word in sorted((w if w.isascii() and w.isprintable() else self._spell(w), w) for w in words.difference(self.ids)):
-            tokens = self.trie.encode(spelled)
-            self.ids[word] = pack(f"<{len(tokens)}I", *map(number, tokens))
-            self.decoded[word] = " ".join(tokens) + " "
+            self.ids[token + " "] = number.to_bytes(4, "little")
+        new = words.difference(self.ids)
+        # Words with signs or digits are put together from their pieces.
+        mixed = {w: PLAIN_PIECE.findall(w) for w in new if not w.isalpha() and PLAIN.match(w)}
+        single = new.difference(mixed).union(*mixed.values()).difference(self.ids)
+        for spelled, word in sorted((w if w.isascii() and w.isprintable() else self._spell(w), w) for w in single):
+            self.ids[word] = self.trie.encode(spelled)
+        for word, pieces in mixed.items():
+            self.ids[word] = b"".join(map(self.ids.__getitem__, pieces))
 
     def _words(self, text: str) -> list[str]:
-        """The normalised text cut into words, numbers and signs; special tokens stay whole."""
+        """The normalised text cut at blanks, or into words, numbers and signs; special tokens stay whole."""
         if self.split_special is None or self.split_special.search(text) is None:
             # Composition changes nothing in plain text, and capital sigma is not in it.
-            return PLAIN_PIECE.findall(text.lower()) if PLAIN.match(text) else self.piece.findall(self.normalise(text))
+            return text.lower().split() if PLAIN.match(text) else self.piece.findall(self.normalise(text))
         return [w for part in self.split_special.split(text)
                 for w in ([part + " "] if part in self.special else self._words(part))]
 
@@ -170,12 +196,13 @@ class TextEncoder:
             cut = [self._words(t) for t in texts[start:stop]]
             self._learn(set().union(*cut))
             for own in cut:
-                yield b"".join(map(self.ids.__getitem__, own)), "".join(map(self.decoded.__getitem__, own))[:-1]
+                ids = b"".join(map(self.ids.__getitem__, own))
+                yield ids, self.decode(np.frombuffer(ids, "<u4"))
             start = stop
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' own strings joined by spaces, as a file without a decoder defines it."""
-        return " ".join(self.tokens[int(i)] for i in ids)
+        return " ".join(self.tokens[ids].tolist())
 
 
 def text_encoder(tokenizer_json: str) -> TextEncoder:

@@ -117,6 +117,39 @@ def test_a_full_encoder_keeps_the_words_met_again(monkeypatch):
     assert max(sizes) < 40
 
 
+def test_words_that_keep_coming_back_are_encoded_once(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = bpe.TextEncoder(f.read())
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 30)
+    encode, encoded = encoder.trie.encode, []
+    monkeypatch.setattr(encoder.trie, "encode", lambda word: encoded.append(word) or encode(word))
+    names = ["".join(random.Random(n).choices("abcdefgh", k=9)) for n in range(240)]
+    for n in range(60):
+        list(encoder.encode_all([" ".join(["coming" if n % 2 else "going", *names[n * 4:n * 4 + 4]])]))
+    assert encoded.count("coming") == encoded.count("going") == 1
+
+
+def test_random_mixtures_of_words_and_signs_match_the_library():
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        spec = f.read()
+    theirs, ours, draw = Tokenizer.from_str(spec), bpe.TextEncoder(spec), random.Random(4)
+    parts = ["the", "End", "it's", "'", "''", "'ll", ".", ",", "...", "_", "7", "42", " ", " ", "\n", "\u00a0", "é", "ß", "½",
+             "\u0301", "—", "日本", "<|endoftext|>", "</w>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000)]
+    for text, (ids, decoded) in zip(texts, ours.encode_all(texts), strict=True):
+        want = theirs.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == want, text
+        assert decoded == theirs.decode(want, skip_special_tokens=False)
+
+
+def test_letters_missing_from_the_vocabulary_are_reported():
+    trie = bpe.TrieEncoder({"a": 0, "a</w>": 1, ">": 2}, [], "</w>")
+    assert trie.encode("aa") == bytes([0, 0, 0, 0, 1, 0, 0, 0])
+    for word in ("ab", "ba", "a>"):
+        with pytest.raises(ValueError):
+            trie.encode(word)
+
+
 def test_leaks_match_a_plain_search(spark, sf_mid, odd):
     docs, items = read_documents(spark, sf_mid), read_documents(spark, sf_mid, "benchmark")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated_passages(docs, items).collect()}
